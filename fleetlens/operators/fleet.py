@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import name_key
+from fleetlens.functions.text import glob_regex, name_key
 from fleetlens.operators.history import latest_rows
 
 # Databases the ALL specification leaves out: the engine's system databases and its samples.
@@ -85,3 +85,114 @@ def capture_values(permissions: DataFrame, level: str = "date", capture=None,
         raise ValueError(f"unknown level {level!r}")
     all_row = permissions.sparkSession.createDataFrame([("ALL",)], "value string")
     return all_row.unionByName(vals).distinct()
+
+
+# ---------------------------------------------------------------------------------------
+# Instance discovery and host inventory
+# ---------------------------------------------------------------------------------------
+
+# Names of the engine's services kept by the service inventory (case-insensitive globs),
+# and the directory helper service that is left out.
+SERVICE_PATTERNS = ("MSSQL*", "SQLAgent*", "SQLServer*", "SQLBrowser*", "MSDTC")
+EXCLUDED_SERVICE = "MSSQLServerADHelper*"
+
+# Drive types of the logical-disk inventory: 3 local fixed disk, 4 network drive.
+DISK_TYPES = (3, 4)
+
+DEFAULT_INSTANCE = "MSSQLSERVER"
+
+
+def parse_instances(replies: DataFrame) -> DataFrame:
+    """Instance names from landed discovery replies ``(host, reply)``.
+
+    A reply carries 3 header characters, then records separated by ``;;``, each a run of
+    ``key;value;`` pairs. The name is ``server\\instance``, or the server alone for the
+    default instance.
+    """
+    body = F.substring(F.col("reply"), 4, 1 << 30)
+    recs = replies.select("host", F.explode(F.split(body, ";;")).alias("rec")).where(F.trim("rec") != "")
+    server = F.regexp_extract("rec", r"(?i)ServerName;([^;]*)", 1)
+    inst = F.regexp_extract("rec", r"(?i)InstanceName;([^;]*)", 1)
+    version = F.regexp_extract("rec", r"(?i)Version;([^;]*)", 1)
+    name = F.when(F.upper(inst).contains(DEFAULT_INSTANCE) | (inst == ""), server).otherwise(
+        F.concat(server, F.lit("\\"), inst))
+    return recs.select("host", server.alias("server_name"), inst.alias("instance_name"),
+                       F.when(version != "", version).alias("version"), name.alias("instance")).distinct()
+
+
+def discover_instances(hosts: DataFrame, parsed: DataFrame, clusters: DataFrame,
+                       services: DataFrame) -> DataFrame:
+    """One distinct instance list from hosts, parsed replies, cluster network names
+    (``SQL Network Name (x)``) and running named engine services (``MSSQL$name`` on a host).
+    """
+    a = hosts.select(F.col("host").alias("instance"), F.lit("host").alias("source"))
+    b = parsed.select("instance", F.lit("listener").alias("source"))
+    c = clusters.where(F.col("resource_name").rlike(r"^SQL Network Name \(.*\)$")).select(
+        F.regexp_extract("resource_name", r"^SQL Network Name \((.*)\)$", 1).alias("instance"),
+        F.lit("cluster").alias("source"))
+    d = services.where(F.col("name").startswith("MSSQL$") & (F.lower("state") == "running")).select(
+        F.concat(F.col("host"), F.lit("\\"), F.substring("name", 7, 1 << 30)).alias("instance"),
+        F.lit("service").alias("source"))
+    allv = a.unionByName(b).unionByName(c).unionByName(d).where(F.col("instance") != "")
+    return allv.groupBy(F.upper("instance").alias("_k")).agg(
+        F.min("instance").alias("instance"), F.array_sort(F.collect_set("source")).alias("sources")).drop("_k")
+
+
+def server_registry(attempts: DataFrame) -> DataFrame:
+    """Queried and returned names with version, ping and login-failure flags per attempt.
+
+    A failed connection leaves returned name and version empty; the login flag is set when
+    the error reads ``Login failed``.
+    """
+    failed = F.col("error").isNotNull()
+    return attempts.select(
+        "attempt_ts", F.col("queried_name"),
+        F.when(failed, F.lit("")).otherwise(F.coalesce("returned_name", F.lit(""))).alias("returned_name"),
+        F.when(failed, F.lit("")).otherwise(F.coalesce(F.col("version").cast("string"), F.lit(""))).alias("version"),
+        F.col("ping_ok").alias("ping_ok"),
+        F.coalesce(F.col("error").rlike("(?i)Login failed"), F.lit(False)).alias("login_failed"))
+
+
+def registry_targets(registry: DataFrame) -> DataFrame:
+    """Servers to collect from: returned name (queried name if empty) with a known version."""
+    name = F.when(F.col("returned_name") == "", F.col("queried_name")).otherwise(F.col("returned_name"))
+    return registry.where(F.col("version") != "").select(name.alias("server")).distinct()
+
+
+def logical_disks(disks: DataFrame) -> DataFrame:
+    """Fixed and network drives with size and free space in MB to two places."""
+    mb = 1048576.0
+    return disks.where(F.col("drive_type").isin(*DISK_TYPES)).select(
+        "host", "device_id", "volume_name", F.bround(F.col("size_bytes") / mb, 2).alias("size_mb"),
+        F.bround(F.col("free_bytes") / mb, 2).alias("free_mb"), "sample_ts")
+
+
+# Fields of each host inventory record kind.
+HOST_RECORD_SCHEMAS = {
+    "computer": "name string, domain string, manufacturer string, model string, processors int, memory_bytes bigint",
+    "os": "caption string, version string, service_pack string, architecture string",
+    "disk": "device_id string, model string, size_bytes bigint",
+    "partition": "device_id string, disk_index int, size_bytes bigint",
+    "disk_partition": "disk string, partition string",
+    "engine": "instance string, version string, edition string, port int",
+}
+
+
+def host_inventory(raw: DataFrame, kind: str) -> DataFrame:
+    """Timestamped projection of one kind of host record ``(host, sample_ts, kind, payload)``."""
+    schema = HOST_RECORD_SCHEMAS[kind]
+    rows = raw.where(F.col("kind") == kind).select("host", "sample_ts", F.from_json("payload", schema).alias("r"))
+    return rows.select("host", "sample_ts", "r.*")
+
+
+def database_services(services: DataFrame) -> DataFrame:
+    """Engine, agent, browser and transaction-coordinator services of each host."""
+    keep = F.lit(False)
+    for p in SERVICE_PATTERNS:
+        keep = keep | F.col("name").rlike(_glob(p))
+    drop = F.col("name").rlike(_glob(EXCLUDED_SERVICE))
+    return services.where(keep & ~drop).select("host", "name", "state", "start_name")
+
+
+def _glob(pattern: str) -> str:
+    return glob_regex(pattern)
