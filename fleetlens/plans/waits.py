@@ -7,11 +7,15 @@ the fleet's wait profile and a data-quality report of the landed samples.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import counters
 from fleetlens.plans._common import load, store
+from fleetlens.session import scratch_path
+from fleetlens.sources.sinks import drop_expired_partitions, overwrite_partitions
 
 
 def server_wait_deltas(spark: SparkSession, data_dir: str, store_dir: str | None = None,
@@ -78,6 +82,25 @@ def purge_history(spark: SparkSession, data_dir: str, as_of=None, days: int = 7)
     return kept.select("server", "run_id", "sample_ts", "wait_type", "wait_ms")
 
 
+def purge_stored_history(spark: SparkSession, history_path: str, as_of, days: int,
+                         ts: str = "sample_ts", partition_col: str = "sample_date") -> None:
+    """Rewrite a stored history (partitioned by the date of ``ts``) so that rows older than
+    ``as_of - days`` are gone: the partition holding the cutoff keeps only its newer rows,
+    and every older partition is overwritten with nothing.
+    """
+    cutoff = as_of - dt.timedelta(days=days)
+    stored = spark.read.parquet(history_path)
+    boundary = stored.where(F.col(partition_col) == F.lit(cutoff.date()))
+    kept = counters.purge_before(boundary, cutoff, 0, ts)
+    staged_path = scratch_path(spark, "purge")
+    kept.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    if staged.limit(1).count():
+        overwrite_partitions(staged, history_path, partition_col)
+    columns = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields if f.name != partition_col]
+    drop_expired_partitions(spark, history_path, partition_col, cutoff.date(), columns)
+
+
 # DuckDB statement of the strict-continuity deltas, written as a self join on the previous
 # sample number so it shares no window logic with the Spark job.
 SERVER_WAIT_DELTAS_SQL = """

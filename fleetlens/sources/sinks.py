@@ -7,7 +7,10 @@ the same input replaces its rows instead of adding them, and partitions of other
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str) -> None:
@@ -48,3 +51,25 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table back."""
     return spark.read.parquet(path)
+
+
+def drop_expired_partitions(spark: SparkSession, path: str, partition_col: str, before, columns: list[str]) -> int:
+    """Overwrite every ``partition_col`` partition older than ``before`` with nothing.
+
+    The table is registered as an external table over ``path`` for the statement and
+    unregistered after, so only Spark's partition overwrite touches the files. Returns the
+    number of partitions emptied.
+    """
+    name = "fleetlens_retention_" + os.urandom(4).hex()
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+        parts = [r[0] for r in spark.table(name).select(partition_col).distinct()
+                 .where(F.col(partition_col) < F.lit(before).cast("date")).collect()]
+        empty = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in columns)
+        for p in parts:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = DATE'{p}') "
+                      f"SELECT {empty} WHERE false")
+        return len(parts)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

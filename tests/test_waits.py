@@ -94,3 +94,16 @@ def test_store_replaces_rerun(spark, sf_small, scratch_dir):
     stored = spark.read.parquet(scratch_dir + "/wait_deltas")
     assert stored.count() == n
     assert_same_rows(stored.drop("sample_date"), first)
+
+
+def test_purge_stored_history(spark, sf_small, scratch_dir):
+    waits.server_wait_deltas(spark, sf_small, store_dir=scratch_dir)
+    path = scratch_dir + "/wait_deltas"
+    newest = spark.read.parquet(path).agg(F.max("sample_ts")).first()[0]
+    expect = spark.read.parquet(path).where(F.col("sample_ts") >= newest - dt.timedelta(days=3)).count()
+    waits.purge_stored_history(spark, path, newest, 3)
+    after = spark.read.parquet(path)
+    assert after.count() == expect
+    assert after.where(F.col("sample_ts") < newest - dt.timedelta(days=3)).count() == 0
+    waits.purge_stored_history(spark, path, newest, 3)
+    assert spark.read.parquet(path).count() == expect
