@@ -22,14 +22,21 @@ class AccessListings:
     they are computed lazily and each one only once.
     """
 
-    def __init__(self, principals: DataFrame, permissions: DataFrame):
+    # Listings other listings are built from; kept after first use when ``persist`` is set.
+    SHARED = ("login", "user", "database_role", "server_role")
+
+    def __init__(self, principals: DataFrame, permissions: DataFrame, persist: bool = False):
         self.principals = principals
         self.permissions = permissions
+        self.persist = persist
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            if self.persist and name in self.SHARED:
+                df = df.persist()
+            self._cache[name] = df
         return self._cache[name]
 
     @property
@@ -71,8 +78,8 @@ class AccessListings:
         return getattr(self, entity)
 
 
-def _listings(spark: SparkSession, data_dir: str) -> AccessListings:
-    return AccessListings(load(spark, data_dir, "principals"), load(spark, data_dir, "permissions"))
+def _listings(spark: SparkSession, data_dir: str, persist: bool = False) -> AccessListings:
+    return AccessListings(load(spark, data_dir, "principals"), load(spark, data_dir, "permissions"), persist)
 
 
 def _latest_capture(df: DataFrame) -> Column:
@@ -141,7 +148,7 @@ def access_audit_capture(spark: SparkSession, data_dir: str, store_dir: str | No
     With a store, each listing is written to its own table partitioned by capture date;
     rerunning a capture replaces its partitions.
     """
-    lst = _listings(spark, data_dir)
+    lst = _listings(spark, data_dir, persist=True)
     counts = []
     for entity in LISTINGS:
         df = lst.listing(entity)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.operators.counters import WAIT_COUNTERS
+from fleetlens.session import ship_package
 from fleetlens.streaming.sinks import batch_writer
 
 OUTPUT_SCHEMA = ("server string, run_id bigint, sample_ts timestamp_ntz, wait_type string, "
@@ -109,6 +110,7 @@ def start_wait_deltas(spark, source_dir: str, schema, output_dir: str, checkpoin
 
     Output goes to ``output_dir`` one folder per micro-batch, partitioned by sample date.
     """
+    ship_package(spark)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
     deltas = wait_deltas_stream(stream, lateness).withColumn("sample_date", F.to_date("sample_ts"))
