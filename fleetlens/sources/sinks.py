@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str) -> None:
-    """Write ``df`` so that exactly the partitions it contains are replaced."""
+    """Write ``df`` so that exactly the partitions it contains are replaced.
+
+    Rows are rebalanced on the partition columns before the write, so each partition value
+    lands in few files; adaptive execution splits a value too large for one task (a server
+    holding a third of the rows) into several and packs small values together.
+    """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(*cols)
+    (df.hint("rebalance", *cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols)

@@ -48,13 +48,21 @@ def start_blocking_alerts(spark, source_dir: str, schema, db_snapshots: DataFram
     samples = complete_samples(stream, lateness)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sessions = explode_samples(batch)
-        chains = blocking.blocking_chains(sessions, db_snapshots, max_wait_ms).cache()
-        batch_writer(chains_dir, ["sample_date"],
-                     lambda d: d.withColumn("sample_date", F.to_date("sample_ts")))(chains, batch_id)
-        alerts = blocking.blocking_alerts(chains, ignore_programs, ignore_hosts, ignore_logins)
-        batch_writer(alerts_dir)(alerts, batch_id)
-        chains.unpersist()
+        # The chain operators read the batch several times; keeping it makes the stateful
+        # release run once per micro-batch instead of once per read.
+        batch.persist()
+        chains = None
+        try:
+            sessions = explode_samples(batch)
+            chains = blocking.blocking_chains(sessions, db_snapshots, max_wait_ms).persist()
+            batch_writer(chains_dir, ["sample_date"],
+                         lambda d: d.withColumn("sample_date", F.to_date("sample_ts")))(chains, batch_id)
+            alerts = blocking.blocking_alerts(chains, ignore_programs, ignore_hosts, ignore_logins)
+            batch_writer(alerts_dir)(alerts, batch_id)
+        finally:
+            if chains is not None:
+                chains.unpersist()
+            batch.unpersist()
 
     writer = samples.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(**trigger) if trigger else writer

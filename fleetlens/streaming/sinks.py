@@ -19,12 +19,16 @@ def batch_writer(path: str, partition_by: list[str] | None = None,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        writer = out.write.mode("overwrite")
+        target = f"{path.rstrip('/')}/batch_id={batch_id}"
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+            out.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(
+                *partition_by).parquet(target)
+        else:
+            out.write.mode("overwrite").parquet(target)
         if extra:
-            extra(out, batch_id)
+            # The second copy reads the files just written, so the stateful part of the
+            # batch runs once.
+            extra(batch.sparkSession.read.parquet(target).select(*out.columns), batch_id)
 
     return write
 
