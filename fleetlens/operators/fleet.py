@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import glob_regex, name_key
 from fleetlens.operators.history import latest_rows
+from fleetlens.operators.joins import bounded_broadcast
 
 # Databases the ALL specification leaves out: the engine's system databases and its samples.
 SYSTEM_AND_SAMPLE_DATABASES = ("master", "msdb", "model", "pubs", "northwind", "tempdb")
@@ -39,7 +40,8 @@ def exclude_databases(spark: SparkSession, dbs: DataFrame,
                       exclusions: Iterable[Sequence[str]]) -> DataFrame:
     """Databases of ``dbs`` matching no (server, db_name) pair, ignoring case and trailing spaces.
 
-    The exclusion list is a parameter, bounded by what a caller types, so it is broadcast.
+    The exclusion list is a parameter, bounded by what a caller types, so it is broadcast
+    (after the size check every broadcast side gets).
     """
     pairs = [(s, d) for s, d in exclusions]
     out = dbs.groupBy("server", "db_name").agg(F.min("db_id").alias("db_id"))
@@ -48,7 +50,7 @@ def exclude_databases(spark: SparkSession, dbs: DataFrame,
     ex = spark.createDataFrame(pairs, "server string, db_name string").select(
         name_key("server").alias("_s"), name_key("db_name").alias("_d"))
     cond = (name_key(out["server"]) == ex["_s"]) & (name_key(out["db_name"]) == ex["_d"])
-    return out.join(F.broadcast(ex), cond, "left_anti")
+    return out.join(bounded_broadcast(ex), cond, "left_anti")
 
 
 def database_properties(db_snapshots: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import bounded_broadcast
+
 
 def _ts_lit(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
@@ -18,13 +20,14 @@ def latest_rows(df: DataFrame, keys: Sequence[str], ts: str, as_of=None,
 
     The per-key maxima are one row per key. With ``broadcast_latest`` (keys such as the
     server, whose count is bounded by the size of the fleet, not by the data) that small
-    side is broadcast, so a server holding a third of the rows causes no skewed shuffle.
+    side is broadcast after its size is checked, so a server holding a third of the rows
+    causes no skewed shuffle; an oversized side is joined by shuffle instead.
     """
     keys = list(keys)
     src = df if as_of is None else df.where(F.col(ts) <= _ts_lit(as_of))
     latest = src.groupBy(*keys).agg(F.max(ts).alias(ts))
     if broadcast_latest:
-        latest = F.broadcast(latest)
+        latest = bounded_broadcast(latest)
     return src.join(latest, keys + [ts], "left_semi")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.history import as_of_join
+from fleetlens.operators.joins import bounded_broadcast
 
 REFRESHER_PROGRAM = "SQLAgent - Generic Refresher"
 EXPECTED_COLLATION = "SQL_Latin1_General_CP1_CI_AS"
@@ -309,7 +310,7 @@ def latest_run_rows(evals: DataFrame) -> DataFrame:
     """Rows of each (group, category)'s latest run date."""
     d = evals.withColumn("_day", F.to_date("run_ts"))
     last = d.groupBy("config_group", "category").agg(F.max("_day").alias("_day"))
-    return d.join(F.broadcast(last), ["config_group", "category", "_day"], "left_semi").drop("_day")
+    return d.join(bounded_broadcast(last), ["config_group", "category", "_day"], "left_semi").drop("_day")
 
 
 def _counts(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.history import as_of_join, latest_rows
+from fleetlens.operators.joins import bounded_broadcast
 
 CAPTURE_OBJECT = ["server", "capture_ts", "db_name", "object_id"]
 INDEX_KEY = CAPTURE_OBJECT + ["index_id"]
@@ -306,7 +307,7 @@ def backup_status(db_snapshots: DataFrame, backups: DataFrame, as_of=None) -> Da
         dbs = dbs.withColumn("_as_of", F.col("capture_ts"))
     else:
         dbs = dbs.withColumn("_as_of", F.lit(as_of).cast("timestamp_ntz"))
-    cutoff = F.broadcast(dbs.select("server", "_as_of").distinct())
+    cutoff = bounded_broadcast(dbs.select("server", "_as_of").distinct())
     b = (backups.select("server", "db_name", "backup_type", "started")
          .join(cutoff, "server").where(F.col("started") <= F.col("_as_of"))
          .groupBy("server", "db_name").agg(

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import jobs
 from fleetlens.operators.history import latest_rows
+from fleetlens.operators.joins import bounded_broadcast
 from fleetlens.plans._common import load, store
 from fleetlens.sources.sinks import append_new
 
@@ -36,7 +36,7 @@ def agent_job_schedules(spark: SparkSession, data_dir: str, store_dir: str | Non
     out = jobs.job_schedules(agent_jobs)
     if store_dir:
         cap = latest_rows(agent_jobs, ["server"], "capture_ts").select("server", "capture_ts").distinct()
-        stamped = out.join(F.broadcast(cap), "server")
+        stamped = out.join(bounded_broadcast(cap), "server")
         store(stamped, store_dir, "job_schedules", "capture_ts")
     return out
 
