@@ -10,7 +10,8 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, ANSI arithmetic, adaptive execution with
-# skew-join splitting, and no web UI.
+# skew-join splitting, streaming state in RocksDB (on local disk rather than the heap, with
+# changelog checkpoints, so hours of buffered samples fit), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -19,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
