@@ -60,10 +60,8 @@ def duck(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bytearray):
@@ -71,8 +69,25 @@ def _norm(v):
     return v
 
 
+def _key_part(x):
+    if isinstance(x, float):
+        x = round(x, 4)
+    elif isinstance(x, tuple):
+        x = tuple(_key_part(y) for y in x)
+    return (x is None, str(type(x)), str(x))
+
+
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple(_key_part(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    """Equal values, with floats equal to a relative 1e-9 (sums differ in the last bits by order)."""
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df) -> list[tuple]:
@@ -80,13 +95,13 @@ def rows_of(df) -> list[tuple]:
 
 
 def assert_same_rows(df, expected: list[tuple], columns: list[str] | None = None):
-    """Compare a Spark frame with expected rows as multisets (floats to 6 places)."""
+    """Compare a Spark frame with expected rows as multisets (floats to a relative 1e-9)."""
     got = rows_of(df)
     exp = [tuple(_norm(v) for v in r) for r in expected]
     got_s, exp_s = sorted(got, key=_sort_key), sorted(exp, key=_sort_key)
-    if got_s != exp_s:
-        missing = [r for r in exp_s if r not in got_s][:5]
-        extra = [r for r in got_s if r not in exp_s][:5]
+    if len(got_s) != len(exp_s) or not all(_close(g, e) for g, e in zip(got_s, exp_s)):
+        missing = [r for r in exp_s if not any(_close(r, g) for g in got_s)][:5]
+        extra = [r for r in got_s if not any(_close(r, e) for e in exp_s)][:5]
         raise AssertionError(
             f"rows differ: got {len(got_s)}, expected {len(exp_s)}\n"
             f"missing: {missing}\nextra: {extra}")
