@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.shingles import SHINGLE_WORDS, set_key, shingle_sets
+from fleetlens.llm.shingles import SHINGLE_WORDS, mix, set_key, shingle_sets
 from fleetlens.session import checkpoint_dir
 
 PERCENT = 80
@@ -78,8 +78,12 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, ranges: int) -> Iterator
             ["range", "keys", "counts", "known", "single", "shared"])
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Count, for each document with shingles in a hash range, those that other documents hold too."""
+def _repeats(table: pa.Table, parts: int) -> pa.Table:
+    """Count, for each document with shingles in a hash range, those that other documents hold too.
+
+    Documents are dealt out to parts by their keys, and the counts packed in one row per part: as rows of their own there
+    would be one for every document and range.
+    """
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
@@ -95,7 +99,20 @@ def _repeats(table: pa.Table) -> pa.Table:
         shared = np.unique(shared)
         again |= shared[np.minimum(np.searchsorted(shared, ranked), len(shared) - 1)] == ranked
     total = known + np.bincount(owner[order[again]], minlength=len(keys))
-    return pa.table({"key": keys[total > 0], "repeated": total[total > 0].astype(np.int64)})
+    part = mix(keys.view(np.uint64)) % np.uint64(parts)
+    own = [np.flatnonzero((part == p) & (total > 0)) for p in range(parts)]
+    return pa.table({"part": pa.array(range(parts), pa.int32()), "keys": pa.array([keys[i].tobytes() for i in own], pa.binary()),
+                     "repeated": pa.array([total[i].astype(np.uint32).tobytes() for i in own], pa.binary())})
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Sum the packed counts of a part's documents over all ranges."""
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
+    repeated = np.frombuffer(b"".join(table["repeated"].to_pylist()), np.uint32)
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
+    total = np.add.reduceat(repeated[order].astype(np.int64), first) if len(keys) else repeated.astype(np.int64)
+    return pa.table({"key": keys[order][first], "repeated": total})
 
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -231,8 +248,12 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, size: int = SHING
     dealt = texts.select("text").mapInArrow(
         partial(_deal, size=size, ranges=ranges),
         "range int, keys binary, counts binary, known binary, single binary, shared binary")
-    repeated = dealt.groupBy("range").applyInArrow(_repeats, "key long, repeated long")
-    repeated = repeated.groupBy("key").agg(F.sum("repeated").alias("repeated"))
+
+    def repeats(table: pa.Table) -> pa.Table:
+        return _repeats(table, 1 + ranges // 3)
+
+    repeated = (dealt.groupBy("range").applyInArrow(repeats, "part int, keys binary, repeated binary")
+                .groupBy("part").applyInArrow(_add_up, "key long, repeated long"))
     distinct = described.where("key is not null and doc_id is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     likely = distinct.join(repeated, "key").where(f"100 * repeated >= {percent} * n").select("key", "doc_id").checkpoint()
