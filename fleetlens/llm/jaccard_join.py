@@ -124,14 +124,22 @@ def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             [pa.array(keys, pa.int64()), pa.array(counts, pa.int64()), pa.array(sets, pa.binary())], ["key", "n", "items"])
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """One row per shingle that can be among the first of its document, with the document's size.
+
+    Shingles in the lower half of all hashes come first (early counts them). Where they are more than the document
+    needs to show, the others can't matter and stay behind.
+    """
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            counts = part["n"].to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(part["key"].to_numpy(), counts)), pa.array(np.repeat(counts, counts)),
-                 pa.array(np.frombuffer(b"".join(part["items"].to_pylist()), np.int64))], ["key", "n", "item"])
+            sizes = part["n"].to_numpy()
+            sets = [np.frombuffer(b, np.uint64) for b in part["items"].to_pylist()]
+            early = np.array([np.searchsorted(s, np.uint64(1 << 63)) for s in sets], np.int64)
+            shown = np.where(early > sizes - (sizes * percent + 99) // 100, early, sizes)
+            columns = [np.repeat(c, shown) for c in (part["key"].to_numpy(), sizes.astype(np.int32), early.astype(np.int32))]
+            items = np.concatenate([s[:n] for s, n in zip(sets, shown, strict=True)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, items)], ["key", "n", "early", "item"])
 
 
 class Region:
@@ -216,16 +224,23 @@ def _join_cell(table: pa.Table, percent: int) -> pa.Table:
 def _regions(packed: DataFrame, percent: int) -> DataFrame:
     """Members of each pivot's region: (pivot, key).
 
-    Two similar documents share at least one of the rarest shingles of each. The smallest document that holds such a
-    shingle is the pivot of all that have it among their rarest, so partners always meet in a region.
+    Put the shingles of all documents in one order. Two similar documents then share at least one of the first few of
+    each, as many as one of them may lack, and one more. The order here is lower hashes first, and within a half the
+    rarest first, so that what very many documents share comes late. The smallest document that holds such a shingle is
+    the pivot of all that have it among their first, so partners always meet in a region.
     """
-    items = packed.select("key", "n", "items").mapInArrow(_unpack, "key long, n long, item long")
-    held = items.groupBy("item").agg(F.count("*").alias("held"), F.min("key").alias("pivot")).where("held > 1")
-    by_rarity = Window.partitionBy("key").orderBy("held", "item")
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _unpack(batches, percent)
+
+    items = packed.select("key", "n", "items").mapInArrow(unpack, "key long, n int, early int, item long")
+    held = items.groupBy("item").agg(F.count("*").cast("int").alias("held"), F.min("key").alias("pivot")).where("held > 1")
+    own = Window.partitionBy("key")
     return (items.join(held, "item")
-            .select("*", F.row_number().over(by_rarity).alias("rank"),
-                    F.count("*").over(Window.partitionBy("key")).alias("repeated"))
-            .where(F.expr(f"rank <= n - (n * {percent} + 99) div 100 + 1 - (n - repeated)"))
+            .select("*", F.row_number().over(own.orderBy(F.expr("item < 0"), "held", "item")).alias("rank"),
+                    F.count("*").over(own).alias("shared"), F.count(F.expr("if(item >= 0, 1, null)")).over(own).alias("shared_early"))
+            # Shingles that no other document shows are the rarest of their half.
+            .where(F.expr(f"""rank + if(item < 0, n - shared, early - shared_early)
+                              <= n - (n * {percent} + 99) div 100 + 1"""))
             .select("pivot", "key").distinct())
 
 
