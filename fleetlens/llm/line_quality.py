@@ -34,7 +34,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """Counts that each text has by itself, and its lines as (hash, words); the text itself is dropped."""
     text = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("source").cast("string").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
-    words = text.select("*", F.expr(f"split(btrim(text, ' \\t\\n\\u000B\\f\\r'), '{_SPACE}')").alias("words"))
+    words = text.select("*", F.expr(f"split(btrim(text, ' \\t\\n\\u000B\\u000C\\r'), '{_SPACE}')").alias("words"))
     counted = words.select(
         "row", "doc_id", "host",
         F.expr("if(words[0] = '', 0L, bigint(size(words)))").alias("n_words"),
@@ -48,7 +48,7 @@ def measure(docs: DataFrame) -> DataFrame:
             .select("row", "doc_id", "host", "n_words", "word_chars", "n_symbols",
                     F.expr("bigint(size(lines) - size(array_distinct(lines)))").alias("n_dup_lines"),
                     F.expr(_COVERED).alias("n_repeat_words"),
-                    F.expr(rf"""transform(lines, x -> transform(array(split(btrim(lower(x), ' \t\u000B\f\r'), '{_SPACE}')),
+                    F.expr(rf"""transform(lines, x -> transform(array(split(btrim(lower(x), ' \t\u000B\u000C\r'), '{_SPACE}')),
                                 w -> struct(xxhash64(w) as line, size(w) as words))[0])""").alias("lines")))
 
 

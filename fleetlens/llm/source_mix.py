@@ -35,7 +35,7 @@ def lay_out(docs: DataFrame) -> DataFrame:
     Documents are placed by bucket and doc_id. Sums run over the buckets of a source first and inside each bucket
     then, so that the documents of a large source never meet in one task.
     """
-    trimmed = r"btrim(text, ' \t\n\u000B\f\r')"
+    trimmed = r"btrim(text, ' \t\n\u000B\u000C\r')"
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
         F.expr(f"if(coalesce({trimmed}, '') = '', 0L, bigint(size(split({trimmed}, '{_SPACE}'))))").alias("size"),
