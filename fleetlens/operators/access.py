@@ -31,7 +31,6 @@ LEGACY_ACTION_CODES = {
     235: "BACKUP LOG", 236: "CREATE RULE",
 }
 
-MAX_DEPTH = 64
 DEFAULT_SALTS = 16
 
 
@@ -48,8 +47,7 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def closure(starts: DataFrame, edges: DataFrame, scope: Sequence[str],
-            max_depth: int = MAX_DEPTH) -> DataFrame:
+def closure(starts: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Transitive reachability within each scope.
 
     ``starts`` has ``scope + [root]``; ``edges`` has ``scope + [src, dst]`` (only nodes
@@ -63,7 +61,7 @@ def closure(starts: DataFrame, edges: DataFrame, scope: Sequence[str],
     reached = _materialise(starts.select(*scope, "root", F.col("root").alias("node")).distinct())
     frontier = reached
     parts = [reached]
-    for _ in range(max_depth):
+    while True:  # every round adds pairs that were not seen yet, so this ends
         step = (frontier.join(edges.withColumnRenamed("src", "node"), scope + ["node"])
                 .select(*scope, "root", F.col("dst").alias("node"))
                 .distinct())
@@ -78,7 +76,6 @@ def closure(starts: DataFrame, edges: DataFrame, scope: Sequence[str],
             return out
         parts.append(fresh)
         frontier = fresh
-    raise RuntimeError(f"membership closure did not converge in {max_depth} rounds")
 
 
 # ---------------------------------------------------------------------------------------
@@ -376,7 +373,7 @@ def pack_members(listing: DataFrame, keys: Sequence[str], member: str = "member"
 
 def unpack_members(packed: DataFrame, keys: Sequence[str], column: str = "members_xml") -> DataFrame:
     """Member rows back from packed ``<member>`` fragments."""
-    parts = F.regexp_extract_all(F.col(column), F.lit("<member>(.*?)</member>"), 1)
+    parts = F.regexp_extract_all(F.col(column), F.lit("(?s)<member>(.*?)</member>"), 1)
     return packed.select(*keys, F.explode(parts).alias("member")).withColumn("member", xml_unescape("member"))
 
 

@@ -227,7 +227,7 @@ def agent_inventory(agent_jobs: DataFrame, kind: str = "job", name: str | None =
     df = latest.where(F.col(col).isNotNull())
     if name:
         n = F.lit(name.lower())
-        df = df.where(F.lower(col).contains(n) | F.instr(n, F.lower(col)) > 0)
+        df = df.where(F.lower(col).contains(n) | n.contains(F.lower(col)))
     objs = df.groupBy("server", F.col(col).alias("name")).agg(
         F.count_distinct("job_id").alias("jobs"),
         F.max(F.col("job_enabled").cast("int")).cast("boolean").alias("any_enabled"),

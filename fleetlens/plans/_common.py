@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.sinks import overwrite_partitions
+from fleetlens.sources.sinks import replace_rows
 from fleetlens.sources.tables import read_table
 
 
@@ -14,26 +16,18 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table)
 
 
-def store(df: DataFrame, store_dir: str | None, name: str, date_col: str,
-          partition_col: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name`` partitioned by the date of ``date_col``.
+def store(df: DataFrame, store_dir: str | None, name: str, date_col: str, keys: Sequence[str],
+          covered: DataFrame | None = None, partition_col: str | None = None) -> DataFrame:
+    """Store ``df`` as table ``name`` partitioned by the date of ``date_col``, and return its rows.
 
-    Without a store folder the frame is returned as computed. With one, the partitions the
-    frame covers are replaced (so rerunning the same input replaces its rows) and the stored
-    rows of those partitions are returned, read back without the partition column.
+    Without a store folder the frame is returned as computed. ``keys`` name what a rerun
+    replaces, such as a server's run or capture; ``covered`` has the keys this call worked on
+    (those of ``df`` by default), so that one which yields no rows any more loses its old ones.
+    All other stored rows stay, also where they share a date.
     """
     if not store_dir:
         return df
     part = partition_col or date_col.replace("_ts", "") + "_date"
-    if date_col and part not in df.columns:
-        staged = df.withColumn(part, F.to_date(F.col(date_col)))
-    else:
-        staged = df
-    path = store_dir.rstrip("/") + "/" + name
-    overwrite_partitions(staged, path, part)
-    spark = df.sparkSession
-    stored = spark.read.parquet(path)
-    written = staged.select(part).distinct()
-    back = stored.join(written, part, "left_semi")
-    cols = df.columns
-    return back.select(*cols)
+    staged = df if part in df.columns else df.withColumn(part, F.to_date(F.col(date_col)))
+    written = replace_rows(staged, store_dir.rstrip("/") + "/" + name, part, keys, df if covered is None else covered)
+    return written.select(*df.columns)

@@ -34,17 +34,17 @@ def blocking_chains(spark: SparkSession, data_dir: str,
                     max_wait_ms: int = blocking.DEFAULT_MAX_WAIT_MS,
                     store_dir: str | None = None) -> DataFrame:
     """Whole blocking-capture job: chains per sample, stored as history by sample date."""
-    chains = blocking.blocking_chains(load(spark, data_dir, "session_samples"),
-                                      load(spark, data_dir, "db_snapshots"), max_wait_ms)
-    return store(chains, store_dir, "blocking_chains", "sample_ts")
+    samples = load(spark, data_dir, "session_samples")
+    chains = blocking.blocking_chains(samples, load(spark, data_dir, "db_snapshots"), max_wait_ms)
+    return store(chains, store_dir, "blocking_chains", "sample_ts", ["server", "sample_ts"], samples)
 
 
 def blocking_alerts(spark: SparkSession, data_dir: str, ignore_programs: Sequence[str] = (),
                     ignore_hosts: Sequence[str] = (), ignore_logins: Sequence[str] = (),
                     store_dir: str | None = None) -> DataFrame:
     """One alert per sample with a non-ignored head; stored once per sample, never twice."""
-    chains = blocking.blocking_chains(load(spark, data_dir, "session_samples"),
-                                      load(spark, data_dir, "db_snapshots"))
+    samples = load(spark, data_dir, "session_samples")
+    chains = blocking.blocking_chains(samples, load(spark, data_dir, "db_snapshots"))
     alerts = blocking.blocking_alerts(chains, ignore_programs, ignore_hosts, ignore_logins)
     if store_dir:
         append_new(spark, alerts, store_dir.rstrip("/") + "/blocking_alerts",
@@ -54,8 +54,8 @@ def blocking_alerts(spark: SparkSession, data_dir: str, ignore_programs: Sequenc
 
 def blocking_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = 90) -> DataFrame:
     """Consecutive alerts of the same blocking head grouped into episodes."""
-    chains = blocking.blocking_chains(load(spark, data_dir, "session_samples"),
-                                      load(spark, data_dir, "db_snapshots"))
+    samples = load(spark, data_dir, "session_samples")
+    chains = blocking.blocking_chains(samples, load(spark, data_dir, "db_snapshots"))
     return blocking.blocking_episodes(blocking.blocking_alerts(chains), gap_seconds)
 
 

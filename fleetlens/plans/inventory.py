@@ -35,7 +35,7 @@ def database_properties(spark: SparkSession, data_dir: str,
                         store_dir: str | None = None) -> DataFrame:
     """Whole database-properties job, stored as a properties table partitioned by capture date."""
     props = fleet.database_properties(load(spark, data_dir, "db_snapshots"))
-    return store(props, store_dir, "database_properties", "capture_ts", "capture_date")
+    return store(props, store_dir, "database_properties", "capture_ts", ["server", "capture_ts"], partition_col="capture_date")
 
 
 def target_servers(spark: SparkSession, data_dir: str, group: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ HISTORY_COLUMNS = ["server", "instance_id", "job_name", "step_name", "run_status
 def agent_job_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole job-status collection, stored as a job-status table by capture date."""
     out = jobs.job_status(load(spark, data_dir, "agent_jobs"))
-    return store(out, store_dir, "job_status", "capture_ts")
+    return store(out, store_dir, "job_status", "capture_ts", ["server", "capture_ts"])
 
 
 def decode_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def agent_job_schedules(spark: SparkSession, data_dir: str, store_dir: str | Non
     if store_dir:
         cap = latest_rows(agent_jobs, ["server"], "capture_ts").select("server", "capture_ts").distinct()
         stamped = out.join(bounded_broadcast(cap), "server")
-        store(stamped, store_dir, "job_schedules", "capture_ts")
+        store(stamped, store_dir, "job_schedules", "capture_ts", ["server", "capture_ts"], cap)
     return out
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import policies
 from fleetlens.plans._common import load, store
-from fleetlens.sources.sinks import overwrite_partitions
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> policies.PolicyFacts:
@@ -59,9 +58,8 @@ def policy_evaluation(spark: SparkSession, data_dir: str, group: str = "ALL", ca
     facts = facts_of(spark, data_dir)
     evals = policies.evaluate_policies(facts, group, category)
     if store_dir:
-        errors = policies.policy_errors(facts, group).withColumn("run_date", F.to_date("run_ts"))
-        overwrite_partitions(errors, store_dir.rstrip("/") + "/policy_errors", "run_date")
-    return store(evals, store_dir, "policy_evaluations", "run_ts", "run_date")
+        store(policies.policy_errors(facts, group), store_dir, "policy_errors", "run_ts", ["server", "run_ts", "policy"])
+    return store(evals, store_dir, "policy_evaluations", "run_ts", ["server", "run_ts", "policy"])
 
 
 def policy_errors(spark: SparkSession, data_dir: str, group: str = "ALL") -> DataFrame:

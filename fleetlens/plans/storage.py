@@ -14,14 +14,14 @@ DEFAULT_BACKUP_DIR = "\\\\backupshare\\sql"
 def table_space(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole table-statistics job: rows and space per user table and capture, as history."""
     out = storage.table_space(load(spark, data_dir, "index_snapshots"))
-    return store(out, store_dir, "table_space", "capture_ts")
+    return store(out, store_dir, "table_space", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
 
 
 def index_fragmentation(spark: SparkSession, data_dir: str, min_pages: int = 8,
                         store_dir: str | None = None) -> DataFrame:
     """Whole fragmentation job: index partitions above ``min_pages`` leaf pages, as history."""
     out = storage.index_fragmentation(load(spark, data_dir, "index_snapshots"), min_pages)
-    return store(out, store_dir, "index_fragmentation", "capture_ts")
+    return store(out, store_dir, "index_fragmentation", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
 
 
 def index_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def index_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_usage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole index-usage job: usage, reads, writes and splits per index, as history."""
     out = storage.index_usage(load(spark, data_dir, "index_snapshots"))
-    return store(out, store_dir, "index_usage", "capture_ts")
+    return store(out, store_dir, "index_usage", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
 
 
 def index_maintenance_worklist(spark: SparkSession, data_dir: str,
@@ -63,7 +63,7 @@ def file_space(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """Whole database-space job: size, used and free space of every file per capture."""
     out = storage.file_space(load(spark, data_dir, "file_samples"),
                              load(spark, data_dir, "db_snapshots")).drop("source_filegroup")
-    return store(out, store_dir, "file_space", "capture_ts", "capture_date")
+    return store(out, store_dir, "file_space", "capture_ts", ["server", "capture_ts"], partition_col="capture_date")
 
 
 def file_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import counters
 from fleetlens.plans._common import load, store
-from fleetlens.session import scratch_path
-from fleetlens.sources.sinks import drop_expired_partitions, overwrite_partitions
+from fleetlens.sources.sinks import empty_partitions, overwrite_partitions, staged
 
 
 def server_wait_deltas(spark: SparkSession, data_dir: str, store_dir: str | None = None,
@@ -25,18 +24,13 @@ def server_wait_deltas(spark: SparkSession, data_dir: str, store_dir: str | None
     Repeated rows count once; strict continuity (a wait type missing from one sample of a
     run, or first seen mid-run, is dropped from then on). With ``store_dir`` the deltas are
     written to ``wait_deltas`` partitioned by sample date. ``runs`` (server, run_id) limits
-    the job to some runs; every run sharing a sample date with them is recomputed too, so
-    the replaced date partitions are complete and a rerun replaces that run's rows.
+    the job to some runs; the stored rows of all others stay.
     """
     samples = load(spark, data_dir, "wait_samples")
     if runs is not None:
-        dates = (samples.join(runs.select("server", "run_id"), ["server", "run_id"], "left_semi")
-                 .select(F.to_date("sample_ts").alias("_d")).distinct())
-        touched = (samples.join(dates, F.to_date("sample_ts") == F.col("_d"), "left_semi")
-                   .select("server", "run_id").distinct())
-        samples = samples.join(touched, ["server", "run_id"], "left_semi")
+        samples = samples.join(runs.select("server", "run_id"), ["server", "run_id"], "left_semi")
     deltas = counters.wait_deltas(samples, continuity="strict")
-    return store(deltas, store_dir, "wait_deltas", "sample_ts")
+    return store(deltas, store_dir, "wait_deltas", "sample_ts", ["server", "run_id"], samples)
 
 
 def wait_deltas_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +44,14 @@ def wait_deltas_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_io_deltas(spark: SparkSession, data_dir: str, db_id: int = -1, file_id: int = -1,
                    store_dir: str | None = None) -> DataFrame:
     """Whole virtual-file-statistics job: per file and run, per-interval I/O deltas as history."""
-    d = counters.file_io_deltas(load(spark, data_dir, "file_samples"), db_id, file_id)
-    return store(d, store_dir, "file_io_deltas", "sample_ts")
+    samples = load(spark, data_dir, "file_samples")
+    keys = ["server", "run_id"]
+    for name, wanted in (("db_id", db_id), ("file_id", file_id)):
+        if wanted != -1:
+            samples = samples.where(F.col(name) == wanted)
+            keys.append(name)
+    d = counters.file_io_deltas(samples, db_id, file_id)
+    return store(d, store_dir, "file_io_deltas", "sample_ts", keys, samples)
 
 
 def wait_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,15 +90,12 @@ def purge_stored_history(spark: SparkSession, history_path: str, as_of, days: in
     """
     cutoff = as_of - dt.timedelta(days=days)
     stored = spark.read.parquet(history_path)
-    boundary = stored.where(F.col(partition_col) == F.lit(cutoff.date()))
-    kept = counters.purge_before(boundary, cutoff, 0, ts)
-    staged_path = scratch_path(spark, "purge")
-    kept.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    if staged.limit(1).count():
-        overwrite_partitions(staged, history_path, partition_col)
-    columns = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields if f.name != partition_col]
-    drop_expired_partitions(spark, history_path, partition_col, cutoff.date(), columns)
+    kept = staged(counters.purge_before(
+        stored.where(F.col(partition_col) == F.lit(cutoff.date())), cutoff, 0, ts), "purge")
+    overwrite_partitions(kept, history_path, partition_col)
+    last = cutoff.date() - dt.timedelta(days=0 if kept.isEmpty() else 1)
+    old = stored.select(partition_col).distinct().where(F.col(partition_col) <= F.lit(last)).collect()
+    empty_partitions(spark, history_path, partition_col, [r[0] for r in old])
 
 
 # DuckDB statement of the strict-continuity deltas, written as a self join on the previous

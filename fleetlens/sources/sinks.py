@@ -1,17 +1,22 @@
 """Writers for history, listing and alert tables.
 
-History tables are Parquet datasets partitioned by a date column. Writes replace only the
-partitions present in the frame being written (dynamic partition overwrite), so a rerun of
-the same input replaces its rows instead of adding them, and partitions of other dates stay.
+History tables are Parquet datasets partitioned by a date column. A rerun replaces the rows
+of the runs or captures it covers and leaves all others as they are.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.session import scratch_path
+
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str) -> None:
     """Write ``df`` so that exactly the partitions it contains are replaced.
@@ -28,23 +33,56 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str
        .parquet(path))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None where nothing has been stored yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back, so that it no longer depends on its inputs."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_rows(df: DataFrame, path: str, partition_col: str, keys: Sequence[str], covered: DataFrame) -> DataFrame:
+    """Replace the stored rows whose ``keys`` are among those of ``covered`` by ``df``; return the new rows.
+
+    Only the partitions that hold old or new rows of those keys are rewritten, with the rows
+    of all other keys as they were. Partitions that end up without rows are emptied.
+    """
+    spark = df.sparkSession
+    new, stored = staged(df, "new"), read_stored(spark, path)
+    if stored is None:
+        overwrite_partitions(new, path, partition_col)
+        return new
+    done = staged(covered.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct(), "covered")
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    old = stored.join(done, same, "left_semi").select(partition_col)
+    touched = staged(old.union(new.select(partition_col)).distinct(), "touched")
+    kept = stored.join(touched, partition_col, "left_semi").join(done, same, "left_anti")
+    result = staged(new.unionByName(kept.select(*new.columns)), "result")
+    overwrite_partitions(result, path, partition_col)
+    bare = touched.join(result.select(partition_col).distinct(), partition_col, "left_anti")
+    empty_partitions(spark, path, partition_col, [r[0] for r in bare.collect()])  # dates, so there are few
+    return new
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                partition_by: list[str] | str | None = None) -> DataFrame:
     """Append the rows of ``df`` whose key is not stored yet; returns the rows appended.
 
     Used for incremental loads (job history, alerts) where a row may be offered again by a
     later collection: an anti join against the stored keys makes the load idempotent. The
-    new rows are materialised before the append so the anti join never reads the files it
-    is writing.
+    new rows are staged before the append so the anti join never reads the files it is writing.
     """
-    try:
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = df.join(stored, on=keys, how="left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        fresh = df
-    fresh = fresh.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else fresh.cache()
+    stored = read_stored(spark, path)
+    fresh = staged(df if stored is None else df.join(stored.select(*keys), on=keys, how="left_anti"), "append")
     writer = fresh.write.mode("append")
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
@@ -53,28 +91,22 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     return fresh
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table back."""
-    return spark.read.parquet(path)
-
-
-def drop_expired_partitions(spark: SparkSession, path: str, partition_col: str, before, columns: list[str]) -> int:
-    """Overwrite every ``partition_col`` partition older than ``before`` with nothing.
+def empty_partitions(spark: SparkSession, path: str, partition_col: str, dates: list) -> None:
+    """Overwrite the partitions of some dates with nothing.
 
-    The table is registered as an external table over ``path`` for the statement and
-    unregistered after, so only Spark's partition overwrite touches the files. Returns the
-    number of partitions emptied.
+    The table is registered as an external table over ``path`` for the statements and
+    unregistered after, so only Spark's partition overwrite touches the files.
     """
+    if not dates:
+        return
+    columns = [f for f in spark.read.parquet(path).schema.fields if f.name != partition_col]
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
     name = "fleetlens_retention_" + os.urandom(4).hex()
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     try:
         spark.sql(f"MSCK REPAIR TABLE {name}")
-        parts = [r[0] for r in spark.table(name).select(partition_col).distinct()
-                 .where(F.col(partition_col) < F.lit(before).cast("date")).collect()]
-        empty = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in columns)
-        for p in parts:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = DATE'{p}') "
+        for day in dates:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = DATE'{day}') "
                       f"SELECT {empty} WHERE false")
-        return len(parts)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -40,10 +40,10 @@ def start_blocking_alerts(spark, source_dir: str, schema, db_snapshots: DataFram
                           alerts_dir: str, checkpoint: str, lateness: str = "3 hours",
                           max_wait_ms: int = blocking.DEFAULT_MAX_WAIT_MS,
                           ignore_programs: Sequence[str] = (), ignore_hosts: Sequence[str] = (),
-                          ignore_logins: Sequence[str] = (), max_files_per_trigger: int = 1,
+                          ignore_logins: Sequence[str] = (), max_files_per_trigger: int | None = None,
                           trigger: dict | None = None):
     """Start the continuous blocking job; chains and alerts go to their own tables."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(schema).options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
               .parquet(source_dir))
     samples = complete_samples(stream, lateness)
 

@@ -40,10 +40,10 @@ def selected_counters_stream(samples: DataFrame, category: str = "*", instance:
 
 def start_counter_capture(spark, source_dir: str, schema, table_dir: str, files_dir: str, checkpoint: str,
                           category: str = "*", instance: str = "*", counter: str = "*", start=None,
-                          end=None, lateness: str = "3 hours", max_files_per_trigger: int = 1,
+                          end=None, lateness: str = "3 hours", max_files_per_trigger: int | None = None,
                           trigger: dict | None = None):
     """Start the continuous counter capture: a Parquet table and CSV files per micro-batch."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(schema).options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
               .parquet(source_dir))
     sel = selected_counters_stream(stream, category, instance, counter, start, end, lateness)
 

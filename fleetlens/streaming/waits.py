@@ -105,13 +105,13 @@ def wait_deltas_stream(samples: DataFrame, lateness: str = "3 hours") -> DataFra
 
 
 def start_wait_deltas(spark, source_dir: str, schema, output_dir: str, checkpoint: str,
-                      lateness: str = "3 hours", max_files_per_trigger: int = 1, trigger: dict | None = None):
+                      lateness: str = "3 hours", max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Start the continuous wait-delta job over landed Parquet files; returns the query.
 
     Output goes to ``output_dir`` one folder per micro-batch, partitioned by sample date.
     """
     ship_package(spark)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(schema).options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
               .parquet(source_dir))
     deltas = wait_deltas_stream(stream, lateness).withColumn("sample_date", F.to_date("sample_ts"))
     writer = (deltas.writeStream.option("checkpointLocation", checkpoint)
