@@ -442,9 +442,10 @@ def owned_objects(principals: DataFrame, catalog: DataFrame) -> DataFrame:
                          F.col("principal_name").alias("user_name")).distinct()
     objs = catalog.where(F.col("column_id").isNull()).select(
         "server", "db_name", "capture_ts", "schema_name", "object_name", "object_type").distinct()
-    latest = objs.groupBy("server", "db_name").agg(F.max("capture_ts").alias("capture_ts"))
-    objs = objs.join(latest, ["server", "db_name", "capture_ts"], "left_semi").withColumn(
-        "_s", F.lower("schema_name"))
-    u = users.withColumn("_s", F.lower("user_name"))
-    return u.join(objs, ["server", "db_name", "_s"]).select(
+    captures = users.select("capture_date", "server", "db_name").distinct().join(
+        objs.select("server", "db_name", "capture_ts").distinct(), ["server", "db_name"])
+    latest = captures.where(F.to_date("capture_ts") <= F.col("capture_date")).groupBy("capture_date", "server", "db_name").agg(
+        F.max("capture_ts").alias("capture_ts"))
+    u = users.join(latest, ["capture_date", "server", "db_name"]).withColumn("_s", F.lower("user_name"))
+    return u.join(objs.withColumn("_s", F.lower("schema_name")), ["server", "db_name", "capture_ts", "_s"]).select(
         "capture_date", "server", "db_name", "user_name", "object_type", "schema_name", "object_name")

@@ -256,9 +256,10 @@ def table_references(texts: DataFrame, text_col: str = "sql_text") -> DataFrame:
     df = df.withColumn("name", F.regexp_extract("rest", r"(?s)^\s*([^\s,;()]*)", 1))
     df = df.withColumn("tail", F.regexp_extract("rest", r"(?s)^\s*[^\s,;()]*(.*)$", 1))
     df = df.where((F.col("name") != "") & ~F.col("name").startswith("@"))
+    # Each part follows a dot, one put before the name included; a part left out is null.
     parts = F.transform(
-        F.regexp_extract_all("name", F.lit(r'(\[[^\]]*\]|"[^"]*"|[^.\["]+)'), 1),
-        lambda p: F.regexp_replace(p, r'[\[\]"]', ""))
+        F.regexp_extract_all(F.concat(F.lit("."), "name"), F.lit(r'\.((?:\[[^\]]*\]|"[^"]*"|[^.\["]+|[\["])*)'), 1),
+        lambda p: F.nullif(F.regexp_replace(p, r'[\[\]"]', ""), F.lit("")))
     df = df.withColumn("_p", parts).withColumn("_n", F.size("_p"))
     word = F.regexp_extract("tail", r"(?is)^\s+(?:AS\s+)?([^\s,;()]*)", 1)
     alias = F.when(word.rlike("^[A-Za-z0-9_]+$") & ~F.upper(word).isin(*_REF_KEYWORDS), word)

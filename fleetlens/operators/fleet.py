@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import glob_regex, name_key
@@ -198,3 +198,30 @@ def database_services(services: DataFrame) -> DataFrame:
 
 def _glob(pattern: str) -> str:
     return glob_regex(pattern)
+
+
+SETTINGS = ["db_name", "create_date", "owner", "recovery_model", "compatibility_level", "page_verify", "user_access",
+            "is_read_only", "is_auto_close_on", "is_auto_shrink_on"]
+
+
+def setting_history(db_snapshots: DataFrame) -> DataFrame:
+    """Periods over which each database kept the same settings, by successive captures of its server.
+
+    ``valid_to`` is the capture that ends a period, null while it lasts; ``ended`` says whether
+    the database had ``changed`` settings there or was ``missing``.
+    """
+    by_time = Window.partitionBy("server").orderBy("capture_ts")
+    captures = db_snapshots.select("server", "capture_ts").distinct().select(
+        "*", F.row_number().over(by_time).alias("_n"), F.lead("capture_ts").over(by_time).alias("_next"))
+    own = Window.partitionBy("server", "db_id").orderBy("_n")
+    rows = db_snapshots.dropDuplicates(["server", "capture_ts", "db_id"]).join(captures, ["server", "capture_ts"]).select(
+        "server", "db_id", "capture_ts", "_n", "_next", F.struct(*SETTINGS).alias("s"))
+    follows = (F.lag("_n").over(own) == F.col("_n") - 1) & F.lag("s").over(own).eqNullSafe(F.col("s"))
+    rows = rows.withColumn("_new", F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1)).withColumn(
+        "_stays", F.coalesce(F.lead("_n").over(own) == F.col("_n") + 1, F.lit(False)))
+    periods = rows.withColumn("_period", F.sum("_new").over(own)).groupBy("server", "db_id", "_period").agg(
+        F.min("capture_ts").alias("valid_from"), F.max("capture_ts").alias("last_seen"), F.count("*").alias("captures"),
+        F.max_by(F.struct("_next", "_stays", "s"), "_n").alias("l"))
+    return periods.select(
+        "server", "db_id", "valid_from", F.col("l._next").alias("valid_to"), "last_seen", "captures",
+        F.expr("case when l._next is null then null when l._stays then 'changed' else 'missing' end").alias("ended"), "l.s.*")

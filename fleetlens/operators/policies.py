@@ -185,10 +185,11 @@ def _distributors(facts: PolicyFacts, runs: DataFrame) -> DataFrame:
 def replication_agents(facts: PolicyFacts, runs: DataFrame) -> DataFrame:
     """On distributors, every distribution and log-reader job of the server must be running.
 
-    Reported on ``master``; ``failing_jobs`` lists the jobs not running, sorted.
+    Reported on ``master``; ``failing_jobs`` lists the jobs not running, sorted. Distributors
+    without such jobs pass.
     """
     dist = _distributors(facts, runs)
-    r = _capture_at(dist, facts.agent_jobs, "capture_ts", "_cap").where(F.col("_cap").isNotNull())
+    r = _capture_at(dist, facts.agent_jobs, "capture_ts", "_cap")
     jobs = facts.agent_jobs.where(F.col("category").isin(*REPLICATION_JOB_CATEGORIES)).select(
         "server", F.col("capture_ts").alias("_cap"), "job_id", "job_name", "is_running").dropDuplicates(
         ["server", "_cap", "job_id"])
@@ -206,18 +207,16 @@ def replication_latency(facts: PolicyFacts, runs: DataFrame, agent_latency: Data
                         limit_ms: int = 900000) -> DataFrame:
     """On distributors, fail when an agent's latest delivery latency exceeds ``limit_ms``.
 
-    ``agent_latency`` holds (server, agent, sample_ts, latency_ms) readings; the message
+    Readings after the run don't count. ``agent_latency`` holds (server, agent, sample_ts, latency_ms) readings; the message
     reports latency in whole minutes.
     """
     dist = _distributors(facts, runs)
-    lat = agent_latency.withColumn("_t", F.col("sample_ts"))
-    latest = lat.groupBy("server", "agent").agg(F.max_by(F.struct("sample_ts", "latency_ms"), "sample_ts").alias("l"))
-    j = dist.join(latest, "server", "left").where(
-        F.col("l.sample_ts").isNull() | (F.col("l.sample_ts") <= F.col("run_ts")))
-    slow = F.col("l.latency_ms") > limit_ms
+    agents = dist.join(agent_latency.select("server", "agent").distinct(), "server", "left")
+    j = as_of_join(agents, agent_latency, ["server", "agent"], "run_ts", "sample_ts", ["latency_ms"])
+    slow = F.col("latency_ms") > limit_ms
     g = j.groupBy("server", "run_ts").agg(
         F.array_sort(F.collect_list(F.when(slow, F.format_string(
-            "%s (%d min)", F.col("agent"), F.floor(F.col("l.latency_ms") / 60000).cast("long"))))).alias("_s"))
+            "%s (%d min)", F.col("agent"), F.floor(F.col("latency_ms") / 60000).cast("long"))))).alias("_s"))
     return g.select("server", "run_ts", F.lit("master").alias("target"), (F.size("_s") == 0).alias("passed"),
                     F.array_join("_s", ", ").alias("slow_agents"))
 

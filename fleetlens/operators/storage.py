@@ -131,44 +131,70 @@ def unused_indexes(index_snapshots: DataFrame) -> DataFrame:
         _mb(F.col("l._pages")).alias("size_mb"), F.col("l.leaf_writes").alias("leaf_writes"))
 
 
-def statistics_inventory(index_snapshots: DataFrame) -> DataFrame:
-    """A row per index statistic of user tables and capture, with its last update time.
+STATISTIC_KEY = ["server", "capture_ts", "db_name", "object_id", "stats_id"]
 
-    The captures carry statistics through their indexes, so a statistic is named after its
-    index (heaps have none) and keyed by the index id.
+
+def statistics_inventory(statistics: DataFrame) -> DataFrame:
+    """A row per statistic and column of user tables and capture, with the last update time."""
+    df = statistics.where(~F.col("is_ms_shipped")).dropDuplicates(STATISTIC_KEY)
+    return df.select(*STATISTIC_KEY, "schema_name", "table_name", "stats_name", "last_updated",
+                     F.posexplode("columns").alias("position", "column_name")).withColumn(
+        "position", F.col("position") + 1)
+
+
+def statistics_worklist(statistics: DataFrame, dbs: DataFrame, as_of=None, full_scan: bool = False) -> DataFrame:
+    """Statistics not created by an index that are due for an update, on the databases in scope.
+
+    Due are those never updated, and those whose table changed since by as many rows as let
+    the engine itself call a statistic stale: 500 and a fifth of the rows, or the root of a
+    thousand times the rows, whichever is less. ``scan`` says how to update them.
     """
-    df = user_indexes(index_snapshots).where(F.col("index_id") > 0)
-    return df.groupBy(*INDEX_KEY).agg(
-        F.max("schema_name").alias("schema_name"), F.max("table_name").alias("table_name"),
-        F.max("index_name").alias("stats_name"), F.max("stats_updated").alias("last_updated"))
+    own = statistics.where(~F.col("is_ms_shipped")).join(
+        dbs.select("server", "db_name").distinct(), ["server", "db_name"], "left_semi")
+    latest = latest_rows(own, ["server"], "capture_ts", as_of).where(~F.col("is_index_created"))
+    due = latest.where("""last_updated is null or modifications > 0
+                          and modifications >= least(500 + 0.2d * row_count, sqrt(1000d * row_count))""")
+    return due.dropDuplicates(STATISTIC_KEY).select(
+        *STATISTIC_KEY, "schema_name", "table_name", "stats_name", "last_updated", "row_count", "modifications",
+        F.lit("FULLSCAN" if full_scan else "DEFAULT").alias("scan"))
+
 
+def redundant_indexes(statistics: DataFrame, constraints: DataFrame) -> DataFrame:
+    """Nonclustered indexes whose key another one of the table begins with, at each server's latest capture.
 
-def statistics_worklist(index_snapshots: DataFrame, dbs: DataFrame, as_of=None,
-                        stale_days: int = 7, modified_ratio: float = 0.2) -> DataFrame:
-    """Statistics due for an update on the databases in scope: not updated within
-    ``stale_days`` of the capture, or whose table changed by more than ``modified_ratio``
-    of its rows since the previous capture. ``FULLSCAN`` for tables under a million rows,
-    a default sample otherwise.
+    Of two indexes with the same key the later one is redundant. Indexes that back a primary
+    key or unique constraint are never redundant, but may cover others.
     """
-    stats = statistics_inventory(index_snapshots)
-    stats = stats.join(dbs.select("server", "db_name").distinct(), ["server", "db_name"], "left_semi")
-    rows = (user_indexes(index_snapshots).where(F.col("index_id") < 2)
-            .groupBy(*CAPTURE_OBJECT).agg(F.sum("row_count").alias("rows"),
-                                          F.sum(F.col("leaf_inserts") + F.col("leaf_updates")
-                                                + F.col("leaf_deletes")).alias("mods")))
-    w = Window.partitionBy("server", "db_name", "object_id").orderBy("capture_ts")
-    rows = rows.withColumn("_prev_mods", F.lag("mods").over(w))
-    latest = latest_rows(stats, ["server"], "capture_ts", as_of)
-    df = latest.join(rows, CAPTURE_OBJECT, "left")
-    changed = (F.col("mods") - F.coalesce(F.col("_prev_mods"), F.lit(0))) > F.col("rows") * modified_ratio
-    stale = F.col("last_updated").isNull() | (
-        F.timestamp_diff("DAY", F.col("last_updated"), F.col("capture_ts")) >= stale_days)
-    due = df.where(stale | F.coalesce(changed, F.lit(False)))
-    return due.select(
-        "server", "capture_ts", "db_name", "schema_name", "table_name", "object_id", "index_id",
-        "stats_name", "last_updated", F.col("rows").alias("row_count"),
-        F.when(F.coalesce(F.col("rows"), F.lit(0)) < 1_000_000, "FULLSCAN")
-         .otherwise("DEFAULT").alias("scan"))
+    table = ["server", "db_name", "object_id"]
+    indexes = latest_rows(statistics, ["server"], "capture_ts").where(
+        "is_index_created and not is_ms_shipped and stats_id >= 2 and size(columns) > 0").dropDuplicates(STATISTIC_KEY)
+    backing = latest_rows(constraints, ["server"], "capture_ts").where(
+        F.col("constraint_type").isin("PRIMARY KEY", "UNIQUE")).select(*table, F.col("constraint_name").alias("stats_name"))
+    first = F.expr("columns[0]").alias("_first")
+    others = indexes.select(*table, first, F.col("stats_id").alias("covering_id"), F.col("stats_name").alias("covering_index"),
+                            F.col("columns").alias("covering_columns"))
+    own = indexes.join(backing, table + ["stats_name"], "left_anti").select(
+        *table, first, "stats_id", "schema_name", "table_name", F.col("stats_name").alias("index_name"), "columns")
+    covered = own.join(others, table + ["_first"]).where("""
+        stats_id != covering_id and slice(covering_columns, 1, size(columns)) = columns
+        and (size(covering_columns) > size(columns) or stats_id > covering_id)""")
+    return covered.select(*table, "stats_id", "covering_id", "schema_name", "table_name", "index_name", "columns",
+                          "covering_index", "covering_columns")
+
+
+def unindexed_foreign_keys(constraints: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Foreign keys whose columns no index of their table begins with (in any order), with the table's rows."""
+    table = ["server", "db_name", "object_id"]
+    keys = latest_rows(constraints, ["server"], "capture_ts").where(
+        "constraint_type = 'FOREIGN KEY' and size(columns) > 0").dropDuplicates(table + ["constraint_name"])
+    latest = latest_rows(statistics, ["server"], "capture_ts")
+    indexes = latest.where("is_index_created").select(*table, F.col("columns").alias("_index"))
+    wanted = keys.withColumn("_wanted", F.array_sort(F.array_distinct("columns")))
+    same = [wanted[c] == indexes[c] for c in table]
+    bare = wanted.join(indexes, [*same, F.expr("array_sort(slice(_index, 1, size(_wanted))) = _wanted")], "left_anti")
+    rows = latest.groupBy(*table).agg(F.max("row_count").alias("row_count"))
+    return bare.join(rows, table, "left").select(
+        *table, "constraint_name", "schema_name", "table_name", "columns", "referenced_schema", "referenced_table", "row_count")
 
 
 # ---------------------------------------------------------------------------------------

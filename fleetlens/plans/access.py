@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import access
-from fleetlens.plans._common import load
-from fleetlens.sources.sinks import overwrite_partitions
+from fleetlens.plans._common import history_dir, load, store
 
 LISTINGS = ("login", "user", "server_role", "database_role", "server_permission",
             "database_permission", "object_permission")
@@ -145,16 +144,15 @@ def object_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_audit_capture(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole access-audit job: every listing of every capture, with row counts per server.
 
-    With a store, each listing is written to its own table partitioned by capture date;
-    rerunning a capture replaces its partitions.
+    Each listing is written to its own table partitioned by capture date; rerunning a server's
+    capture replaces its rows. Only the captures of the data folder are counted.
     """
     lst = _listings(spark, data_dir, persist=True)
+    captures = lst.principals.select("capture_date", "server").union(lst.permissions.select("capture_date", "server")).distinct()
     counts = []
     for entity in LISTINGS:
-        df = lst.listing(entity)
-        if store_dir:
-            overwrite_partitions(df, f"{store_dir.rstrip('/')}/access_{entity}", "capture_date")
-            df = spark.read.parquet(f"{store_dir.rstrip('/')}/access_{entity}")
+        df = store(lst.listing(entity), store_dir or history_dir(spark, data_dir), f"access_{entity}", "capture_date",
+                   ["capture_date", "server"], captures, partition_col="capture_date")
         counts.append(df.groupBy("capture_date", "server").agg(F.count(F.lit(1)).alias("rows"))
                       .select("capture_date", "server", F.lit(entity).alias("entity"), "rows"))
     out = counts[0]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import blocking
-from fleetlens.plans._common import load, store
+from fleetlens.plans._common import history_dir, load, store
 from fleetlens.sources.sinks import append_new
 
 BLOCKED_COLUMNS = ["server", "run_id", "sample_ts", "spid", "ecid", "blocked", "wait_ms",
@@ -36,7 +36,7 @@ def blocking_chains(spark: SparkSession, data_dir: str,
     """Whole blocking-capture job: chains per sample, stored as history by sample date."""
     samples = load(spark, data_dir, "session_samples")
     chains = blocking.blocking_chains(samples, load(spark, data_dir, "db_snapshots"), max_wait_ms)
-    return store(chains, store_dir, "blocking_chains", "sample_ts", ["server", "sample_ts"], samples)
+    return store(chains, store_dir or history_dir(spark, data_dir), "blocking_chains", "sample_ts", ["server", "sample_ts"], samples)
 
 
 def blocking_alerts(spark: SparkSession, data_dir: str, ignore_programs: Sequence[str] = (),
@@ -46,9 +46,7 @@ def blocking_alerts(spark: SparkSession, data_dir: str, ignore_programs: Sequenc
     samples = load(spark, data_dir, "session_samples")
     chains = blocking.blocking_chains(samples, load(spark, data_dir, "db_snapshots"))
     alerts = blocking.blocking_alerts(chains, ignore_programs, ignore_hosts, ignore_logins)
-    if store_dir:
-        append_new(spark, alerts, store_dir.rstrip("/") + "/blocking_alerts",
-                   blocking.SAMPLE_KEY)
+    append_new(spark, alerts, (store_dir or history_dir(spark, data_dir)) + "/blocking_alerts", blocking.SAMPLE_KEY)
     return alerts
 
 

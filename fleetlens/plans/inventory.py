@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import fleet
-from fleetlens.plans._common import load, store
+from fleetlens.plans._common import history_dir, load, store
 
 
 def latest_database_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,14 @@ def database_properties(spark: SparkSession, data_dir: str,
                         store_dir: str | None = None) -> DataFrame:
     """Whole database-properties job, stored as a properties table partitioned by capture date."""
     props = fleet.database_properties(load(spark, data_dir, "db_snapshots"))
-    return store(props, store_dir, "database_properties", "capture_ts", ["server", "capture_ts"], partition_col="capture_date")
+    return store(props, store_dir or history_dir(spark, data_dir), "database_properties", "capture_ts", ["server", "capture_ts"], partition_col="capture_date")
+
+
+def database_setting_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whole settings-history job: the periods of unchanged settings of every database, stored by their first date."""
+    snapshots = load(spark, data_dir, "db_snapshots")
+    return store(fleet.setting_history(snapshots), store_dir or history_dir(spark, data_dir), "database_settings",
+                 "valid_from", ["server", "db_id"], snapshots)
 
 
 def target_servers(spark: SparkSession, data_dir: str, group: str | None = None) -> DataFrame:
@@ -90,3 +97,25 @@ GROUP BY server HAVING max(server_version) IS NOT NULL
 CAPTURE_VALUES_SQL = """
 SELECT DISTINCT strftime(capture_date, '%Y-%m-%d') AS value FROM permissions
 """
+
+DATABASE_SETTING_HISTORY_SQL = """
+WITH c AS (SELECT server, capture_ts, row_number() OVER w AS n, lead(capture_ts) OVER w AS next_ts
+           FROM (SELECT DISTINCT server, capture_ts FROM db_snapshots) WINDOW w AS (PARTITION BY server ORDER BY capture_ts)),
+r AS (SELECT DISTINCT ON (server, capture_ts, db_id) d.*, n, next_ts,
+             concat_ws('|', coalesce(db_name, '~'), coalesce(CAST(create_date AS VARCHAR), '~'), coalesce(owner, '~'),
+                       coalesce(recovery_model, '~'), coalesce(CAST(compatibility_level AS VARCHAR), '~'),
+                       coalesce(page_verify, '~'), coalesce(user_access, '~'), coalesce(CAST(is_read_only AS VARCHAR), '~'),
+                       coalesce(CAST(is_auto_close_on AS VARCHAR), '~'), coalesce(CAST(is_auto_shrink_on AS VARCHAR), '~')) AS s
+      FROM db_snapshots d JOIN c USING (server, capture_ts)),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY server, db_id, s ORDER BY n) AS run FROM r)
+SELECT server, db_id, min(capture_ts) AS valid_from, (SELECT next_ts FROM c WHERE c.server = g.server AND c.n = max(g.n)) AS valid_to, max(capture_ts) AS last_seen,
+       count(*) AS captures,
+       CASE WHEN max(n) = (SELECT max(n) FROM c WHERE c.server = g.server) THEN NULL
+            WHEN EXISTS (SELECT 1 FROM r WHERE r.server = g.server AND r.db_id = g.db_id AND r.n = max(g.n) + 1)
+            THEN 'changed' ELSE 'missing' END AS ended,
+       any_value(db_name) AS db_name, any_value(create_date) AS create_date, any_value(owner) AS owner,
+       any_value(recovery_model) AS recovery_model, any_value(compatibility_level) AS compatibility_level,
+       any_value(page_verify) AS page_verify, any_value(user_access) AS user_access, any_value(is_read_only) AS is_read_only,
+       any_value(is_auto_close_on) AS is_auto_close_on, any_value(is_auto_shrink_on) AS is_auto_shrink_on
+FROM g GROUP BY server, db_id, s, run
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import jobs
 from fleetlens.operators.history import latest_rows
 from fleetlens.operators.joins import bounded_broadcast
-from fleetlens.plans._common import load, store
+from fleetlens.plans._common import history_dir, load, store
 from fleetlens.sources.sinks import append_new
 
 HISTORY_COLUMNS = ["server", "instance_id", "job_name", "step_name", "run_status", "run_start",
@@ -17,7 +17,7 @@ HISTORY_COLUMNS = ["server", "instance_id", "job_name", "step_name", "run_status
 def agent_job_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole job-status collection, stored as a job-status table by capture date."""
     out = jobs.job_status(load(spark, data_dir, "agent_jobs"))
-    return store(out, store_dir, "job_status", "capture_ts", ["server", "capture_ts"])
+    return store(out, store_dir or history_dir(spark, data_dir), "job_status", "capture_ts", ["server", "capture_ts"])
 
 
 def decode_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +31,13 @@ def decode_packed_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_job_schedules(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Whole schedule report of each server's latest capture."""
+    """Whole schedule report of each server's latest capture, stored by capture date."""
     agent_jobs = load(spark, data_dir, "agent_jobs")
     out = jobs.job_schedules(agent_jobs)
-    if store_dir:
-        cap = latest_rows(agent_jobs, ["server"], "capture_ts").select("server", "capture_ts").distinct()
-        stamped = out.join(bounded_broadcast(cap), "server")
-        store(stamped, store_dir, "job_schedules", "capture_ts", ["server", "capture_ts"], cap)
-    return out
+    cap = latest_rows(agent_jobs, ["server"], "capture_ts").select("server", "capture_ts").distinct()
+    stamped = out.join(bounded_broadcast(cap), "server")
+    return store(stamped, store_dir or history_dir(spark, data_dir), "job_schedules", "capture_ts", ["server", "capture_ts"],
+                 cap).select(*out.columns)
 
 
 def agent_job_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +46,9 @@ def agent_job_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_job_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Whole job-history collection; with a store, only instance ids not yet stored are appended."""
+    """Whole job-history collection; instance ids not yet stored are appended to the stored history."""
     runs = jobs.step_runs(load(spark, data_dir, "job_history"))
-    if store_dir:
-        append_new(spark, runs, store_dir.rstrip("/") + "/job_history", ["server", "instance_id"])
+    append_new(spark, runs, (store_dir or history_dir(spark, data_dir)) + "/job_history", ["server", "instance_id"])
     return runs
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import policies
-from fleetlens.plans._common import load, store
+from fleetlens.plans._common import history_dir, load, store
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> policies.PolicyFacts:
@@ -51,15 +51,14 @@ def policy_evaluation(spark: SparkSession, data_dir: str, group: str = "ALL", ca
                       store_dir: str | None = None) -> DataFrame:
     """Whole compliance job: every policy of a category on every run of a group.
 
-    With a store, results are written to an evaluation history partitioned by run date
+    Results are written to an evaluation history partitioned by run date
     (rerunning a run replaces its results) and unevaluable (server, run, policy) triples to
     an error table, and the job goes on.
     """
     facts = facts_of(spark, data_dir)
     evals = policies.evaluate_policies(facts, group, category)
-    if store_dir:
-        store(policies.policy_errors(facts, group), store_dir, "policy_errors", "run_ts", ["server", "run_ts", "policy"])
-    return store(evals, store_dir, "policy_evaluations", "run_ts", ["server", "run_ts", "policy"])
+    store(policies.policy_errors(facts, group), store_dir or history_dir(spark, data_dir), "policy_errors", "run_ts", ["server", "run_ts", "policy"])
+    return store(evals, store_dir or history_dir(spark, data_dir), "policy_evaluations", "run_ts", ["server", "run_ts", "policy"])
 
 
 def policy_errors(spark: SparkSession, data_dir: str, group: str = "ALL") -> DataFrame:

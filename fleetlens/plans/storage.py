@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import fleet, storage
-from fleetlens.plans._common import load, store
+from fleetlens.plans._common import history_dir, load, store
+from fleetlens.sources.sinks import overwrite_partitions, read_stored, staged
 
 DEFAULT_BACKUP_DIR = "\\\\backupshare\\sql"
 
@@ -14,14 +15,14 @@ DEFAULT_BACKUP_DIR = "\\\\backupshare\\sql"
 def table_space(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole table-statistics job: rows and space per user table and capture, as history."""
     out = storage.table_space(load(spark, data_dir, "index_snapshots"))
-    return store(out, store_dir, "table_space", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
+    return store(out, store_dir or history_dir(spark, data_dir), "table_space", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
 
 
 def index_fragmentation(spark: SparkSession, data_dir: str, min_pages: int = 8,
                         store_dir: str | None = None) -> DataFrame:
     """Whole fragmentation job: index partitions above ``min_pages`` leaf pages, as history."""
     out = storage.index_fragmentation(load(spark, data_dir, "index_snapshots"), min_pages)
-    return store(out, store_dir, "index_fragmentation", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
+    return store(out, store_dir or history_dir(spark, data_dir), "index_fragmentation", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
 
 
 def index_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def index_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_usage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole index-usage job: usage, reads, writes and splits per index, as history."""
     out = storage.index_usage(load(spark, data_dir, "index_snapshots"))
-    return store(out, store_dir, "index_usage", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
+    return store(out, store_dir or history_dir(spark, data_dir), "index_usage", "capture_ts", ["server", "capture_ts"], load(spark, data_dir, "index_snapshots"))
 
 
 def index_maintenance_worklist(spark: SparkSession, data_dir: str,
@@ -47,34 +48,56 @@ def unused_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statistics_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of user tables with their last update time."""
-    return storage.statistics_inventory(load(spark, data_dir, "index_snapshots"))
+    """Statistics of user tables by column, with their last update time."""
+    return storage.statistics_inventory(load(spark, data_dir, "statistics"))
 
 
 def statistics_worklist(spark: SparkSession, data_dir: str, spec: str = "ALL",
-                        stale_days: int = 7) -> DataFrame:
-    """Statistics due for an update on the online databases named by ``spec``."""
+                        full_scan: bool = False) -> DataFrame:
+    """Statistics of no index that are due for an update, on the online databases named by ``spec``."""
     dbs = fleet.select_databases(fleet.latest_databases(load(spark, data_dir, "db_snapshots")), spec)
-    return storage.statistics_worklist(load(spark, data_dir, "index_snapshots"), dbs,
-                                       stale_days=stale_days)
+    return storage.statistics_worklist(load(spark, data_dir, "statistics"), dbs, full_scan=full_scan)
+
+
+def redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nonclustered indexes that another index of their table covers: candidates to drop."""
+    return storage.redundant_indexes(load(spark, data_dir, "statistics"), load(spark, data_dir, "table_constraints"))
+
+
+def unindexed_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign keys that no index supports, a common cause of slow deletes and blocking."""
+    return storage.unindexed_foreign_keys(load(spark, data_dir, "table_constraints"), load(spark, data_dir, "statistics"))
 
 
 def file_space(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole database-space job: size, used and free space of every file per capture."""
     out = storage.file_space(load(spark, data_dir, "file_samples"),
                              load(spark, data_dir, "db_snapshots")).drop("source_filegroup")
-    return store(out, store_dir, "file_space", "capture_ts", ["server", "capture_ts"], partition_col="capture_date")
+    return store(out, store_dir or history_dir(spark, data_dir), "file_space", "capture_ts", ["server", "capture_ts"], partition_col="capture_date")
 
 
-def file_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last-known state of every database file after merging all captures."""
+def _file_history(spark: SparkSession, data_dir: str, state: DataFrame | None = None) -> DataFrame:
     caps = storage.file_space(load(spark, data_dir, "file_samples"), load(spark, data_dir, "db_snapshots"))
-    return storage.merge_file_history(caps)
+    return storage.merge_file_history(caps, state)
+
+
+def file_history_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Last-known state of every database file: all captures merged into the stored file history.
+
+    The merge doesn't depend on what was merged before, so a job that stopped halfway is run
+    again as it is. The history is partitioned by server.
+    """
+    path = f"{store_dir or history_dir(spark, data_dir)}/file_history"
+    fresh = _file_history(spark, data_dir)
+    state = read_stored(spark, path, fresh.schema)
+    merged = staged(fresh if state is None else _file_history(spark, data_dir, state), "file_history")
+    overwrite_partitions(merged, path, "server")
+    return merged
 
 
 def database_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Databases of the file history with the dates first and last seen."""
-    return storage.database_list(file_history_upsert(spark, data_dir))
+    return storage.database_list(_file_history(spark, data_dir))
 
 
 def file_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,3 +250,30 @@ a AS (SELECT *, (epoch_us((SELECT max(finished) FROM backups)) - epoch_us(last_w
 SELECT server, device_path, last_write, age_days, kind FROM a
 WHERE age_days >= CASE WHEN kind = 'report' THEN 30 ELSE 14 END
 """
+
+REDUNDANT_INDEXES_SQL = """
+WITH i AS (SELECT DISTINCT ON (server, db_name, object_id, stats_id) * FROM statistics s
+           WHERE capture_ts = (SELECT max(capture_ts) FROM statistics m WHERE m.server = s.server)
+             AND is_index_created AND NOT is_ms_shipped AND stats_id >= 2 AND len(columns) > 0),
+k AS (SELECT * FROM table_constraints c
+      WHERE capture_ts = (SELECT max(capture_ts) FROM table_constraints m WHERE m.server = c.server)
+        AND constraint_type IN ('PRIMARY KEY', 'UNIQUE'))
+SELECT a.server, a.db_name, a.object_id, a.stats_id, b.stats_id AS covering_id, a.schema_name, a.table_name,
+       a.stats_name AS index_name, a.columns, b.stats_name AS covering_index, b.columns AS covering_columns
+FROM i a JOIN i b ON a.server = b.server AND a.db_name = b.db_name AND a.object_id = b.object_id AND a.stats_id <> b.stats_id
+WHERE b.columns[1:len(a.columns)] = a.columns AND (a.columns <> b.columns OR a.stats_id > b.stats_id)
+  AND NOT EXISTS (SELECT 1 FROM k WHERE k.server = a.server AND k.db_name = a.db_name AND k.object_id = a.object_id
+                                    AND k.constraint_name = a.stats_name)
+"""
+
+UNINDEXED_FOREIGN_KEYS_SQL = """
+WITH s AS (SELECT * FROM statistics s WHERE capture_ts = (SELECT max(capture_ts) FROM statistics m WHERE m.server = s.server)),
+k AS (SELECT DISTINCT ON (server, db_name, object_id, constraint_name) * FROM table_constraints c
+      WHERE capture_ts = (SELECT max(capture_ts) FROM table_constraints m WHERE m.server = c.server)
+        AND constraint_type = 'FOREIGN KEY' AND len(columns) > 0)
+SELECT server, db_name, object_id, constraint_name, schema_name, table_name, columns, referenced_schema, referenced_table,
+       (SELECT max(row_count) FROM s WHERE s.server = k.server AND s.db_name = k.db_name AND s.object_id = k.object_id) AS row_count
+FROM k WHERE NOT EXISTS (
+  SELECT 1 FROM s WHERE s.server = k.server AND s.db_name = k.db_name AND s.object_id = k.object_id AND s.is_index_created
+    AND list_sort(s.columns[1:len(list_distinct(k.columns))]) = list_sort(list_distinct(k.columns)))
+"""

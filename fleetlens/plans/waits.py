@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import counters
-from fleetlens.plans._common import load, store
+from fleetlens.plans._common import history_dir, load, store
 from fleetlens.sources.sinks import empty_partitions, overwrite_partitions, staged
 
 
@@ -22,7 +22,7 @@ def server_wait_deltas(spark: SparkSession, data_dir: str, store_dir: str | None
     """Whole wait-statistics job: landed wait samples to per-interval deltas, stored as history.
 
     Repeated rows count once; strict continuity (a wait type missing from one sample of a
-    run, or first seen mid-run, is dropped from then on). With ``store_dir`` the deltas are
+    run, or first seen mid-run, is dropped from then on). The deltas are
     written to ``wait_deltas`` partitioned by sample date. ``runs`` (server, run_id) limits
     the job to some runs; the stored rows of all others stay.
     """
@@ -30,7 +30,7 @@ def server_wait_deltas(spark: SparkSession, data_dir: str, store_dir: str | None
     if runs is not None:
         samples = samples.join(runs.select("server", "run_id"), ["server", "run_id"], "left_semi")
     deltas = counters.wait_deltas(samples, continuity="strict")
-    return store(deltas, store_dir, "wait_deltas", "sample_ts", ["server", "run_id"], samples)
+    return store(deltas, store_dir or history_dir(spark, data_dir), "wait_deltas", "sample_ts", ["server", "run_id"], samples)
 
 
 def wait_deltas_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def file_io_deltas(spark: SparkSession, data_dir: str, db_id: int = -1, file_id:
             samples = samples.where(F.col(name) == wanted)
             keys.append(name)
     d = counters.file_io_deltas(samples, db_id, file_id)
-    return store(d, store_dir, "file_io_deltas", "sample_ts", keys, samples)
+    return store(d, store_dir or history_dir(spark, data_dir), "file_io_deltas", "sample_ts", keys, samples)
 
 
 def wait_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,24 @@ def wait_sample_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.wait_sample_quality(load(spark, data_dir, "wait_samples"))
 
 
-def purge_history(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
-    """Wait history within ``days`` of ``as_of`` (default: the newest sample), repeats kept."""
+def purge_history(spark: SparkSession, data_dir: str, as_of=None, days: int = 7,
+                  store_dir: str | None = None) -> DataFrame:
+    """Wait history within ``days`` of ``as_of`` (default: the newest sample), repeats kept.
+
+    The stored sample history loses the older rows too, also those of runs that the data
+    folder no longer holds.
+    """
     samples = load(spark, data_dir, "wait_samples")
     ref = as_of
     if ref is None:
-        ref = samples.select(F.max("sample_ts")).scalar()
+        ref = samples.agg(F.max("sample_ts")).first()[0]
     kept = counters.purge_before(samples, ref, days)
-    return kept.select("server", "run_id", "sample_ts", "wait_type", "wait_ms")
+    folder = store_dir or history_dir(spark, data_dir)
+    kept = store(kept.select("server", "run_id", "sample_ts", "wait_type", "wait_ms"), folder, "wait_history", "sample_ts",
+                 ["server", "run_id"], samples)
+    if ref is not None:
+        purge_stored_history(spark, f"{folder}/wait_history", ref, days)
+    return kept
 
 
 def purge_stored_history(spark: SparkSession, history_path: str, as_of, days: int,

@@ -77,6 +77,20 @@ _DDL = {
         capture_date DATE, server STRING, db_name STRING, class_desc STRING, state STRING,
         permission STRING, grantee STRING, grantee_type STRING, grantor STRING,
         schema_name STRING, object_name STRING, object_id INT, column_name STRING""",
+    "statistics": """
+        server STRING, capture_ts TIMESTAMP_NTZ, db_name STRING, schema_name STRING,
+        table_name STRING, object_id INT, is_ms_shipped BOOLEAN, stats_id INT, stats_name STRING,
+        is_auto_created BOOLEAN, is_index_created BOOLEAN, columns ARRAY<STRING>,
+        last_updated TIMESTAMP_NTZ, row_count BIGINT, modifications BIGINT""",
+    "table_constraints": """
+        server STRING, capture_ts TIMESTAMP_NTZ, db_name STRING, schema_name STRING,
+        table_name STRING, object_id INT, constraint_name STRING, constraint_type STRING,
+        columns ARRAY<STRING>, referenced_schema STRING, referenced_table STRING,
+        referenced_columns ARRAY<STRING>""",
+    "table_triggers": """
+        server STRING, capture_ts TIMESTAMP_NTZ, db_name STRING, trigger_schema STRING,
+        trigger_name STRING, trigger_id INT, schema_name STRING, table_name STRING, object_id INT,
+        is_disabled BOOLEAN""",
 }
 
 TABLES = tuple(_DDL)

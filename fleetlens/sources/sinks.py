@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.session import scratch_path
 
@@ -33,10 +34,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str
        .parquet(path))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """A stored table, or None where nothing has been stored yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

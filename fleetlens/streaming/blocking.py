@@ -9,7 +9,7 @@ samples and writes both tables idempotently.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +36,17 @@ def explode_samples(samples: DataFrame) -> DataFrame:
         "server", "run_id", "sample_ts", "r.*")
 
 
-def start_blocking_alerts(spark, source_dir: str, schema, db_snapshots: DataFrame, chains_dir: str,
+def start_blocking_alerts(spark, source_dir: str, schema, db_snapshots: Callable[[], DataFrame], chains_dir: str,
                           alerts_dir: str, checkpoint: str, lateness: str = "3 hours",
                           max_wait_ms: int = blocking.DEFAULT_MAX_WAIT_MS,
                           ignore_programs: Sequence[str] = (), ignore_hosts: Sequence[str] = (),
                           ignore_logins: Sequence[str] = (), max_files_per_trigger: int | None = None,
                           trigger: dict | None = None):
-    """Start the continuous blocking job; chains and alerts go to their own tables."""
+    """Start the continuous blocking job; chains and alerts go to their own tables.
+
+    ``db_snapshots`` gives the captured databases; it is called in each micro-batch, so that a
+    long-running job sees captures that land later.
+    """
     stream = (spark.readStream.schema(schema).options(**({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}))
               .parquet(source_dir))
     samples = complete_samples(stream, lateness)
@@ -54,7 +58,7 @@ def start_blocking_alerts(spark, source_dir: str, schema, db_snapshots: DataFram
         chains = None
         try:
             sessions = explode_samples(batch)
-            chains = blocking.blocking_chains(sessions, db_snapshots, max_wait_ms).persist()
+            chains = blocking.blocking_chains(sessions, db_snapshots(), max_wait_ms).persist()
             batch_writer(chains_dir, ["sample_date"],
                          lambda d: d.withColumn("sample_date", F.to_date("sample_ts")))(chains, batch_id)
             alerts = blocking.blocking_alerts(chains, ignore_programs, ignore_hosts, ignore_logins)

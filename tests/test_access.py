@@ -132,3 +132,14 @@ def test_audit_capture_counts_equal_listings(spark, sf_small, scratch_dir):
         total[r.entity] += r.rows
     assert total["login"] == access.login_members(spark, sf_small).count()
     assert spark.read.parquet(scratch_dir + "/access_object_permission").count() == total.get("object_permission", 0)
+
+
+def test_owned_objects_of_the_time(spark):
+    users = spark.createDataFrame(
+        [(dt.date(2026, 9, d), "DATABASE", "S", "d", "Ann", "SQL_USER") for d in (2, 9)],
+        "capture_date date, scope string, server string, db_name string, principal_name string, principal_type string")
+    objects = spark.createDataFrame(
+        [("S", "d", dt.datetime(2026, 9, 1), "ann", "old", "U", None), ("S", "d", dt.datetime(2026, 9, 8), "ann", "new", "U", None)],
+        "server string, db_name string, capture_ts timestamp_ntz, schema_name string, object_name string, object_type string, column_id int")
+    got = sorted((r.capture_date.day, r.object_name) for r in ops.owned_objects(users, objects).collect())
+    assert got == [(2, "old"), (9, "new")]

@@ -81,7 +81,8 @@ def test_table_references_cases(spark):
             "select * from @tv\n"
             "select * from (select 1) q\n"
             "no keyword here\n"
-            "update \"my.db\".s.t set a = 1")
+            "update \"my.db\".s.t set a = 1\n"
+            "select * from tempdb..orders")
     df = spark.createDataFrame([(text,)], "sql_text string")
     got = sorted(tuple(r)[1:] for r in ops.table_references(df).collect())
     assert got == [
@@ -90,6 +91,7 @@ def test_table_references_cases(spark):
         (3, "INSERT", None, None, "#tmp", None),
         (4, "DELETE", None, None, "t", None),
         (8, "UPDATE", "my.db", "s", "t", None),
+        (9, "FROM", "tempdb", None, "orders", None),
     ]
 
 

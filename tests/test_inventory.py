@@ -13,6 +13,7 @@ from tests.conftest import assert_matches_sql
     (inventory.select_databases, inventory.SELECT_DATABASES_SQL),
     (inventory.exclude_databases, inventory.EXCLUDE_DATABASES_SQL),
     (inventory.database_properties, inventory.DATABASE_PROPERTIES_SQL),
+    (inventory.database_setting_history, inventory.DATABASE_SETTING_HISTORY_SQL),
     (inventory.target_servers, inventory.TARGET_SERVERS_SQL),
     (inventory.capture_values, inventory.CAPTURE_VALUES_SQL),
 ])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import policies as ops
 from fleetlens.plans import policies
+from fleetlens.sources.schemas import schema_of
 from tests.conftest import assert_matches_sql
 
 
@@ -84,3 +85,18 @@ def test_errors_and_store(spark, sf_small, scratch_dir):
     assert out == again == spark.read.parquet(scratch_dir + "/policy_evaluations").count()
     errs = policies.policy_errors(spark, sf_small)
     assert set(errs.columns) == {"server", "run_ts", "policy", "message"}
+
+
+def test_distributors_without_jobs_and_readings_after_the_run(spark):
+    day = [dt.datetime(2026, 9, d) for d in range(1, 5)]
+    dbs = spark.createDataFrame([("S", day[0], "Distribution")], "server string, capture_ts timestamp_ntz, db_name string")
+    jobs = spark.createDataFrame([], schema_of("agent_jobs"))
+    facts = ops.PolicyFacts(dbs, None, None, None, jobs, None)
+    runs = spark.createDataFrame([("S", day[2])], "server string, run_ts timestamp_ntz")
+    r = ops.replication_agents(facts, runs).first()
+    assert (r.target, r.passed, r.failing_jobs) == ("master", True, "")
+    readings = spark.createDataFrame(
+        [("S", "a", day[1], 960_000), ("S", "a", day[3], 0), ("S", "b", day[3], 9_999_999)],
+        "server string, agent string, sample_ts timestamp_ntz, latency_ms long")
+    r = ops.replication_latency(facts, runs, readings).first()
+    assert (r.passed, r.slow_agents) == (False, "a (16 min)")

@@ -20,6 +20,8 @@ from tests.conftest import assert_matches_sql
     (storage.index_usage, storage.INDEX_USAGE_SQL),
     (storage.index_maintenance_worklist, storage.INDEX_MAINTENANCE_WORKLIST_SQL),
     (storage.unused_indexes, storage.UNUSED_INDEXES_SQL),
+    (storage.redundant_indexes, storage.REDUNDANT_INDEXES_SQL),
+    (storage.unindexed_foreign_keys, storage.UNINDEXED_FOREIGN_KEYS_SQL),
     (storage.file_space, storage.FILE_SPACE_SQL),
     (storage.file_growth_by_day, storage.FILE_GROWTH_BY_DAY_SQL),
     (storage.backup_status, storage.BACKUP_STATUS_SQL),
@@ -94,3 +96,32 @@ def test_backup_worklist_paths(spark, sf_mid):
     assert r.path.startswith("E:\\bk\\") and r.path.endswith("_Diff.bak")
     assert "\\" not in r.path[len("E:\\bk\\"):]
     assert out.where(F.lower("db_name").contains("tempdb")).count() == 0
+
+
+def _rows(spark, table, rows, **common):
+    base = dict(server="S", capture_ts=dt.datetime(2026, 9, 7), db_name="d", schema_name="dbo", table_name="t", object_id=1,
+                is_ms_shipped=False) | common
+    schema = schema_of(table)
+    return spark.createDataFrame([tuple({**base, **r}.get(f.name) for f in schema) for r in rows], schema)
+
+
+def test_statistics_due_for_an_update(spark):
+    day = dt.datetime(2026, 9, 1)
+    df = _rows(spark, "statistics", [
+        dict(stats_id=1, stats_name="PK_t", is_index_created=True, columns=["a"]),
+        dict(stats_id=2, stats_name="never", columns=["a", "b"]),
+        dict(stats_id=3, stats_name="fresh", columns=["a"], last_updated=day, row_count=1000, modifications=699),
+        dict(stats_id=4, stats_name="stale", columns=["b"], last_updated=day, row_count=1000, modifications=700),
+        dict(stats_id=5, stats_name="empty", columns=["b"], last_updated=day, row_count=0, modifications=0),
+        dict(stats_id=6, stats_name="other", columns=["b"], db_name="e")], is_index_created=False)
+    dbs = spark.createDataFrame([("S", "d")], "server string, db_name string")
+    due = ops.statistics_worklist(df, dbs, full_scan=True).orderBy("stats_id").collect()
+    assert [(r.stats_name, r.scan) for r in due] == [("never", "FULLSCAN"), ("stale", "FULLSCAN")]
+    listed = ops.statistics_inventory(df).where("stats_id = 2").orderBy("position").collect()
+    assert [(r.position, r.column_name) for r in listed] == [(1, "a"), (2, "b")]
+
+
+def test_file_history_is_stored_and_merged_again(spark, sf_small, scratch_dir):
+    first = sorted(map(str, storage.file_history_upsert(spark, sf_small, scratch_dir).collect()))
+    assert first == sorted(map(str, storage.file_history_upsert(spark, sf_small, scratch_dir).collect()))
+    assert spark.read.parquet(scratch_dir + "/file_history").count() == len(first) > 0
