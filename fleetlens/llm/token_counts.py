@@ -1,25 +1,31 @@
 """Token counts of whole texts under a byte-level BPE tokenizer, without building token ids per document.
 
-The text is cut where the tokenizer itself never joins anything: before each word, with the one space in front of it, and before punctuation.
-Each distinct piece of text is tokenized once, and a document's count is the sum over the pieces it holds, weighted by
-how often it holds them.
+Texts are cut where the tokenizer itself never joins anything: before each word, with the one space in front of it, and
+before punctuation. Each distinct piece of the collection is tokenized once. The number of its tokens is then joined to
+how often every document holds the piece, and a document's count is the sum.
+
+Documents are taken in blocks. A block lists each of its distinct pieces once, so that a word which every document holds
+meets the join once per block instead of once per document.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from fleetlens.llm.pieces import PieceTable, cut_marks, read_tokenizer
-from fleetlens.llm.shingles import LARGE_CHUNK_BYTES, text_chunks, word_spans
+from fleetlens.llm.pieces import cut_marks, read_tokenizer
+from fleetlens.llm.shingles import span_hashes, text_chunks, word_spans
+from fleetlens.session import scratch_path
 
 OVER_LIMIT = 512
+BLOCK_BYTES = 1 << 23  # text of a block; a longer text is a block of its own
 # White space beyond ASCII: it can join the white space around it, so texts with it are tokenized whole.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -46,36 +52,67 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return a[real], b[real]
 
 
-class PieceCounter(PieceTable):
-    """Counts tokens of texts."""
-
-    def __init__(self, tokenizer: str):
-        super().__init__(tokenizer, with_ids=False)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def whole(self, texts: pa.Array) -> np.ndarray:
-        """Rows whose texts can't be cut: those with wide white space or with a special token's string."""
-        rows = pc.match_substring_regex(texts, WIDE_SPACE)
-        for token in self.special:
-            rows = pc.or_(rows, pc.match_substring(texts, token))
-        return np.flatnonzero(rows.fill_null(False).to_numpy(zero_copy_only=False))
+def _uncut(texts: pa.Array, special: list[str]) -> np.ndarray:
+    """Whether each text has to stay one piece: with wide white space or with a special token's string."""
+    rows = pc.match_substring_regex(texts, WIDE_SPACE)
+    for token in special:
+        rows = pc.or_(rows, pc.match_substring(texts, token))
+    return rows.fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _piece_uses(data: np.ndarray, bounds: np.ndarray, uncut: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct pieces of a block, and rows of (text, piece, how often the text holds it)."""
+    starts, ends = _pieces(data, bounds)
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    cut = ~uncut[owner]
+    whole = np.flatnonzero(uncut)
+    starts, ends = np.append(starts[cut], bounds[whole]), np.append(ends[cut], bounds[whole + 1])
+    owner = np.append(owner[cut], whole)
+    _, sample, piece = np.unique(span_hashes(data, starts, ends, lowered=False), return_index=True, return_inverse=True)
+    pairs, times = np.unique(owner * max(1, len(sample)) + piece, return_counts=True)
+    raw = data.tobytes()
+    found = [raw[a:b].decode() for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)]
+    return found, np.array([*np.divmod(pairs, max(1, len(sample))), times], np.uint32)
+
+
+def piece_blocks(texts: DataFrame, special: list[str]) -> DataFrame:
+    """Blocks of texts (doc_id, text): their doc_ids and sizes in bytes, distinct pieces, and packed uses of those."""
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uncut = _uncut(batch["text"], special)
+            for first, data, bounds in text_chunks(batch["text"], BLOCK_BYTES):
+                count = len(bounds) - 1
+                pieces, uses = _piece_uses(data, bounds, uncut[first : first + count])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch["doc_id"][first : first + count].to_pylist()], pa.list_(pa.int64())),
+                     pa.array([np.diff(bounds)], pa.list_(pa.int64())), pa.array([pieces], pa.list_(pa.string())),
+                     pa.array([uses.tobytes()], pa.binary())], ["doc_ids", "sizes", "pieces", "uses"])
+
+    return texts.mapInArrow(summarize, "doc_ids array<long>, sizes array<long>, pieces array<string>, uses binary").withColumn(
+        "block", F.monotonically_increasing_id())
+
+
+def piece_tokens(pieces: DataFrame, tokenizer: str) -> DataFrame:
+    """Add to each piece the number of its tokens."""
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        library = Tokenizer.from_str(tokenizer)
+        for batch in batches:
+            found = library.encode_batch_fast(batch["piece"].to_pylist(), add_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([batch["piece"], pa.array([len(e.ids) for e in found], pa.int64())],
+                                             ["piece", "tokens"])
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        total = np.zeros(len(texts), np.int64)
-        for first, data, bounds in text_chunks(texts, LARGE_CHUNK_BYTES):
-            starts, ends = _pieces(data, bounds)
-            owner = np.searchsorted(bounds, starts, "right") - 1
-            slots = self.look_up(data, starts, ends) if len(starts) else starts
-            total[first : first + len(bounds) - 1] = np.bincount(owner, self.counts[slots], len(bounds) - 1)
-        for row in self.whole(texts).tolist():
-            total[row] = len(self.encode([texts[row].as_py()])[0])
-        return total
+    return pieces.mapInArrow(tokenize, "piece string, tokens long")
 
 
-@lru_cache(1)
-def _counter(tokenizer: str) -> PieceCounter:
-    """One counter per worker process, which keeps what it knows from task to task."""
-    return PieceCounter(tokenizer)
+def _add_up(blocks: pa.Table, tokens: pa.Table) -> pa.Table:
+    """Sum the tokens of one block's pieces over the uses of each text."""
+    known = np.zeros(len(tokens), np.int64)
+    known[tokens["place"].to_numpy()] = tokens["tokens"].to_numpy()
+    text, piece, times = np.frombuffer(blocks["uses"][0].as_py(), np.uint32).reshape(3, -1)
+    doc_ids, sizes = blocks["doc_ids"].combine_chunks().flatten(), blocks["sizes"].combine_chunks().flatten()
+    total = np.bincount(text, known[piece] * times, len(doc_ids)).astype(np.int64)
+    return pa.table({"doc_id": doc_ids, "n_bytes": sizes, "n_tokens": total})
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = OVER_LIMIT) -> DataFrame:
@@ -83,17 +120,18 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = OVER_LIMIT) -> Da
 
     tokenizer is the JSON of a byte-level BPE tokenizer, which goes to every task. Counts are those of the tokenizers
     library for the whole text, without added special tokens; a special token's string inside a text counts as that
-    token. Null and empty texts have no bytes and no tokens. Only doc_id and text of docs are read.
+    token. Null and empty texts have no bytes and no tokens. Only doc_id and text of docs are read. Blocks are written
+    to the session's shared folder, so that the texts are read once.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(tokenizer)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pc.binary_length(batch["text"]).cast(pa.int64()).fill_null(0),
-                 pa.array(counter.count(batch["text"]))], ["doc_id", "n_bytes", "n_tokens"])
-
+    spark = docs.sparkSession
+    special = [t.content for t in Tokenizer.from_str(tokenizer).get_added_tokens_decoder().values()]
+    path = scratch_path(spark, "piece-blocks")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counted = texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    piece_blocks(texts, special).write.option("compression", "zstd").parquet(path)
+    places = spark.read.parquet(path).select("block", F.posexplode("pieces").alias("place", "piece"))
+    tokens = places.join(piece_tokens(places.select("piece").distinct(), tokenizer), "piece").select("block", "place", "tokens")
+    counted = (spark.read.parquet(path).drop("pieces").groupBy("block").cogroup(tokens.groupBy("block"))
+               .applyInArrow(_add_up, "doc_id long, n_bytes long, n_tokens long"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
