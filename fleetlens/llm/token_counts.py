@@ -10,7 +10,6 @@ meets the join once per block instead of once per document.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm.pieces import cut_marks, read_tokenizer
-from fleetlens.llm.shingles import span_hashes, text_chunks, word_spans
+from fleetlens.llm.pieces import PieceTable, cut_marks, read_tokenizer
+from fleetlens.llm.shingles import LARGE_CHUNK_BYTES, span_hashes, text_chunks, word_spans
 from fleetlens.session import scratch_path
 
 OVER_LIMIT = 512
@@ -60,57 +59,76 @@ def _uncut(texts: pa.Array, special: list[str]) -> np.ndarray:
     return rows.fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def _piece_uses(data: np.ndarray, bounds: np.ndarray, uncut: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The distinct pieces of a block, and rows of (text, piece, how often the text holds it)."""
+def _piece_uses(data: np.ndarray, bounds: np.ndarray, uncut: np.ndarray, buckets: int) -> tuple[list[dict], np.ndarray]:
+    """The distinct pieces of a block by bucket, and columns (text, piece, how often the text holds it).
+
+    Pieces are numbered in the order of their hashes, of which each bucket has an equal range.
+    """
     starts, ends = _pieces(data, bounds)
     owner = np.searchsorted(bounds, starts, "right") - 1
-    cut = ~uncut[owner]
-    whole = np.flatnonzero(uncut)
+    cut, whole = ~uncut[owner], np.flatnonzero(uncut)
     starts, ends = np.append(starts[cut], bounds[whole]), np.append(ends[cut], bounds[whole + 1])
     owner = np.append(owner[cut], whole)
-    _, sample, piece = np.unique(span_hashes(data, starts, ends, lowered=False), return_index=True, return_inverse=True)
-    pairs, times = np.unique(owner * max(1, len(sample)) + piece, return_counts=True)
-    raw = data.tobytes()
-    found = [raw[a:b].decode() for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)]
-    return found, np.array([*np.divmod(pairs, max(1, len(sample))), times], np.uint32)
-
-
-def piece_blocks(texts: DataFrame, special: list[str]) -> DataFrame:
-    """Blocks of texts (doc_id, text): their doc_ids and sizes in bytes, distinct pieces, and packed uses of those."""
+    keys, sample, piece = np.unique(span_hashes(data, starts, ends, lowered=False), return_index=True, return_inverse=True)
+    pairs, times = np.unique(owner * max(1, len(keys)) + piece, return_counts=True)
+    lengths = (ends - starts)[sample]
+    done = np.append(0, np.cumsum(lengths))
+    text = data[np.repeat(starts[sample] - done[:-1], lengths) + np.arange(done[-1])]
+    edges = np.searchsorted(keys, np.array([(k << 64) // buckets for k in range(buckets)], np.uint64))
+    found = [{"text": text[done[a] : done[b]].tobytes().decode(), "lengths": lengths[a:b].astype(np.uint32).tobytes()}
+             for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(keys)], strict=True)]
+    return found, np.array([*np.divmod(pairs, max(1, len(keys))), times], np.uint32)
+
+
+def piece_blocks(texts: DataFrame, special: list[str], buckets: int) -> DataFrame:
+    """Blocks of texts (doc_id, text): doc_ids and sizes in bytes, distinct pieces by bucket, and the uses of pieces."""
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             uncut = _uncut(batch["text"], special)
             for first, data, bounds in text_chunks(batch["text"], BLOCK_BYTES):
                 count = len(bounds) - 1
-                pieces, uses = _piece_uses(data, bounds, uncut[first : first + count])
+                pieces, uses = _piece_uses(data, bounds, uncut[first : first + count], buckets)
+                # Bytes of the same weight lie side by side, which compresses to half the size.
+                packed = uses.view(np.uint8).reshape(-1, 4).T.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch["doc_id"][first : first + count].to_pylist()], pa.list_(pa.int64())),
-                     pa.array([np.diff(bounds)], pa.list_(pa.int64())), pa.array([pieces], pa.list_(pa.string())),
-                     pa.array([uses.tobytes()], pa.binary())], ["doc_ids", "sizes", "pieces", "uses"])
+                     pa.array([np.diff(bounds)], pa.list_(pa.int64())),
+                     pa.array([pieces], pa.list_(pa.struct({"text": pa.string(), "lengths": pa.binary()}))),
+                     pa.array([packed], pa.binary())], ["doc_ids", "sizes", "pieces", "uses"])
 
-    return texts.mapInArrow(summarize, "doc_ids array<long>, sizes array<long>, pieces array<string>, uses binary").withColumn(
+    return texts.mapInArrow(summarize, "doc_ids array<long>, sizes array<long>, "
+                            "pieces array<struct<text: string, lengths: binary>>, uses binary").withColumn(
         "block", F.monotonically_increasing_id())
 
 
 def piece_tokens(pieces: DataFrame, tokenizer: str) -> DataFrame:
-    """Add to each piece the number of its tokens."""
+    """The numbers of tokens of each bucket's pieces: (block, bucket, tokens).
+
+    All blocks' pieces of a bucket meet in one task, which tokenizes each distinct one once.
+    """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        library = Tokenizer.from_str(tokenizer)
+        table = PieceTable(tokenizer, with_ids=False)
         for batch in batches:
-            found = library.encode_batch_fast(batch["piece"].to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch["piece"], pa.array([len(e.ids) for e in found], pa.int64())],
-                                             ["piece", "tokens"])
+            for first, data, bounds in text_chunks(batch["text"], LARGE_CHUNK_BYTES):
+                rows = batch.slice(first, len(bounds) - 1)
+                lengths = [np.frombuffer(row, np.uint32) for row in rows["lengths"].to_pylist()]
+                ends = np.cumsum(np.concatenate(lengths), dtype=np.int64)
+                slots = table.look_up(data, np.append(0, ends[:-1]), ends)
+                counts = table.counts[slots].astype(np.uint32)
+                parts = np.split(counts, np.cumsum([len(n) for n in lengths])[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [rows["block"], rows["bucket"], pa.array([n.tobytes() for n in parts], pa.binary())],
+                    ["block", "bucket", "tokens"])
 
-    return pieces.mapInArrow(tokenize, "piece string, tokens long")
+    return pieces.repartition("bucket").mapInArrow(tokenize, "block long, bucket int, tokens binary")
 
 
 def _add_up(blocks: pa.Table, tokens: pa.Table) -> pa.Table:
     """Sum the tokens of one block's pieces over the uses of each text."""
-    known = np.zeros(len(tokens), np.int64)
-    known[tokens["place"].to_numpy()] = tokens["tokens"].to_numpy()
-    text, piece, times = np.frombuffer(blocks["uses"][0].as_py(), np.uint32).reshape(3, -1)
-    doc_ids, sizes = blocks["doc_ids"].combine_chunks().flatten(), blocks["sizes"].combine_chunks().flatten()
+    known = np.frombuffer(b"".join(tokens.sort_by("bucket")["tokens"].to_pylist()), np.uint32).astype(np.int64)
+    packed = np.frombuffer(blocks["uses"][0].as_py(), np.uint8)
+    text, piece, times = np.ascontiguousarray(packed.reshape(4, -1).T).view(np.uint32).reshape(3, -1)
+    doc_ids, sizes = (blocks[c].combine_chunks().flatten() for c in ("doc_ids", "sizes"))
     total = np.bincount(text, known[piece] * times, len(doc_ids)).astype(np.int64)
     return pa.table({"doc_id": doc_ids, "n_bytes": sizes, "n_tokens": total})
 
@@ -121,16 +139,19 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = OVER_LIMIT) -> Da
     tokenizer is the JSON of a byte-level BPE tokenizer, which goes to every task. Counts are those of the tokenizers
     library for the whole text, without added special tokens; a special token's string inside a text counts as that
     token. Null and empty texts have no bytes and no tokens. Only doc_id and text of docs are read. Blocks are written
-    to the session's shared folder, so that the texts are read once.
+    to the session's shared folder, so that the texts are read once. Pieces are dealt over four buckets for each of the
+    session's shuffle partitions.
     """
     spark = docs.sparkSession
     special = [t.content for t in Tokenizer.from_str(tokenizer).get_added_tokens_decoder().values()]
     path = scratch_path(spark, "piece-blocks")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    piece_blocks(texts, special).write.option("compression", "zstd").parquet(path)
-    places = spark.read.parquet(path).select("block", F.posexplode("pieces").alias("place", "piece"))
-    tokens = places.join(piece_tokens(places.select("piece").distinct(), tokenizer), "piece").select("block", "place", "tokens")
-    counted = (spark.read.parquet(path).drop("pieces").groupBy("block").cogroup(tokens.groupBy("block"))
+    blocks = piece_blocks(texts, special, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks.write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.parquet(path).select("block", F.posexplode("pieces").alias("bucket", "piece")).select(
+        "block", "bucket", "piece.text", "piece.lengths").where("length(lengths) > 0")
+    counted = (spark.read.parquet(path).drop("pieces").groupBy("block")
+               .cogroup(piece_tokens(pieces, tokenizer).groupBy("block"))
                .applyInArrow(_add_up, "doc_id long, n_bytes long, n_tokens long"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
