@@ -91,6 +91,11 @@ _DDL = {
         server STRING, capture_ts TIMESTAMP_NTZ, db_name STRING, trigger_schema STRING,
         trigger_name STRING, trigger_id INT, schema_name STRING, table_name STRING, object_id INT,
         is_disabled BOOLEAN""",
+    "maintenance_log": """
+        server STRING, entry_id BIGINT, entry_type STRING, window_id BIGINT, db_name STRING,
+        schema_name STRING, table_name STRING, object_id INT, index_id INT, index_name STRING,
+        partition_number INT, started TIMESTAMP_NTZ, finished TIMESTAMP_NTZ,
+        fragmentation_pct DOUBLE, page_count BIGINT""",
 }
 
 TABLES = tuple(_DDL)
