@@ -32,7 +32,7 @@ _ANY = re.compile(
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?![\w-]))")
 _MARK = re.compile(r"(?:AKIA|gh[pousr]_|sk-)?")
 # No match starts without one of these, so most texts are left after a quick look.
-_HINT = re.compile(r"@|\d\D{0,2}\d\D{0,2}\d|[0-9A-Fa-f]{32}|\bsk-|\bgh[pousr]_")
+_HINT = re.compile(r"@|\d\D{0,2}\d\D{0,2}\d|[0-9A-Fa-f]{32}|\bAKIA|\bsk-|\bgh[pousr]_")
 
 
 def _shuffle(value: int, size: int, key: bytes, kind: str) -> int:
