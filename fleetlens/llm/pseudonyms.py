@@ -29,7 +29,10 @@ _ANY = re.compile(
     r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}(?![\w-]))")
+    r"|(?P<phone>(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?|\d{2,4}[ .-]\d{3,4}[ .-])\d{4}"
+    r"|\+\d{8,15}|\+\d{1,3}[ .-]\d{7,12}|[2-9](?!11)[0-8]\d{8}(?!\.\d))(?![\w-]))")
+# Ten digits without punctuation are a phone number if they start with an area code: 2 to 9, 0 to 8, any, but not 211 to 911.
+_BARE_PHONE = re.compile(r"[2-9](?!11)[0-8]\d{8}")
 _MARK = re.compile(r"(?:AKIA|gh[pousr]_|sk-)?")
 # No match starts without one of these, so most texts are left after a quick look.
 _HINT = re.compile(r"@|\d\D{0,2}\d\D{0,2}\d|[0-9A-Fa-f]{32}|\bAKIA|\bsk-|\bgh[pousr]_")
@@ -77,6 +80,16 @@ def _digits(text: str, key: bytes, kind: str, move: Callable[..., int]) -> str:
     return _refill(text, f"{move(int(digits), 10 ** len(digits), key, kind):0{len(digits)}d}")
 
 
+def _phone(text: str, key: bytes, move: Callable[..., int]) -> str:
+    """Digits that are a phone number without punctuation stay one, others don't become one, in whatever form they stand."""
+    digits = "".join(c for c in text if c.isdigit())
+    new, other = digits, _BARE_PHONE.fullmatch(digits) is None
+    while True:
+        new = _digits(new, key, "phone", move)
+        if (_BARE_PHONE.fullmatch(new) is None) == other:
+            return _refill(text, new)
+
+
 def _card(text: str, key: bytes, move: Callable[..., int]) -> str:
     """A valid card number stays valid, any other number invalid, so that the two never meet."""
     digits = "".join(c for c in text if c.isdigit())
@@ -131,6 +144,8 @@ def replace_personal(text: str, key: bytes, back: bool = False) -> tuple[str, di
             return _address(value, key, move)
         if kind == "card":
             return _card(value, key, move)
+        if kind == "phone":
+            return _phone(value, key, move)
         if kind == "email":
             name, _, host = value.partition("@")
             return f"{_letters(name, key, 'email', move)}@{host}"
@@ -153,7 +168,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in each text: (doc_id, text, n_values, kinds), one row per row of docs.
 
     Replaced are e-mail addresses (the name before the @), card-like numbers of 13 to 19 digits, phone and social
-    security numbers, ISO dates from 1900 to 2099, IPv4 addresses and access tokens. n_values counts them and kinds names
+    security numbers, ISO dates from 1900 to 2099, IPv4 addresses and access tokens. Ten digits without any punctuation
+    count as a phone number if they start with a valid North American area code. n_values counts them and kinds names
     what was found, sorted and comma-joined. Numbers that are no real date or address stay. The length of a text and
     everything else in it stay too. Null texts stay null, with no values. Only doc_id and text of docs are read.
     """
