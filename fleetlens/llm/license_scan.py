@@ -3,10 +3,14 @@
 Every pair of neighbouring words is joined to the places where it stands in a notice. Its position less its place in
 the notice is the diagonal: the word at which the notice would start. A notice that is quoted word for word puts all its
 pairs on one diagonal; one with words added or left out spreads them over neighbouring diagonals, which are merged.
+Merged diagonals are only candidates: what counts is how many places of the notice follow each other there, in order and
+within a span about as long as the notice, so that a pair that comes again and again counts once.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,21 +33,47 @@ NOTICES = {
 }
 MAX_SHIFT = 2  # words that may be added or left out between two parts of a notice
 MIN_COVERED = 0.75  # share of a notice's word pairs that has to be there
+MAX_LENGTH = 1.5  # words from the first to the last of these pairs, as a multiple of the notice's
 
 _NOT_WORD = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+# The part of a notice that stands within its longest span from each hit on: covered places, first and last word. Hits
+# are sorted by word, and the places of one word descend, so that it counts once. most[p] is the largest number of hits
+# so far whose places ascend and end at p or before.
+_SPANS = """
+transform(hits, (h, i) -> aggregate(
+  slice(hits, i + 1, near), struct(array_repeat(0, pairs) as most, 0 as covered, h.at as last),
+  (a, x) -> if(x.at + 2 > h.at + length, a, transform(array(if(x.back = 0, 1, a.most[greatest(-x.back - 1, 0)] + 1)), n -> struct(
+    transform(a.most, (m, p) -> if(p >= -x.back, greatest(m, n), m)) as most,
+    greatest(a.covered, n) as covered, if(n > a.covered, x.at + 1, a.last) as last))[0]),
+  a -> struct(a.covered as covered, h.at as first, a.last as last)))
+"""
+# Of good spans that overlap, the one that covers most, and of those the shortest.
+_APART = f"""
+aggregate(filter(spans, x -> x.covered >= {MIN_COVERED} * pairs), slice(spans, 1, 0), (a, x) ->
+  case when size(a) = 0 or x.first > a[greatest(size(a) - 1, 0)].last then concat(a, array(x))
+       when x.covered > a[size(a) - 1].covered
+         or x.covered = a[size(a) - 1].covered and x.last - x.first < a[size(a) - 1].last - a[size(a) - 1].first
+       then concat(slice(a, 1, size(a) - 1), array(x)) else a end)
+"""
 
 
 def notice_table(spark: SparkSession, phrases: dict[str, list[str]], notices: dict[str, list[str]]) -> DataFrame:
-    """One row per word pair of each phrase and notice, with its place; as short as the notices are."""
+    """One row per word pair of each phrase and notice, with its place; as short as the notices are.
+
+    length is the longest span in words that a notice may take, near the number of hits that fit into it.
+    """
     rows = []
     for base, group in ((True, phrases), (False, notices)):
         for label, texts in group.items():
             for text in texts:
                 words = text.split()
-                rows += [(text, label, base, len(words) - 1, at, *words[at : at + 2]) for at in range(len(words) - 1)]
-    table = spark.createDataFrame(
-        rows, "notice string, label string, base boolean, pairs int, place int, one string, two string")
-    return table.select("notice", "label", "base", "pairs", "place", F.xxhash64("one", "two").alias("pair"))
+                pairs = list(zip(words[:-1], words[1:], strict=True))
+                length = int(MAX_LENGTH * len(words))
+                near = length * max(Counter(pairs).values(), default=1)
+                rows += [(text, label, base, len(pairs), length, near, at, *pair) for at, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "notice string, label string, base boolean, pairs int, length int, near int, "
+                                        "place int, one string, two string")
+    return table.select("notice", "label", "base", "pairs", "length", "near", "place", F.xxhash64("one", "two").alias("pair"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
@@ -52,8 +82,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
 
     Returns doc_id, n_words, n_base (places where a phrase stands word for word), first_word and last_word (the smallest
     and largest word such a place starts at, from 0; null without one), base_labels, labels (with those of notices found
-    whole or nearly so; both distinct, sorted and comma-joined, empty without any) and score, the largest covered share
-    of a phrase or notice. Words are runs of digits, letters and characters beyond ASCII, with A-Z as a-z. Null and
+    whole or nearly so; both distinct, sorted and comma-joined, empty without any), score, the largest covered share of a
+    phrase or notice, and spans, where those notices stand: (first_word, last_word, label, covered), sorted. Words are runs of digits, letters and characters beyond ASCII, with A-Z as a-z. Null and
     empty texts have no words. Only doc_id and text of docs are read.
     """
     known = notice_table(docs.sparkSession, PHRASES if phrases is None else phrases,
@@ -68,31 +98,38 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
         F.expr("size(words) - int(words[0] = '') - int(size(words) > 1 and words[size(words) - 1] = '')").alias("n_words"),
         F.expr("int(words[0] = '')").alias("skipped"),
         F.expr("posexplode(zip_with(words, slice(words, 2, size(words)), (a, b) -> xxhash64(a, b)))").alias("at", "pair"))
-    voted = (pairs.join(F.broadcast(known), "pair", "left")
-             .groupBy("row", "doc_id", "n_words", "notice", "label", "base", "pairs",
-                      F.expr("at - skipped - place").alias("diagonal"))
-             .agg(F.count("notice").alias("votes")))
+    # Of pairs that are in no notice, the first one of each row is enough to keep the row.
+    keys = ["row", "doc_id", "n_words", "notice", "label", "base", "pairs", "length", "near"]
+    voted = (pairs.join(F.broadcast(known), "pair", "left").where("notice is not null or at = 0")
+             .groupBy(*keys, F.expr("at - skipped - place").alias("diagonal"))
+             .agg(F.count("notice").alias("votes"),
+                  F.collect_list(F.expr("if(not base, struct(at - skipped as at, -place as back), null)")).alias("hits")))
 
     in_order = Window.partitionBy("row", "notice").orderBy("diagonal")
     shift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     runs = (voted.withColumn("new", F.coalesce(shift > MAX_SHIFT, F.lit(True)).cast("int"))
             .withColumn("run", F.sum("new").over(in_order)))
-    spans = runs.groupBy("row", "doc_id", "n_words", "notice", "label", "base", "pairs", "run").agg(
-        F.sum("votes").alias("votes"),
+    merged = runs.groupBy(*keys, "run").agg(
+        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
         F.count(F.expr("if(votes = pairs, 1, null)")).alias("whole"),
         F.min(F.expr("if(votes = pairs, diagonal, null)")).alias("first"),
         F.max(F.expr("if(votes = pairs, diagonal, null)")).alias("last"))
-    covered = F.expr("if(notice is null, 0d, if(base, double(whole > 0), least(1d, votes / pairs)))")
+    verified = merged.withColumn("spans", F.expr(_SPANS)).select(
+        "row", "doc_id", "n_words", "label", "base", "whole", "first", "last",
+        F.expr("if(base, double(whole > 0), coalesce(array_max(spans.covered) / pairs, 0d))").alias("covered"),
+        F.expr(f"""transform({_APART}, x -> struct(x.first as first_word, x.last as last_word, label,
+                                                   x.covered / pairs as covered))""").alias("found"))
     labels = "array_join(array_sort(collect_set({})), ',')"
-    return (spans.withColumn("covered", covered).groupBy("row", "doc_id", "n_words").agg(
+    return (verified.groupBy("row", "doc_id", "n_words").agg(
         F.coalesce(F.sum(F.expr("if(base, whole, 0)")), F.lit(0)).alias("n_base"),
         F.min(F.expr("if(base, bigint(first), null)")).alias("first_word"),
         F.max(F.expr("if(base, bigint(last), null)")).alias("last_word"),
         F.expr(labels.format("if(base and whole > 0, label, null)")).alias("base_labels"),
         F.expr(labels.format(f"if(covered >= {MIN_COVERED}, label, null)")).alias("labels"),
-        F.max("covered").alias("score"))
+        F.coalesce(F.max("covered"), F.lit(0.0)).alias("score"),
+        F.array_sort(F.flatten(F.collect_list("found"))).alias("spans"))
         .select("doc_id", F.col("n_words").cast("long").alias("n_words"), "n_base", "first_word", "last_word",
-                "base_labels", "labels", "score"))
+                "base_labels", "labels", "score", "spans"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
