@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import checkpoint_dir
-
 MAX_DOCUMENTS = 50  # documents of one host that may share a line
 MAX_REMOVED = 0.5  # share of its words that a document may lose with such lines
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 _SPACE = r"[\\x20\\x09-\\x0D]+"
+# What a line x is compared by: its words without case.
+_LINE = rf"xxhash64(split(btrim(lower(x), ' \t\u000B\u000C\r'), '{_SPACE}'))"
 # Positions of 8-word windows that occur more than once, ascending. Windows are sorted by their hash, so that equal
 # ones are neighbours; the work stays close to linear in the length of the text.
 _REPEATED = """
@@ -31,12 +31,15 @@ aggregate(places, struct(0L as n, -8 as last),
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts that each text has by itself, and its lines as (hash, words); the text itself is dropped."""
-    text = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("source").cast("string").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
+    """Counts that each text has by itself, and its distinct lines as hashes.
+
+    Rows with the same doc_id, host and text_key are equal in all that is read of them.
+    """
+    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("host"),
+                       F.xxhash64("text").alias("text_key"), F.col("text").alias("whole"), F.coalesce("text", F.lit("")).alias("text"))
     words = text.select("*", F.expr(f"split(btrim(text, ' \\t\\n\\u000B\\u000C\\r'), '{_SPACE}')").alias("words"))
     counted = words.select(
-        "row", "doc_id", "host",
+        "doc_id", "host", "text_key", "whole",
         F.expr("if(words[0] = '', 0L, bigint(size(words)))").alias("n_words"),
         F.expr("bigint(length(array_join(words, '')))").alias("word_chars"),
         F.expr("bigint(length(regexp_replace(text, '[^#*$%&|<>]+', '')))").alias("n_symbols"),
@@ -45,11 +48,10 @@ def measure(docs: DataFrame) -> DataFrame:
                   transform(sequence(1, size(h) - 7), i -> xxhash64(slice(h, i, 8))))[0])""").alias("windows"))
     return (counted.withColumn("again", F.expr("size(array_distinct(windows)) < size(windows)"))
             .withColumn("places", F.expr(f"if(again, {_REPEATED}, array())"))
-            .select("row", "doc_id", "host", "n_words", "word_chars", "n_symbols",
+            .select("doc_id", "host", "text_key", "whole", "n_words", "word_chars", "n_symbols",
                     F.expr("bigint(size(lines) - size(array_distinct(lines)))").alias("n_dup_lines"),
                     F.expr(_COVERED).alias("n_repeat_words"),
-                    F.expr(rf"""transform(lines, x -> transform(array(split(btrim(lower(x), ' \t\u000B\u000C\r'), '{_SPACE}')),
-                                w -> struct(xxhash64(w) as line, size(w) as words))[0])""").alias("lines")))
+                    F.expr(f"array_distinct(transform(lines, x -> {_LINE}))").alias("lines")))
 
 
 def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_removed: float = MAX_REMOVED) -> DataFrame:
@@ -58,27 +60,30 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_rem
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines (lines equal to an earlier one), n_repeat_words (words
     under 8-word windows that the text holds twice or more), base_failed (too few words, or too many repeated ones),
     removed_words (words on lines that more than max_documents documents of the same source share, compared without
-    case and extra white space) and kept: not base_failed, and no more than max_removed of the words removed. Null and
-    empty texts fail for want of words; documents without a source count as one host. Of docs, doc_id, source and text
-    are read.
+    case and extra white space), kept: not base_failed, no more than max_removed of the words removed, and not too few
+    left; and text, without those lines. All counts but removed_words are those of the whole text. Null and empty texts
+    fail for want of words; documents without a source count as one host. Of docs, doc_id, source and text are read.
     """
-    checkpoint_dir(docs.sparkSession)
-    measured = measure(docs).checkpoint()
-    # A line counts once per document, so that counting rows counts documents.
-    lines = measured.select("row", "host", F.explode("lines").alias("l")).groupBy(
-        "row", "host", F.col("l.line").alias("line")).agg(F.sum("l.words").alias("words"))
-    common = lines.groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count")
-    removed = (lines.alias("a").join(common.alias("b"), F.expr("a.line = b.line and a.host <=> b.host"))
-               .groupBy("row").agg(F.sum("words").alias("removed_words")))
-    judged = measured.drop("lines").join(removed, "row", "left").withColumn(
-        "removed_words", F.coalesce("removed_words", F.lit(0)))
+    measured = measure(docs)
+    # A line comes once per document here, so that counting rows counts documents.
+    lines = measured.select("doc_id", "host", "text_key", F.explode("lines").alias("line"))
+    common = lines.groupBy("host", "line").count().where(F.col("count") > max_documents).select(
+        F.col("host").alias("h"), F.col("line").alias("l"))
+    marked = lines.join(common, F.expr("line = l and host <=> h")).groupBy(
+        F.col("doc_id").alias("i"), F.col("host").alias("h"), F.col("text_key").alias("k")).agg(F.collect_set("line").alias("common"))
+    cleaned = measured.drop("lines").join(marked, F.expr("text_key = k and doc_id <=> i and host <=> h"), "left").withColumn(
+        "text", F.expr(rf"""if(common is null, whole, array_join(
+                            filter(split(whole, '\\n'), x -> not array_contains(common, {_LINE})), '\n'))"""))
+    trimmed = r"btrim(text, ' \t\n\u000B\u000C\r')"
+    left = F.expr(f"if(common is null, n_words, if({trimmed} = '', 0L, bigint(size(split({trimmed}, '{_SPACE}')))))")
     failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    return (judged.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_words") <= max_removed * F.col("n_words")))
+    return (cleaned.withColumn("removed_words", F.col("n_words") - left).withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_words") <= max_removed * F.col("n_words"))
+                        & (F.col("n_words") - F.col("removed_words") >= MIN_WORDS))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "kept", "removed_words"))
+                    "kept", "removed_words", "text"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality verdicts on the documents table."""
-    return judge_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return judge_documents(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text")
