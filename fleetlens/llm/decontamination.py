@@ -2,11 +2,12 @@
 
 An item may differ from its copy by a budget of edits. If it is cut into one more piece than that, at least one piece
 has no edit and stands in the document as it is. Documents are searched for all pieces at once, and each hit is verified
-around the place where the item would lie.
+around the place where the item would lie. Short items are found only without edits and as whole lines or sentences.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDIT_PERCENT = 5  # edits allowed per hundred characters of an item
-MIN_CHARS = 40  # shorter items are common phrases
+MIN_CHARS = 40  # shorter items may be common phrases, so they have to stand alone
 BLOCK_CHARS = 20_000_000  # characters of items that are searched for at once
 
+_QUOTES = "\"'()[]“”‘’«»"
+_MARKER = re.compile(r"(?:[-*•#>]+|\w{1,3}[.)]) ")  # of a list
+
 
 def plain(text: str | None) -> str:
     """Lower-cased text with single spaces between words."""
@@ -49,11 +53,34 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def line_starts(text: str) -> set[int]:
+    """Where the lines of a text start in its plain form, and where they go on after the marker of a list."""
+    starts, at = set(), 0
+    for line in map(plain, text.splitlines()):
+        if line:
+            marker = _MARKER.match(line)
+            starts |= {at, at + (marker.end() if marker else 0)}
+            at += len(line) + 1
+    return starts | {at}
+
+
+def stands_alone(text: str, start: int, end: int, lines: set[int]) -> bool:
+    """Whether a part of a plain text is made of whole lines or sentences, but for quotes and a full stop."""
+    stop = end
+    while start and text[start - 1] in _QUOTES:
+        start -= 1
+    while stop < len(text) and text[stop] in _QUOTES + ".!?":
+        stop += 1
+    begins = start in lines or text[start - 1] == " " and text[: start - 1][-9:].rstrip(_QUOTES).endswith((".", "!", "?", ":"))
+    return begins and (stop + 1 in lines or text[stop : stop + 1] == " " and any(c in ".!?" for c in text[end - 1 : stop]))
+
+
 class ItemIndex:
     """Pieces of benchmark items, for searching a text for all of them in one pass."""
 
-    def __init__(self, items: list[tuple[int, str]], percent: int):
-        self.items = [(i, text, len(text) * percent // 100) for i, text in items]
+    def __init__(self, items: list[tuple[int, str]], percent: int, min_chars: int = MIN_CHARS):
+        self.min_chars = min_chars
+        self.items = [(i, text, len(text) * percent // 100 if len(text) >= min_chars else 0) for i, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * j // (budget + 1) for j in range(budget + 2)]
@@ -64,8 +91,9 @@ class ItemIndex:
             self.pieces.add_word(piece, (len(piece), at))
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> dict[int, tuple[int, int]]:
-        """Items in a plain text: {item: (edits, where it ends)}."""
+    def find(self, original: str) -> dict[int, tuple[int, int]]:
+        """Items in a text: {item: (edits, where it ends in the plain text)}."""
+        text, lines = plain(original), None
         found: dict[int, tuple[int, int]] = {}
         seen: set[tuple[int, int]] = set()
         for end, (size, places) in self.pieces.iter(text):
@@ -74,9 +102,14 @@ class ItemIndex:
                 start = end + 1 - size - offset
                 # Hits whose items would start within one budget of each other share a verification.
                 spot = (k, start // (budget + 1))
-                if found.get(item, (budget,))[0] == 0 or spot in seen:
+                if found.get(item, (1,))[0] == 0 or spot in seen:
                     continue
                 seen.add(spot)
+                if size == len(whole) < self.min_chars:
+                    lines = lines or line_starts(original)
+                    if stands_alone(text, start, end + 1, lines):
+                        found[item] = 0, end + 1
+                    continue
                 low = max(0, spot[1] * (budget + 1) - budget)
                 edits, stop = best_match(whole, text[low : (spot[1] + 1) * (budget + 1) + len(whole) + budget])
                 if edits <= budget and edits < found.get(item, (budget + 1,))[0]:
@@ -84,12 +117,12 @@ class ItemIndex:
         return found
 
 
-def _blocks(items: DataFrame, min_chars: int, limit: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]:
     """Items in blocks of bounded size, so that however many there are, tasks and driver hold one block."""
     block, size = [], 0
     for row in items.toLocalIterator():
         text = plain(row["text"])
-        if len(text) < min_chars:
+        if not text:
             continue
         if block and size + len(text) > limit:
             yield block
@@ -105,8 +138,8 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = EDIT_PERCENT, m
     """Places of benchmark items in documents: (doc_id, item_id, edits, end_char), one row per document and item.
 
     An item is found if some part of the text is within percent of the item's length in edits of it, both without case
-    and extra white space; edits and end_char describe the best such part. Items under min_chars characters, and null
-    texts or ids of items, are not looked for. docs needs doc_id and text, items item_id and text. Rows of docs that
+    and extra white space; edits and end_char describe the best such part. Items under min_chars characters are found
+    only without edits and as whole lines or sentences. Items without a text or an id are not looked for. docs needs doc_id and text, items item_id and text. Rows of docs that
     share a doc_id give a row each.
     """
     spark = docs.sparkSession
@@ -114,14 +147,14 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = EDIT_PERCENT, m
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     wanted = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null").orderBy("item_id", "text")
     found = spark.createDataFrame([], schema)
-    for block in _blocks(wanted, min_chars, block_chars):
+    for block in _blocks(wanted, block_chars):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shared.value, percent)
+            index = ItemIndex(shared.value, percent, min_chars)
             for batch in batches:
                 rows = [(doc, item, *place) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                        for item, place in index.find(plain(text)).items()]
+                        for item, place in index.find(text).items()]
                 columns = zip(*rows, strict=True) if rows else [()] * 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
