@@ -10,12 +10,15 @@ single role (``public``) holds most grants and every account.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import xml_escape, xml_unescape
 from fleetlens.session import checkpoint_dir
+from fleetlens.sources.sinks import read_stored
 
 # Name prefixes of built-in accounts and groups that are never expanded or audited as logins.
 BUILTIN_PREFIXES = ("NT AUTHORITY\\", "BUILTIN\\", "NT SERVICE\\")
@@ -78,6 +81,47 @@ def closure(starts: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFr
         frontier = fresh
 
 
+def _on(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether the keys of two frames are equal, nulls included."""
+    return reduce(and_, (a[k].eqNullSafe(b[k]) for k in keys))
+
+
+def fingerprints(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One ``print`` per scope that equal sets of rows share, whatever their order: (scope, print).
+
+    It joins the count and two independent sums of 64-bit hashes of the distinct rows' other columns.
+    """
+    others = [c for c in rows.columns if c not in scope]
+    wide = lambda seed: F.sum(F.xxhash64(F.lit(seed), *others).cast("decimal(38,0)")).cast("string")
+    return rows.distinct().groupBy(*scope).agg(
+        F.concat_ws("/", F.count(F.lit(1)).cast("string"), wide(1), wide(2)).alias("print"))
+
+
+def shared_closure(starts: DataFrame, edges: DataFrame, scope: Sequence[str], known_path: str | None = None) -> DataFrame:
+    """``closure`` worked out once for all scopes with the same starts and edges.
+
+    Memberships rarely change from one capture to the next, and many databases hold the same roles, so few different
+    graphs remain. With ``known_path``, each graph's closure is stored there, and a later run expands only those graphs
+    that it has never seen.
+    """
+    scope = list(scope)
+    starts = starts.select(*scope, "root").distinct()
+    edges = edges.select(*scope, "src", "dst").distinct()
+    graph = starts.select(*scope, F.col("root").alias("src"), F.lit(None).cast("string").alias("dst")).unionByName(edges)
+    prints = _materialise(fingerprints(graph, scope))
+    todo = prints.groupBy("print").agg(F.min(F.struct(*scope)).alias("one")).select("print", "one.*")
+    known = read_stored(prints.sparkSession, known_path) if known_path else None
+    if known is not None:
+        todo = todo.join(known.select("print"), "print", "left_anti")
+    todo = _materialise(todo)
+    new = closure(starts.join(todo, _on(starts, todo, scope)).select("print", "root"),
+                  edges.join(todo, _on(edges, todo, scope)).select("print", "src", "dst"), ["print"])
+    if known_path:
+        new.hint("rebalance").write.mode("append").parquet(known_path)
+        new = prints.sparkSession.read.parquet(known_path).distinct()
+    return prints.join(new, "print").select(*scope, "root", "node")
+
+
 # ---------------------------------------------------------------------------------------
 # Principals
 # ---------------------------------------------------------------------------------------
@@ -86,16 +130,17 @@ def directory_groups(principals: DataFrame) -> DataFrame:
     return principals.where((F.col("scope") == "DIRECTORY") & (F.col("principal_type") == "WINDOWS_GROUP"))
 
 
-def group_members(principals: DataFrame) -> DataFrame:
+def group_members(principals: DataFrame, known_path: str | None = None) -> DataFrame:
     """Each directory group per capture with itself and every account reachable through
-    nested groups (names exact). Built-in groups are not expanded; cycles end.
+    nested groups (names exact). Built-in groups are not expanded; cycles end. ``known_path``
+    keeps expansions for later runs.
     """
     groups = directory_groups(principals).select("capture_date", F.col("principal_name").alias("g"))
     expandable = directory_groups(principals).where(~_starts_with_any(F.col("principal_name"), BUILTIN_PREFIXES))
     edges = expandable.select("capture_date", F.col("principal_name").alias("src"),
                               F.explode("members").alias("dst")).where(F.col("dst").isNotNull())
     starts = groups.select("capture_date", F.col("g").alias("root"))
-    reach = closure(starts, edges, ["capture_date"])
+    reach = shared_closure(starts, edges, ["capture_date"], known_path)
     inner_groups = groups.select("capture_date", F.col("g").alias("node")).distinct()
     accounts = reach.join(inner_groups, ["capture_date", "node"], "left_anti")
     own = reach.where(F.col("node") == F.col("root"))
@@ -216,9 +261,10 @@ def server_role_members(principals: DataFrame, logins: DataFrame) -> DataFrame:
     return itself.unionByName(via_login).unionByName(not_login).unionByName(everyone).distinct()
 
 
-def database_role_members(principals: DataFrame, users: DataFrame) -> DataFrame:
+def database_role_members(principals: DataFrame, users: DataFrame, known_path: str | None = None) -> DataFrame:
     """Each database role with itself, its nested roles (transitively, ignoring case) and the
     accounts of every member user; public holds itself and every user's accounts.
+    ``known_path`` keeps expansions for later runs.
     """
     scope = ["capture_date", "server", "db_name"]
     roles = principals.where((F.col("scope") == "DATABASE")
@@ -228,7 +274,7 @@ def database_role_members(principals: DataFrame, users: DataFrame) -> DataFrame:
     edges = (roles.select(*scope, _lk("role_name").alias("src"), F.explode("members").alias("dst"))
              .where(F.col("dst").isNotNull()).withColumn("dst", F.lower("dst")))
     starts = roles.where(~is_public).select(*scope, _lk("role_name").alias("root"))
-    reach = closure(starts, edges, scope)
+    reach = shared_closure(starts, edges, scope, known_path)
     names = roles.select(*scope, _lk("role_name").alias("root"), "role_name").distinct()
     reach = reach.join(names, scope + ["root"])
     role_nodes = names.select(*scope, F.col("root").alias("node"), F.col("role_name").alias("member"))
@@ -324,6 +370,28 @@ def object_permissions(permissions: DataFrame, roles: DataFrame, users: DataFram
                       "permission", "schema_name", "object_name", "column_name", "member")
 
 
+def effective_access(listing: DataFrame) -> DataFrame:
+    """What each account may really do with each object or column once denies are taken off the grants.
+
+    ``listing`` holds the rows of ``object_permissions``. A deny wins over every grant on the same target, whichever
+    group or role either comes through. A column's grant survives a deny on its whole object; a whole object's grant
+    names the columns that are denied all the same. Members are compared ignoring case. Rows without a member and states
+    other than grants and denies don't count.
+    """
+    target = ["capture_date", "server", "db_name", "member", "schema_name", "object_name", "permission"]
+    rows = listing.where(F.col("member").isNotNull() & F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION", "DENY"))
+    # Dealt out by object once, so that columns and their object meet without another shuffle.
+    rows = rows.withColumn("member", F.lower("member")).repartition(*target)
+    denied = F.col("state") == "DENY"
+    columns = rows.groupBy(*target, "column_name").agg(
+        F.max(denied).alias("_denied"), F.max(F.col("state") == "GRANT_WITH_GRANT_OPTION").alias("can_grant"),
+        F.array_sort(F.collect_set(F.when(~denied, F.col("grantee")))).alias("grantees"))
+    of_object = F.collect_set(F.when(F.col("_denied"), F.col("column_name"))).over(Window.partitionBy(*target))
+    return columns.withColumn("_columns", F.array_sort(of_object)).where(~F.col("_denied")).select(
+        *target[:-1], "column_name", "permission", "can_grant", "grantees",
+        F.when(F.col("column_name").isNull(), F.col("_columns")).alias("denied_columns"))
+
+
 def decode_legacy_permissions(protects: DataFrame) -> DataFrame:
     """Legacy protection rows decoded: state, action, class and grantee/grantor types.
 
@@ -392,6 +460,38 @@ CHANGE_COLUMNS = ["entity", "server", "db_name", "name", "state", "permission",
                   "object_name", "column_name", "member", "change_type"]
 
 
+def changed_scopes(principals: DataFrame, permissions: DataFrame, groups: DataFrame) -> DataFrame:
+    """Servers and databases whose access can differ between the captures of the inputs: (server, db_name).
+
+    The inputs hold two captures. A row without a database means that the server's logins or roles changed, or an account
+    of a group among its logins, so that all its databases can differ. ``groups`` are expanded directory groups.
+    """
+    own = principals.where("scope in ('SERVER', 'DATABASE')")
+    members = fingerprints(groups.select("capture_date", F.lower("group_name").alias("_g"), "member"), ["capture_date", "_g"])
+    logins = server_logins(own).where(F.col("principal_type") == "WINDOWS_GROUP").select(
+        "capture_date", "server", F.lower("principal_name").alias("_g")).join(members, ["capture_date", "_g"], "left")
+    facts = [(own, own.columns), (permissions, permissions.columns), (logins, ["_g", "print"])]
+    rows = [f.select("capture_date", "server", (F.col("db_name") if "db_name" in f.columns else F.lit(None).cast("string")).alias("db_name"),
+                     F.xxhash64(F.lit(k), *(c for c in columns if c != "capture_date")).alias("row"))
+            for k, (f, columns) in enumerate(facts)]
+    prints = fingerprints(reduce(DataFrame.unionByName, rows), ["capture_date", "server", "db_name"])
+    return prints.groupBy("server", "db_name").agg(F.count_distinct("print").alias("_kinds"), F.count("print").alias("_captures")).where(
+        "_kinds = 2 or _captures = 1").select("server", "db_name")
+
+
+def of_scopes(rows: DataFrame, scopes: DataFrame, whole_server: bool = False) -> DataFrame:
+    """Rows of the databases in ``scopes``, or of servers that it names without a database; with ``whole_server``,
+    all rows of every server in it.
+    """
+    every = scopes if whole_server else scopes.where("db_name is null")
+    servers = every.select(F.col("server").alias("_s")).distinct().withColumn("_all", F.lit(True))
+    named = scopes.where("db_name is not null").select(F.col("server").alias("_n"), F.col("db_name").alias("_d")).withColumn(
+        "_one", F.lit(True))
+    marked = rows.join(servers, rows["server"] == servers["_s"], "left").join(
+        named, (rows["server"] == named["_n"]) & (rows["db_name"] == named["_d"]), "left")
+    return marked.where("_all or _one").select(rows["*"])
+
+
 def access_changes(listing: DataFrame, entity: str, capture1, capture2) -> DataFrame:
     """Rows of a listing present in exactly one of two captures, as removed or added.
 

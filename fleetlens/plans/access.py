@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import access
 from fleetlens.plans._common import history_dir, load, store
+from fleetlens.sources.sinks import staged
 
 LISTINGS = ("login", "user", "server_role", "database_role", "server_permission",
             "database_permission", "object_permission")
@@ -24,7 +26,9 @@ class AccessListings:
     # Listings other listings are built from; kept after first use when ``persist`` is set.
     SHARED = ("login", "user", "database_role", "server_role")
 
-    def __init__(self, principals: DataFrame, permissions: DataFrame, persist: bool = False):
+    def __init__(self, principals: DataFrame, permissions: DataFrame, persist: bool = False, known_dir: str | None = None):
+        """``known_dir`` keeps expanded groups and roles for later runs, which expand only what has changed."""
+        self.known = {k: known_dir and f"{known_dir}/{k}" for k in ("expanded_groups", "expanded_roles")}
         self.principals = principals
         self.permissions = permissions
         self.persist = persist
@@ -40,7 +44,7 @@ class AccessListings:
 
     @property
     def groups(self) -> DataFrame:
-        return self._get("groups", lambda: access.group_members(self.principals))
+        return self._get("groups", lambda: access.group_members(self.principals, self.known["expanded_groups"]))
 
     @property
     def login(self) -> DataFrame:
@@ -56,7 +60,8 @@ class AccessListings:
 
     @property
     def database_role(self) -> DataFrame:
-        return self._get("database_role", lambda: access.database_role_members(self.principals, self.user))
+        return self._get("database_role", lambda: access.database_role_members(
+            self.principals, self.user, self.known["expanded_roles"]))
 
     @property
     def database_permission(self) -> DataFrame:
@@ -77,12 +82,20 @@ class AccessListings:
         return getattr(self, entity)
 
 
-def _listings(spark: SparkSession, data_dir: str, persist: bool = False) -> AccessListings:
-    return AccessListings(load(spark, data_dir, "principals"), load(spark, data_dir, "permissions"), persist)
+def _listings(spark: SparkSession, data_dir: str, persist: bool = False, captures: Sequence | None = None,
+              known_dir: str | None = None) -> AccessListings:
+    """The listings of a data folder, of some captures only where ``captures`` names their dates."""
+    rows = [load(spark, data_dir, t) for t in ("principals", "permissions")]
+    if captures is not None:
+        rows = [r.where(F.col("capture_date").isin(*captures)) for r in rows]
+    return AccessListings(*rows, persist, known_dir)
 
 
-def _latest_capture(df: DataFrame) -> Column:
-    return df.select(F.max("capture_date")).scalar()
+def _latest(*tables: DataFrame, before=None) -> dt.date | None:
+    """The newest capture date of some tables, or the newest before a date."""
+    found = [t.where(F.col("capture_date") < before if before is not None else F.lit(True)).agg(F.max("capture_date")).first()[0]
+             for t in tables]
+    return max((d for d in found if d is not None), default=None)
 
 
 def group_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,13 +158,15 @@ def access_audit_capture(spark: SparkSession, data_dir: str, store_dir: str | No
     """Whole access-audit job: every listing of every capture, with row counts per server.
 
     Each listing is written to its own table partitioned by capture date; rerunning a server's
-    capture replaces its rows. Only the captures of the data folder are counted.
+    capture replaces its rows. Only the captures of the data folder are counted. Expanded groups and roles are stored too,
+    and a new capture expands only those that changed.
     """
-    lst = _listings(spark, data_dir, persist=True)
+    folder = store_dir or history_dir(spark, data_dir)
+    lst = _listings(spark, data_dir, persist=True, known_dir=folder)
     captures = lst.principals.select("capture_date", "server").union(lst.permissions.select("capture_date", "server")).distinct()
     counts = []
     for entity in LISTINGS:
-        df = store(lst.listing(entity), store_dir or history_dir(spark, data_dir), f"access_{entity}", "capture_date",
+        df = store(lst.listing(entity), folder, f"access_{entity}", "capture_date",
                    ["capture_date", "server"], captures, partition_col="capture_date")
         counts.append(df.groupBy("capture_date", "server").agg(F.count(F.lit(1)).alias("rows"))
                       .select("capture_date", "server", F.lit(entity).alias("entity"), "rows"))
@@ -181,10 +196,8 @@ def access_report(spark: SparkSession, data_dir: str, capture=None, server: str
     """Object-permission report of one capture (default: the latest), filtered by server,
     database (ALL meaning no filter, otherwise ignoring case) and permission list.
     """
-    lst = _listings(spark, data_dir)
-    cap = capture if capture is not None else _latest_capture(lst.permissions)
-    cap_col = cap if isinstance(cap, Column) else F.lit(cap).cast("date")
-    df = lst.object_permission.where(F.col("capture_date") == cap_col)
+    cap = capture if capture is not None else _latest(load(spark, data_dir, "permissions"))
+    df = _listings(spark, data_dir, captures=[cap]).object_permission
     if server.upper() != "ALL":
         df = df.where(F.lower("server") == server.lower())
     if db.upper() != "ALL":
@@ -197,23 +210,37 @@ def access_report(spark: SparkSession, data_dir: str, capture=None, server: str
 
 def access_changes(spark: SparkSession, data_dir: str, entity: str = "object_permission",
                    capture1=None, capture2=None) -> DataFrame:
-    """Listing rows present in exactly one of two captures (default: the two latest)."""
-    lst = _listings(spark, data_dir)
-    caps = lst.principals.select("capture_date").union(lst.permissions.select("capture_date"))
-    c2 = capture2 if capture2 is not None else caps.select(F.max("capture_date")).scalar()
-    c2_col = c2 if isinstance(c2, Column) else F.lit(c2).cast("date")
-    c1 = capture1 if capture1 is not None else caps.where(
-        F.col("capture_date") < c2_col).select(F.max("capture_date")).scalar()
-    return access.access_changes(lst.listing(entity), entity, c1, c2_col)
+    """Listing rows present in exactly one of two captures (default: the two latest).
+
+    Only those two captures are read. Their inputs are compared first, and members are expanded only for the servers and
+    databases where something differs.
+    """
+    principals, permissions = load(spark, data_dir, "principals"), load(spark, data_dir, "permissions")
+    newer = capture2 if capture2 is not None else _latest(principals, permissions)
+    older = capture1 if capture1 is not None else _latest(principals, permissions, before=newer)
+    both = _listings(spark, data_dir, captures=[older, newer])
+    scopes = staged(access.changed_scopes(both.principals, both.permissions, both.groups), "changed-scopes")
+    # Grants of a server itself have no database, and come with those of its master database.
+    whole = entity == "server_permission"
+    directory, own = both.principals.where("scope = 'DIRECTORY'"), both.principals.where("scope != 'DIRECTORY'")
+    principals = directory.unionByName(access.of_scopes(own.where("scope = 'SERVER'"), scopes, whole_server=True)).unionByName(
+        access.of_scopes(own.where("scope = 'DATABASE'"), scopes, whole_server=whole))
+    # Listings read their inputs many times over, so what is left of these is written once.
+    changed = AccessListings(staged(principals, "changed-principals"),
+                             staged(access.of_scopes(both.permissions, scopes, whole_server=whole), "changed-permissions"))
+    return access.access_changes(changed.listing(entity), entity, older, newer)
+
+
+def effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account may do with each object or column once denies are taken off the grants, and through whom."""
+    return access.effective_access(_listings(spark, data_dir).object_permission)
 
 
 def member_footprint(spark: SparkSession, data_dir: str, capture=None, level: str = "server") -> DataFrame:
     """Per account, the sorted servers (or server.database pairs) where it has access."""
-    lst = _listings(spark, data_dir)
-    cap = capture if capture is not None else _latest_capture(lst.principals)
-    cap_col = cap if isinstance(cap, Column) else F.lit(cap).cast("date")
-    src = lst.login if level == "server" else lst.user
-    return access.member_footprint(src.where(F.col("capture_date") == cap_col), level)
+    cap = capture if capture is not None else _latest(load(spark, data_dir, "principals"))
+    lst = _listings(spark, data_dir, captures=[cap])
+    return access.member_footprint(lst.login if level == "server" else lst.user, level)
 
 
 # DuckDB statements. The closure uses a recursive CTE with UNION, which ends on cycles.
@@ -379,3 +406,20 @@ SELECT member, string_agg(DISTINCT server, ':' ORDER BY server) AS places,
 FROM lm WHERE capture_date = (SELECT max(capture_date) FROM principals) AND member IS NOT NULL
 GROUP BY member
 """
+
+EFFECTIVE_ACCESS_SQL = r"""
+WITH l AS (SELECT * REPLACE (lower(member) AS member) FROM (""" + OBJECT_PERMISSIONS_SQL + r""")
+           WHERE member IS NOT NULL AND state IN ('GRANT', 'GRANT_WITH_GRANT_OPTION', 'DENY')),
+g AS (SELECT capture_date, server, db_name, member, schema_name, object_name, column_name, permission,
+             bool_or(state = 'GRANT_WITH_GRANT_OPTION') AS can_grant, list_sort(list(DISTINCT grantee)) AS grantees
+      FROM l WHERE state <> 'DENY' GROUP BY ALL),
+d AS (SELECT DISTINCT * EXCLUDE (grantee, grantee_type, state) FROM l WHERE state = 'DENY'),
+c AS (SELECT * EXCLUDE (column_name), list_sort(list(column_name)) AS columns FROM d WHERE column_name IS NOT NULL GROUP BY ALL)
+SELECT g.*, CASE WHEN g.column_name IS NULL THEN coalesce(c.columns, []) END AS denied_columns
+FROM g LEFT JOIN c ON (g.capture_date, g.server, g.member, g.permission) = (c.capture_date, c.server, c.member, c.permission)
+  AND g.db_name IS NOT DISTINCT FROM c.db_name AND g.schema_name IS NOT DISTINCT FROM c.schema_name
+  AND g.object_name IS NOT DISTINCT FROM c.object_name
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE (g.capture_date, g.server, g.member, g.permission) = (d.capture_date, d.server, d.member, d.permission)
+  AND g.db_name IS NOT DISTINCT FROM d.db_name AND g.schema_name IS NOT DISTINCT FROM d.schema_name
+  AND g.object_name IS NOT DISTINCT FROM d.object_name AND g.column_name IS NOT DISTINCT FROM d.column_name)
+"""

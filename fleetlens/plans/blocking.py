@@ -36,7 +36,7 @@ def blocking_chains(spark: SparkSession, data_dir: str,
     """Whole blocking-capture job: chains per sample, stored as history by sample date."""
     samples = load(spark, data_dir, "session_samples")
     chains = blocking.blocking_chains(samples, load(spark, data_dir, "db_snapshots"), max_wait_ms)
-    return store(chains, store_dir or history_dir(spark, data_dir), "blocking_chains", "sample_ts", ["server", "sample_ts"], samples)
+    return store(chains, store_dir or history_dir(spark, data_dir), "blocking_chains", "sample_ts", ["server", "run_id"], samples)
 
 
 def blocking_alerts(spark: SparkSession, data_dir: str, ignore_programs: Sequence[str] = (),
@@ -46,7 +46,7 @@ def blocking_alerts(spark: SparkSession, data_dir: str, ignore_programs: Sequenc
     samples = load(spark, data_dir, "session_samples")
     chains = blocking.blocking_chains(samples, load(spark, data_dir, "db_snapshots"))
     alerts = blocking.blocking_alerts(chains, ignore_programs, ignore_hosts, ignore_logins)
-    append_new(spark, alerts, (store_dir or history_dir(spark, data_dir)) + "/blocking_alerts", blocking.SAMPLE_KEY)
+    append_new(spark, alerts, (store_dir or history_dir(spark, data_dir)) + "/blocking_alerts", blocking.SAMPLE_KEY, "sample_ts")
     return alerts
 
 

@@ -48,7 +48,7 @@ def agent_job_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_job_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whole job-history collection; instance ids not yet stored are appended to the stored history."""
     runs = jobs.step_runs(load(spark, data_dir, "job_history"))
-    append_new(spark, runs, (store_dir or history_dir(spark, data_dir)) + "/job_history", ["server", "instance_id"])
+    append_new(spark, runs, (store_dir or history_dir(spark, data_dir)) + "/job_history", ["server", "instance_id"], "run_start")
     return runs
 
 

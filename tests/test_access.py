@@ -86,6 +86,7 @@ def test_public_roles_hold_everyone(spark):
     (access.database_role_members, access.DATABASE_ROLE_MEMBERS_SQL),
     (access.database_permissions, access.DATABASE_PERMISSIONS_SQL),
     (access.object_permissions, access.OBJECT_PERMISSIONS_SQL),
+    (access.effective_access, access.EFFECTIVE_ACCESS_SQL),
     (access.member_footprint, access.MEMBER_FOOTPRINT_SQL),
 ])
 def test_access_matches_sql(spark, sf_mid, fn, sql):
@@ -143,3 +144,75 @@ def test_owned_objects_of_the_time(spark):
         "server string, db_name string, capture_ts timestamp_ntz, schema_name string, object_name string, object_type string, column_id int")
     got = sorted((r.capture_date.day, r.object_name) for r in ops.owned_objects(users, objects).collect())
     assert got == [(2, "old"), (9, "new")]
+
+
+LISTED = ("capture_date date, server string, db_name string, grantee string, grantee_type string, state string, "
+          "permission string, schema_name string, object_name string, column_name string, member string")
+
+
+def test_denies_win_through_any_grantee(spark):
+    def row(grantee, state, column, member, permission="SELECT", table="t"):
+        return (D, "S", "d", grantee, "DATABASE_ROLE", state, permission, "dbo", table, column, member)
+
+    got = ops.effective_access(spark.createDataFrame([
+        row("readers", "GRANT", None, "Ann"), row("staff", "GRANT_WITH_GRANT_OPTION", None, "ann"),
+        row("interns", "DENY", "salary", "ANN"), row("interns", "DENY", "bonus", "ann"), row("x", "DENY", "bonus", "ann"),
+        row("readers", "GRANT", None, "Bob"), row("interns", "DENY", None, "bob"),   # denied through another role
+        row("readers", "GRANT", "name", "bob"),                                      # a column's grant survives
+        row("readers", "GRANT", "pay", "bob"), row("staff", "DENY", "pay", "bob"),   # but not a deny on the column
+        row("readers", "GRANT", None, "bob", "INSERT"), row("readers", "GRANT", None, None), row("x", "REVOKE", None, "cy"),
+        row("x", "DENY", "pay", "ann", table="other")], LISTED))
+    assert sorted((tuple(r)[3:] for r in got.collect()), key=str) == sorted([
+        ("ann", "dbo", "t", None, "SELECT", True, ["readers", "staff"], ["bonus", "salary"]),
+        ("bob", "dbo", "t", "name", "SELECT", False, ["readers"], None),
+        ("bob", "dbo", "t", None, "INSERT", False, ["readers"], [])], key=str)
+
+
+@pytest.mark.parametrize("entity", ["user", "server_permission", "object_permission"])
+def test_changes_equal_the_difference_of_whole_listings(spark, sf_small, entity):
+    listing = access._listings(spark, sf_small).listing(entity)
+    older, newer = [r[0] for r in listing.select("capture_date").distinct().orderBy("capture_date").collect()][-2:]
+    want = ops.access_changes(listing, entity, older, newer)
+    assert_same_rows(access.access_changes(spark, sf_small, entity, older, newer), [tuple(r) for r in want.collect()])
+
+
+def test_only_changed_scopes_are_expanded(spark):
+    later = D + dt.timedelta(days=7)
+    base = [dict(scope="DIRECTORY", principal_name="DOM\\g", principal_type="WINDOWS_GROUP", members=["DOM\\a"])]
+    for server in "ABC":
+        base.append(dict(scope="SERVER", server=server, principal_name="DOM\\G" if server == "A" else "x", sid="1",
+                         principal_type="WINDOWS_GROUP" if server == "A" else "SQL_LOGIN"))
+        base += [dict(scope="DATABASE", server=server, db_name=d, principal_name="u", principal_type="SQL_USER") for d in ("d", "e")]
+    after = [dict(r, capture_date=later) for r in base]
+    after[0] = dict(after[0], members=["DOM\\a", "DOM\\b"])                     # a group of server A's login grows
+    after[5] = dict(after[5], has_access=False)                                  # one user of one database of B changes
+    both = _principals(spark, base + after)
+    permissions = spark.createDataFrame([], schema_of("permissions"))
+    got = ops.changed_scopes(both, permissions, ops.group_members(both)).collect()
+    assert {tuple(r) for r in got} == {("A", None), ("B", "d")}
+
+
+def test_expansions_are_kept_for_unchanged_scopes(spark, scratch_dir, monkeypatch):
+    expanded, closure = [], ops.closure
+
+    def watched(starts, edges, scope):
+        expanded.append(starts.select(*scope).distinct().count())
+        return closure(starts, edges, scope)
+
+    monkeypatch.setattr(ops, "closure", watched)
+    schema = "d int, s string"
+    def expand(names):
+        starts = spark.createDataFrame([(d, s, r) for d, s, last in names for r in ("r1", "r2")], schema + ", root string")
+        edges = spark.createDataFrame([(d, s, a, b) for d, s, last in names for a, b in (("r1", "r2"), ("r2", last))],
+                                      schema + ", src string, dst string")
+        return {tuple(r) for r in ops.shared_closure(starts, edges, ["d", "s"], scratch_dir + "/known").collect()}
+
+    def whole(names):
+        return {(d, s, "r1", n) for d, s, last in names for n in ("r1", "r2", last)} | {
+            (d, s, "r2", n) for d, s, last in names for n in ("r2", last)}
+
+    first = [(1, "a", "x"), (1, "b", "x"), (1, None, "y")]
+    assert expand(first) == whole(first)
+    second = [(2, "a", "x"), (2, "b", "z"), (2, None, "y")]  # only b changed
+    assert expand(second) == whole(second)
+    assert expanded == [2, 1]

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from fleetlens.operators import access, jobs
-from fleetlens.plans import policies, waits
+from fleetlens.plans import blocking, policies, waits
 from fleetlens.plans._common import store
+from fleetlens.sources import sinks
 from fleetlens.sources.sinks import append_new
 
 SCHEMA = "server string, run_id long, sample_ts timestamp, v int"
@@ -56,10 +60,57 @@ def test_purge_of_a_cutoff_date_that_has_only_expired_rows(spark, scratch_dir):
 
 
 def test_append_offers_rows_once(spark, scratch_dir):
-    frame = spark.createDataFrame([(1, "x"), (2, "y")], "id int, t string")
-    assert append_new(spark, frame.where("id = 1"), scratch_dir + "/t", ["id"]).count() == 1
-    assert append_new(spark, frame, scratch_dir + "/t", ["id"]).count() == 1
-    assert spark.read.parquet(scratch_dir + "/t").count() == 2
+    frame = spark.createDataFrame([(1, at(1)), (2, at(1)), (3, at(2)), (4, None)], "id int, made timestamp")
+    assert append_new(spark, frame.where("id = 1"), scratch_dir + "/t", ["id"], "made").count() == 1
+    assert append_new(spark, frame, scratch_dir + "/t", ["id"], "made").count() == 3
+    assert append_new(spark, frame, scratch_dir + "/t", ["id"], "made").count() == 0
+    assert spark.read.parquet(scratch_dir + "/t").count() == 4
+
+
+def read_dates(monkeypatch, store_one):
+    """The partitions that a store reads of what was stored before, and the filters of those reads."""
+    found, rows_of = [], sinks.rows_of
+
+    def watched(stored, partition_col, values):
+        kept = rows_of(stored, partition_col, values)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        found.append((sorted(v.day for v in values), bool(re.search(r"PartitionFilters: \[[^\]]*sample_date", plan))))
+        return kept
+
+    monkeypatch.setattr(sinks, "rows_of", watched)
+    store_one()
+    return found
+
+
+def test_rerun_reads_only_its_own_dates(spark, scratch_dir, monkeypatch):
+    def put(data, table="h"):
+        return store(spark.createDataFrame(data, SCHEMA), scratch_dir, table, "sample_ts", ["server", "run_id"])
+
+    put([("a", day, at(day, 20), 1) for day in range(1, 21)] + [("a", 7, at(8), 1)])
+    # Run 7 crosses midnight and its rerun doesn't: of 20 dates, both of the old run's are read.
+    assert read_dates(monkeypatch, lambda: put([("a", 7, at(7, 20), 2)])) == [([7, 8], True)]
+    assert rows(spark.read.parquet(scratch_dir + "/h").where("run_id = 7")) == [("a", 7, 7, 2)]
+    # A new run reads its own date alone.
+    assert read_dates(monkeypatch, lambda: put([("b", 99, at(3), 1)])) == [([3], True)]
+    assert spark.read.parquet(scratch_dir + "/h").count() == 21
+
+
+def test_history_without_an_index_gets_one(spark, scratch_dir):
+    old = spark.createDataFrame([("a", 1, at(1), 1), ("a", 2, at(2), 1)], SCHEMA).selectExpr("*", "date(sample_ts) sample_date")
+    sinks.overwrite_partitions(old, scratch_dir + "/h", "sample_date")
+    store(spark.createDataFrame([("a", 2, at(3), 5)], SCHEMA), scratch_dir, "h", "sample_ts", ["server", "run_id"])
+    assert rows(spark.read.parquet(scratch_dir + "/h")) == [("a", 1, 1, 1), ("a", 2, 3, 5)]
+
+
+def test_chains_of_runs_that_sample_at_the_same_moments(spark, scratch_dir, sf_small, monkeypatch):
+    """A second run with the sample times of the first leaves its rows."""
+    samples = spark.read.parquet(sf_small + "/session_samples.parquet")
+    load = blocking.load
+    count = blocking.blocking_chains(spark, sf_small, store_dir=scratch_dir).count()
+    monkeypatch.setattr(blocking, "load", lambda s, d, t: samples.withColumn("run_id", F.col("run_id") + 10**9)
+                        if t == "session_samples" else load(s, d, t))
+    blocking.blocking_chains(spark, sf_small, store_dir=scratch_dir)
+    assert count and spark.read.parquet(scratch_dir + "/blocking_chains").count() == 2 * count
 
 
 def test_groups_nested_deeply(spark):
