@@ -165,10 +165,13 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = EDIT_PERCENT, m
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
-    """The rows of docs in which no benchmark item is found; rows without a doc_id are judged by their own text only
-    where some other row without one is clean too."""
-    bad = find_items(docs, items, percent).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(bad, F.expr("doc_id <=> found"), "left_anti")
+    """The rows of docs in which no benchmark item is found.
+
+    Each row is judged by its own text, so rows without a doc_id, and those that share one, don't affect each other.
+    """
+    key = F.xxhash64("text")
+    bad = find_items(docs.select(key.alias("doc_id"), "text"), items, percent).select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(bad, key == F.col("found"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

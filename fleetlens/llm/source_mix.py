@@ -2,7 +2,8 @@
 
 The words of a source's documents are laid end to end and cut into blocks. The mix has one slot per block it takes;
 slots are spread over output shards by multinomial draws, and a keyed permutation of each source's block numbers says
-which block a slot holds. A permutation uses every block once before any comes again.
+which block a slot holds. A permutation uses every block once before any comes again. A source's last slot takes only the
+words that its target still lacks. What the mix takes of each document follows from the blocks.
 """
 
 from __future__ import annotations
@@ -90,47 +91,69 @@ def permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarra
 def _draw_shards(batches: Iterator[pa.RecordBatch], seed: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Spread the slots of each source over the output shards by a multinomial draw."""
     for batch in batches:
+        kept = ("source", "key", "blocks", "slots", "last")
         for row in batch.to_pylist():
             draw = np.random.default_rng([seed, row["key"] % (1 << 64)])
             counts = draw.multinomial(row["slots"], np.full(shards, 1 / shards))
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[c]] * len(used), t) for c, t in (("source", pa.string()), ("key", pa.int64()), ("blocks", pa.int64()))]
+                [pa.array([row[c]] * len(used), pa.string() if c == "source" else pa.int64()) for c in kept]
                 + [pa.array(used), pa.array((np.cumsum(counts) - counts)[used]), pa.array(counts[used])],
-                ["source", "key", "blocks", "shard", "first", "count"])
+                [*kept, "shard", "first", "count"])
 
 
 def _pick_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slot, count = batch["slot"].to_numpy(), batch["blocks"].to_numpy()
         block = permuted(slot % count, count.astype(np.uint64), batch["key"].to_numpy().astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([batch["source"], batch["shard"], pa.array(slot // count), pa.array(block)],
-                                         ["source", "shard", "round", "block"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["source"], batch["shard"], batch["slot"], pa.array(slot // count), pa.array(block), batch["most"]],
+            ["source", "shard", "slot", "round", "block", "most"])
 
 
 def draw_blocks(sources: DataFrame, seed: int, block_words: int) -> DataFrame:
-    """The blocks that the mix takes: (source, shard, round, block), one row per slot."""
-    planned = sources.where("source_size > 0").select(
+    """The blocks that the mix takes: (source, shard, slot, round, block, most), one row per slot.
+
+    most is the number of words that the slot takes of its block at most: all, but for the last slot of a source.
+    """
+    planned = sources.where("source_size > 0").withColumn("words", F.expr("bigint(round(target))")).select(
         "source", F.xxhash64(F.lit(seed), "source").alias("key"),
         F.expr(f"(source_size + {block_words} - 1) div {block_words}").alias("blocks"),
-        F.expr(f"bigint(round(target / source_size * ((source_size + {block_words} - 1) div {block_words})))").alias("slots"))
+        F.expr("words div source_size").alias("rounds"), F.expr("words % source_size").alias("rest")).select(
+        "source", "key", "blocks",
+        F.expr(f"rounds * blocks + (rest + {block_words} - 1) div {block_words}").alias("slots"),
+        F.expr(f"if(rest % {block_words} = 0, {block_words}L, rest % {block_words})").alias("last"))
     total = planned.agg(F.sum("slots")).first()[0] or 0
     drawn = planned.mapInArrow(partial(_draw_shards, seed=seed, shards=1 + total // SHARD_BLOCKS),
-                               "source string, key long, blocks long, shard long, first long, count long")
+                               "source string, key long, blocks long, slots long, last long, shard long, first long, count long")
     slots = drawn.repartition("source", "shard").withColumn("slot", F.explode(F.expr("sequence(first, first + count - 1)")))
-    return slots.select("source", "key", "blocks", "shard", "slot").mapInArrow(
-        _pick_blocks, "source string, shard long, round long, block long")
+    return slots.select("source", "key", "blocks", "shard", "slot", F.expr(
+        f"if(slot = slots - 1, last, {block_words}L)").alias("most")).mapInArrow(
+        _pick_blocks, "source string, shard long, slot long, round long, block long, most long")
 
 
-def _taken_parts(placed: DataFrame, picks: DataFrame, block_words: int) -> DataFrame:
-    """Words of each document that the mix takes, by block: (placed columns, round, a, b), b being past the last word."""
+def packed_blocks(placed: DataFrame, picks: DataFrame, block_words: int) -> DataFrame:
+    """What each block of the mix holds: (shard, slot, round, placed columns, a, b), one row per document in a block.
+
+    a is the first word taken of the document, b the one after the last. A slot belongs to one source.
+    """
     cut = placed.where("size > 0").withColumn(
         "block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
-    picks = picks.select(F.col("source").alias("s"), F.col("block").alias("k"), "round")
-    return cut.join(picks, F.expr("source <=> s and block = k")).select(
-        "doc_id", "source", "size", "text_key", "start", "round",
+    picks = picks.withColumnsRenamed({"source": "s", "block": "k"})
+    # There are as many slots as blocks, though they come from few rows, so they must never be broadcast.
+    return cut.join(picks.hint("merge"), F.expr("source <=> s and block = k")).select(
+        "shard", "slot", "round", "doc_id", "source", "size", "text_key", "start",
         F.expr(f"greatest(block * {block_words} - start, 0)").alias("a"),
-        F.expr(f"least((block + 1) * {block_words} - start, size)").alias("b"))
+        F.expr(f"least(block * {block_words} + most - start, size)").alias("b")).where("b > a")
+
+
+def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, repeats: int = MAX_REPEATS,
+             block_words: int = BLOCK_WORDS, seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mix of docs: where documents lie in their source, the sources' targets, and the packed blocks by shard and slot."""
+    checkpoint_dir(docs.sparkSession)
+    placed = lay_out(docs).checkpoint()
+    sources = plan_sources(placed, weights, share, repeats).checkpoint()
+    return placed, sources, packed_blocks(placed, draw_blocks(sources, seed, block_words), block_words)
 
 
 def mix_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, repeats: int = MAX_REPEATS,
@@ -142,11 +165,8 @@ def mix_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float
     share times all words. No source and no document gives more than repeats times its size. The same documents and
     seed give the same mix. Of docs, doc_id, source and text are read.
     """
-    checkpoint_dir(docs.sparkSession)
-    placed = lay_out(docs).checkpoint()
-    sources = plan_sources(placed, weights, share, repeats).checkpoint()
-    parts = _taken_parts(placed, draw_blocks(sources, seed, block_words), block_words)
-    taken = parts.groupBy(F.col("source").alias("s"), F.col("start").alias("at")).agg(F.sum(F.expr("b - a")).alias("taken"))
+    placed, sources, blocks = plan_mix(docs, weights, share, repeats, block_words, seed)
+    taken = blocks.groupBy(F.col("source").alias("s"), F.col("start").alias("at")).agg(F.sum(F.expr("b - a")).alias("taken"))
     sources = sources.withColumnRenamed("source", "name")
     # A document with words is the only one of its source that starts where it does.
     return (placed.join(taken, F.expr("source <=> s and start = at and size > 0"), "left")
@@ -183,11 +203,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
     then; it keeps its whole text where all of it is taken. Documents of which nothing is taken, and those without
     words, are left out.
     """
-    checkpoint_dir(docs.sparkSession)
-    placed = lay_out(docs).checkpoint()
-    sources = plan_sources(placed, weights, share, repeats).checkpoint()
-    parts = _taken_parts(placed, draw_blocks(sources, seed, block_words), block_words)
-    taken = parts.groupBy("doc_id", "source", "text_key", "size", "start", "round").agg(
+    _, _, blocks = plan_mix(docs, weights, share, repeats, block_words, seed)
+    taken = blocks.groupBy("doc_id", "source", "text_key", "size", "start", "round").agg(
         F.sort_array(F.collect_list(F.struct("a", "b"))).alias("parts"))
     # Equal rows have places of their own and share one text.
     texts = docs.select(F.col("doc_id").cast("long").alias("i"), F.col("source").cast("string").alias("s"),
