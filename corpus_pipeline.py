@@ -23,19 +23,37 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language of their own: null texts and those without letters."""
-    rejected = identify_languages(docs).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected"))
-    return docs.where("text is not null").join(rejected.distinct(), F.expr("doc_id <=> rejected"), "left_anti").select(COLUMNS)
+    """Drop documents without a language of their own: null texts and those without letters.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+    key = F.xxhash64("text")
+    found = identify_languages(docs.select(key.alias("doc_id"), "text", "lang"))
+    rejected = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected"))
+    return docs.where("text is not null").join(rejected.distinct(), key == F.col("rejected"), "left_anti").select(COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, and all without words."""
-    extra = similar_documents(docs).where("n_shingles > 0 and doc_id != component_id").select(F.col("doc_id").alias("extra"))
-    return docs.join(extra.distinct(), F.expr("doc_id = extra"), "left_anti").select(COLUMNS)
+    """Keep one document of each group of near duplicates, and all without words.
+
+    Rows are told apart by doc_id and text together, so null and shared doc_ids do no harm. Of rows that are equal in
+    both, one stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    checkpoint_dir(spark)
+    groups = similar_documents(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0").checkpoint()
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("key"))
+    extra = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = docs.join(extra.union(repeated), row == F.col("key"), "left_anti").select(COLUMNS)
+    if repeated.isEmpty():
+        return kept
+    once = docs.withColumn("row", row).join(repeated, F.expr("row = key"), "left_semi").groupBy("row").agg(
+        F.first(F.struct(*COLUMNS)).alias("one"))
+    return kept.union(once.select("one.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark, each judged by its own text."""
     return remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(COLUMNS)
 
 
