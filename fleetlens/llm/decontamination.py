@@ -169,7 +169,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, percent: int = EDIT_P
 
     Each row is judged by its own text, so rows without a doc_id, and those that share one, don't affect each other.
     """
-    key = F.xxhash64("text")
+    key = F.xxhash64("doc_id", "text")
     bad = find_items(docs.select(key.alias("doc_id"), "text"), items, percent).select(F.col("doc_id").alias("found")).distinct()
     return docs.join(bad, key == F.col("found"), "left_anti")
 
