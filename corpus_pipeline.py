@@ -25,9 +25,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language of their own: null texts and those without letters.
 
-    Each row is judged by its own text, whatever its doc_id.
+    Each row is judged by its own text. Rows are told apart by doc_id and text together, which spreads copies over tasks.
     """
-    key = F.xxhash64("text")
+    key = F.xxhash64("doc_id", "text")
     found = identify_languages(docs.select(key.alias("doc_id"), "text", "lang"))
     rejected = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected"))
     return docs.where("text is not null").join(rejected.distinct(), key == F.col("rejected"), "left_anti").select(COLUMNS)
