@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.history import as_of_join
-from fleetlens.operators.joins import bounded_broadcast
 
 REFRESHER_PROGRAM = "SQLAgent - Generic Refresher"
 EXPECTED_COLLATION = "SQL_Latin1_General_CP1_CI_AS"
@@ -305,42 +304,44 @@ def policy_errors(facts: PolicyFacts, group: str = "ALL") -> DataFrame:
 # Scorecards
 # ---------------------------------------------------------------------------------------
 
-def latest_run_rows(evals: DataFrame) -> DataFrame:
+def policy_counts(evals: DataFrame) -> DataFrame:
+    """Passed and failed targets of each policy on each run: what the scorecards add up."""
+    return evals.groupBy("server", "run_ts", "config_group", "category", "policy").agg(
+        F.count_if(F.col("passed")).alias("passed"), F.count_if(~F.col("passed")).alias("failed"))
+
+
+def latest_run_rows(counts: DataFrame) -> DataFrame:
     """Rows of each (group, category)'s latest run date."""
-    d = evals.withColumn("_day", F.to_date("run_ts"))
-    last = d.groupBy("config_group", "category").agg(F.max("_day").alias("_day"))
-    return d.join(bounded_broadcast(last), ["config_group", "category", "_day"], "left_semi").drop("_day")
+    day = F.to_date("run_ts")
+    last = F.max(day).over(Window.partitionBy("config_group", "category"))
+    return counts.withColumn("_last", last).where(day == F.col("_last")).drop("_last")
 
 
-def _counts(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count_if(F.col("passed")).alias("passed"),
-                                 F.count_if(~F.col("passed")).alias("failed"))
+def _sums() -> list[Column]:
+    return [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("passed", "failed")]
 
 
-def compliance_gauge(evals: DataFrame) -> DataFrame:
+def compliance_gauge(counts: DataFrame) -> DataFrame:
     """Fleet gauge over the latest runs: passed, failed, total, percent, whole percent, green."""
-    c = latest_run_rows(evals).agg(F.count_if(F.col("passed")).alias("passed"),
-                                   F.count_if(~F.col("passed")).alias("failed"))
+    c = latest_run_rows(counts).agg(*_sums())
     total = F.col("passed") + F.col("failed")
     pct = F.when(total != 0, F.col("passed") * 100.0 / total)
     return c.select("passed", "failed", total.alias("total"), pct.alias("pct"),
                     F.floor(pct).cast("int").alias("whole_pct"), (F.floor(pct) > 89).alias("green"))
 
 
-def compliance_detail(evals: DataFrame) -> DataFrame:
+def compliance_detail(counts: DataFrame) -> DataFrame:
     """Pass and fail counts per category, group, run date and policy over the latest runs."""
-    d = latest_run_rows(evals).withColumn("run_date", F.date_format("run_ts", "MM/dd/yyyy"))
-    c = _counts(d, ["category", "config_group", "run_date", "policy"])
+    d = latest_run_rows(counts).withColumn("run_date", F.date_format("run_ts", "MM/dd/yyyy"))
+    c = d.groupBy("category", "config_group", "run_date", "policy").agg(*_sums())
     total = F.col("passed") + F.col("failed")
     return c.select("category", "config_group", "run_date", "policy", "passed", "failed",
                     total.alias("total"), (F.col("passed") * 100.0 / total).alias("pct"))
 
 
-def compliance_by_group(evals: DataFrame) -> DataFrame:
+def compliance_by_group(counts: DataFrame) -> DataFrame:
     """Pass and fail counts per group over the latest runs, plus a grand total (null group)."""
-    d = latest_run_rows(evals)
-    return d.rollup("config_group").agg(F.count_if(F.col("passed")).alias("passed"),
-                                        F.count_if(~F.col("passed")).alias("failed"))
+    return latest_run_rows(counts).rollup("config_group").agg(*_sums())
 
 
 def failed_targets(evals: DataFrame, policy: str, run_date) -> DataFrame:

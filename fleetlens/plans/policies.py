@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import policies
 from fleetlens.plans._common import history_dir, load, store
+from fleetlens.sources.sinks import staged
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> policies.PolicyFacts:
@@ -53,12 +54,15 @@ def policy_evaluation(spark: SparkSession, data_dir: str, group: str = "ALL", ca
 
     Results are written to an evaluation history partitioned by run date
     (rerunning a run replaces its results) and unevaluable (server, run, policy) triples to
-    an error table, and the job goes on.
+    an error table, and the job goes on. Counts per run and policy are kept beside them for the scorecards.
     """
     facts = facts_of(spark, data_dir)
     evals = policies.evaluate_policies(facts, group, category)
-    store(policies.policy_errors(facts, group), store_dir or history_dir(spark, data_dir), "policy_errors", "run_ts", ["server", "run_ts", "policy"])
-    return store(evals, store_dir or history_dir(spark, data_dir), "policy_evaluations", "run_ts", ["server", "run_ts", "policy"])
+    folder, keys = store_dir or history_dir(spark, data_dir), ["server", "run_ts", "policy"]
+    store(policies.policy_errors(facts, group), folder, "policy_errors", "run_ts", keys)
+    evals = store(evals, folder, "policy_evaluations", "run_ts", keys)
+    store(policies.policy_counts(evals), folder, "policy_counts", "run_ts", keys)
+    return evals
 
 
 def policy_errors(spark: SparkSession, data_dir: str, group: str = "ALL") -> DataFrame:
@@ -70,19 +74,29 @@ def _evals(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.evaluate_policies(facts_of(spark, data_dir))
 
 
-def compliance_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet compliance gauge over the latest run of each group and category."""
-    return policies.compliance_gauge(_evals(spark, data_dir))
+def _counts(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    """Counts per run and policy: those that the evaluation job keeps under ``store_dir``, else worked out anew."""
+    if store_dir:
+        return spark.read.parquet(f"{store_dir}/policy_counts")
+    return staged(policies.policy_counts(_evals(spark, data_dir)), "policy-counts")
 
 
-def compliance_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_gauge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fleet compliance gauge over the latest run of each group and category.
+
+    Like the other scorecards, it evaluates no policy where ``store_dir`` names the history of ``policy_evaluation``.
+    """
+    return policies.compliance_gauge(_counts(spark, data_dir, store_dir))
+
+
+def compliance_detail(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pass and fail counts per category, group, run date and policy."""
-    return policies.compliance_detail(_evals(spark, data_dir))
+    return policies.compliance_detail(_counts(spark, data_dir, store_dir))
 
 
-def compliance_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_by_group(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pass and fail counts per server group with a grand total."""
-    return policies.compliance_by_group(_evals(spark, data_dir))
+    return policies.compliance_by_group(_counts(spark, data_dir, store_dir))
 
 
 def failed_targets(spark: SparkSession, data_dir: str, policy: str = "full_backup",

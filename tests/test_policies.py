@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import policies as ops
 from fleetlens.plans import policies
 from fleetlens.sources.schemas import schema_of
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize("fn,sql", [
@@ -48,10 +48,10 @@ def test_gauge_threshold(spark):
     rows = [("S", dt.datetime(2026, 9, 1), "G", "C", "p", str(i), i >= 101) for i in range(1000)]
     evals = spark.createDataFrame(rows, "server string, run_ts timestamp_ntz, config_group string, "
                                         "category string, policy string, target string, passed boolean")
-    g = ops.compliance_gauge(evals).first()
+    g = ops.compliance_gauge(ops.policy_counts(evals)).first()
     assert (g.passed, g.failed, g.whole_pct, g.green) == (899, 101, 89, False)
     rows[100] = rows[100][:-1] + (True,)
-    g = ops.compliance_gauge(spark.createDataFrame(rows, evals.schema)).first()
+    g = ops.compliance_gauge(ops.policy_counts(spark.createDataFrame(rows, evals.schema))).first()
     assert (g.passed, g.whole_pct, g.green) == (900, 90, True)
 
 
@@ -100,3 +100,13 @@ def test_distributors_without_jobs_and_readings_after_the_run(spark):
         "server string, agent string, sample_ts timestamp_ntz, latency_ms long")
     r = ops.replication_latency(facts, runs, readings).first()
     assert (r.passed, r.slow_agents) == (False, "a (16 min)")
+
+
+def test_scorecards_of_stored_evaluations_evaluate_nothing(spark, sf_small, scratch_dir, monkeypatch):
+    cards = (policies.compliance_gauge, policies.compliance_detail, policies.compliance_by_group)
+    fresh = [[tuple(r) for r in card(spark, sf_small).collect()] for card in cards]
+    policies.policy_evaluation(spark, sf_small, store_dir=scratch_dir)
+    policies.policy_evaluation(spark, sf_small, category="Test", store_dir=scratch_dir)  # a rerun replaces its own counts only
+    monkeypatch.setattr(ops, "evaluate_policies", None)
+    for card, rows in zip(cards, fresh, strict=True):
+        assert_same_rows(card(spark, sf_small, store_dir=scratch_dir), rows)
