@@ -89,6 +89,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 system.move(f"{root}/{shard}.{name}{attempt}", f"{root}/{shard}.{name}")
             yield pa.RecordBatch.from_pydict({"shard": [shard], "n_docs": [len(offsets) - 1], "n_ids": [int(offsets[-1])],
                                               "width": [encoder.kind.itemsize]})
+        pa.default_memory_pool().release_unused()  # else the worker holds on to it through all later tasks
 
     system, root = _open(folder)
     system.create_dir(root)
