@@ -10,10 +10,12 @@ from __future__ import annotations
 import re
 import secrets
 from collections.abc import Callable, Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 from math import isqrt
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +25,24 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # dates are permuted within 1900 to 2099
 
 _ANY = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    # Marks of Indic and Thai vowels are part of names, though no letters to Python.
+    r"(?P<email>(?<![\w.+-])[\w.+\-̀-ͯऀ-෿ั-๎]+@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?P<iban>\b[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: \d{1,3})?)\b)"
     r"|(?P<secret>\b[0-9A-Fa-f]{32,64}\b|\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36,}|sk-\w{20,})\b)"
-    r"|(?P<date>\b\d{4}-\d\d-\d\d\b)"
+    r"|(?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d-\d\d-\d{4}|\d\d/\d\d/\d{4})(?![./-]?\d))"
     r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]))"
+    r"|(?P<ipv6>(?<![\w:])(?:[23][0-9A-Fa-f]{3}|[Ff][CDEcde][0-9A-Fa-f]{2}):(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{0,4}(?![\w:]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
-    r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
+    r"|(?P<card>(?<![\d-])[2-6](?:[ -]?\d){12,18}(?![\d-]))"
     r"|(?P<phone>(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?|\d{2,4}[ .-]\d{3,4}[ .-])\d{4}"
     r"|\+\d{8,15}|\+\d{1,3}[ .-]\d{7,12}|[2-9](?!11)[0-8]\d{8}(?!\.\d))(?![\w-]))")
+# How dates are read; a slashed one is month first where it can be.
+_DATE_FORMS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%d-%m-%Y", "%m/%d/%Y", "%d/%m/%Y")
 # Ten digits without punctuation are a phone number if they start with an area code: 2 to 9, 0 to 8, any, but not 211 to 911.
 _BARE_PHONE = re.compile(r"[2-9](?!11)[0-8]\d{8}")
 _MARK = re.compile(r"(?:AKIA|gh[pousr]_|sk-)?")
 # No match starts without one of these, so most texts are left after a quick look.
-_HINT = re.compile(r"@|\d\D{0,2}\d\D{0,2}\d|[0-9A-Fa-f]{32}|\bAKIA|\bsk-|\bgh[pousr]_")
+_HINT = re.compile(r"@|:[0-9A-Fa-f]{0,4}:|\d\D{0,2}\d\D{0,2}\d|[0-9A-Fa-f]{32}|\bAKIA|\bsk-|\bgh[pousr]_")
 
 
 def _shuffle(value: int, size: int, key: bytes, kind: str) -> int:
@@ -90,20 +97,60 @@ def _phone(text: str, key: bytes, move: Callable[..., int]) -> str:
             return _refill(text, new)
 
 
-def _card(text: str, key: bytes, move: Callable[..., int]) -> str:
-    """A valid card number stays valid, any other number invalid, so that the two never meet."""
+def _ssn(text: str, key: bytes, move: Callable[..., int]) -> str | None:
+    """Numbers that are given out: no part is all zeros, and the first is neither 666 nor above 899."""
+    def given_out(value: str) -> bool:
+        area, group, serial = value.split("-")
+        return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
+    if not given_out(text):
+        return None
+    while not given_out(text := _digits(text, key, "ssn", move)):
+        pass
+    return text
+
+
+def _card(text: str, key: bytes, move: Callable[..., int]) -> str | None:
+    """Numbers with a valid check digit; they keep their first digit, which names the kind of card."""
     digits = "".join(c for c in text if c.isdigit())
-    body = f"{move(int(digits[:-1]), 10 ** (len(digits) - 1), key, 'card'):0{len(digits) - 1}d}"
-    off = (int(digits[-1]) - int(luhn_digit(digits[:-1]))) % 10
-    return _refill(text, body + str((int(luhn_digit(body)) + off) % 10))
+    if luhn_digit(digits[:-1]) != digits[-1]:
+        return None
+    size = len(digits) - 2
+    body = digits[0] + f"{move(int(digits[1:-1]), 10**size, key, f'card{digits[0]}'):0{size}d}"
+    return _refill(text, body + luhn_digit(body))
+
+
+def _iban(text: str, key: bytes, move: Callable[..., int]) -> str | None:
+    """Account numbers with valid check digits; they keep their country."""
+    def check_digits(account: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in account + text[:2] + '00')) % 97:02d}"
+
+    account = text[4:].replace(" ", "")
+    if check_digits(account) != text[2:4]:
+        return None
+    account = _letters(account, key, f"iban{text[:2]}", move)
+    return _refill(text, text[:2] + check_digits(account) + account)
+
+
+def _read_date(text: str) -> tuple[str, date] | None:
+    for form in _DATE_FORMS:
+        try:
+            return form, datetime.strptime(text, form).date()
+        except ValueError:
+            pass
+    return None
 
 
 def _day(text: str, key: bytes, move: Callable[..., int]) -> str | None:
-    try:
-        offset = (date.fromisoformat(text) - FIRST_DAY).days
-    except ValueError:
+    """Dates keep the form they are written in, and one date gets the same pseudonym in nearly all forms."""
+    read = _read_date(text)
+    if read is None or not 0 <= (offset := (read[1] - FIRST_DAY).days) < DAYS:
         return None
-    return (FIRST_DAY + timedelta(move(offset, DAYS, key, "date"))).isoformat() if 0 <= offset < DAYS else None
+    while True:
+        offset = move(offset, DAYS, key, "date")
+        new = (FIRST_DAY + timedelta(offset)).strftime(read[0])
+        if _read_date(new)[0] == read[0]:  # else a slashed date would read as another one
+            return new
 
 
 def _address(text: str, key: bytes, move: Callable[..., int]) -> str | None:
@@ -113,14 +160,32 @@ def _address(text: str, key: bytes, move: Callable[..., int]) -> str | None:
     return ".".join(map(str, move(int.from_bytes(bytes(parts), "big"), 1 << 32, key, "ip").to_bytes(4, "big")))
 
 
+def _long_address(text: str, key: bytes, move: Callable[..., int]) -> str | None:
+    """Addresses keep their first group, which says of what sort they are."""
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    return text[:4] + _letters(text[4:], key, "ipv6", move)
+
+
+@lru_cache(1 << 14)
+def _like(character: str) -> str:
+    """Letters or digits of the same kind and script as one beyond ASCII: those of its block of 256 code points."""
+    if not character.isalnum():
+        return character
+    block, kind = ord(character) & ~255, category(character)
+    return "".join(c for c in map(chr, range(max(block, 128), block + 256)) if category(c) == kind)
+
+
 def _letters(text: str, key: bytes, kind: str, move: Callable[..., int]) -> str:
-    """Permute the ASCII letters and digits of a text as one number, each character within its own class.
+    """Permute the letters and digits of a text as one number, each character within its own class.
 
     Texts of hexadecimal digits stay such.
     """
-    last = 6 if re.fullmatch("[0-9A-Fa-f]+", text) else 26
+    last = 6 if re.fullmatch("[0-9A-Fa-f:]+", text) else 26
     classes = ("0123456789", "abcdefghijklmnopqrstuvwxyz"[:last], "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[:last])
-    own = [next((s for s in classes if c in s), c) for c in text]
+    own = [next((s for s in classes if c in s), c if c.isascii() else _like(c)) for c in text]
     value, size, out = 0, 1, []
     for c, among in zip(text, own, strict=True):
         value, size = value * len(among) + among.index(c), size * len(among)
@@ -135,24 +200,17 @@ def _letters(text: str, key: bytes, kind: str, move: Callable[..., int]) -> str:
 def replace_personal(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
     """Replace personal data in a text; return it with the number of values of each kind. back undoes it."""
     move, counts = (_unshuffle if back else _shuffle), {}
+    validated = {"date": _day, "ip": _address, "ipv6": _long_address, "ssn": _ssn, "card": _card, "iban": _iban, "phone": _phone}
 
     @lru_cache(1024)
     def pseudonym(kind: str, value: str) -> str | None:
-        if kind == "date":
-            return _day(value, key, move)
-        if kind == "ip":
-            return _address(value, key, move)
-        if kind == "card":
-            return _card(value, key, move)
-        if kind == "phone":
-            return _phone(value, key, move)
+        if kind in validated:
+            return validated[kind](value, key, move)
         if kind == "email":
             name, _, host = value.partition("@")
             return f"{_letters(name, key, 'email', move)}@{host}"
-        if kind == "secret":
-            mark = _MARK.match(value)[0]  # says whose token it is
-            return mark + _letters(value[len(mark) :], key, kind, move)
-        return _digits(value, key, kind, move)
+        mark = _MARK.match(value)[0]  # says whose token it is
+        return mark + _letters(value[len(mark) :], key, kind, move)
 
     def swap(match: re.Match) -> str:
         new = pseudonym(match.lastgroup, match[0])
@@ -167,10 +225,11 @@ def replace_personal(text: str, key: bytes, back: bool = False) -> tuple[str, di
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in each text: (doc_id, text, n_values, kinds), one row per row of docs.
 
-    Replaced are e-mail addresses (the name before the @), card-like numbers of 13 to 19 digits, phone and social
-    security numbers, ISO dates from 1900 to 2099, IPv4 addresses and access tokens. Ten digits without any punctuation
-    count as a phone number if they start with a valid North American area code. n_values counts them and kinds names
-    what was found, sorted and comma-joined. Numbers that are no real date or address stay. The length of a text and
+    Replaced are e-mail addresses (the name before the @, in any script), card numbers of 13 to 19 digits, account numbers
+    (IBAN), phone and social security numbers, dates from 1900 to 2099 in digits, IP addresses and access tokens. Cards,
+    accounts, dates, addresses and social security numbers are replaced only if they are valid. Ten digits without any
+    punctuation count as a phone number if they start with a valid North American area code. n_values counts them and kinds names
+    what was found, sorted and comma-joined. The length of a text and
     everything else in it stay too. Null texts stay null, with no values. Only doc_id and text of docs are read.
     """
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
