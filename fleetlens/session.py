@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import importlib.util
-import io
 import os
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,35 +62,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate tables inside the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return base.rstrip("/") + "/" + name + "-" + os.urandom(6).hex()
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
-
-    Only jobs with Python functions running in tasks need it. The package is zipped once per
-    application into the shared checkpoint folder and added to the context.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    import fleetlens
-    root = os.path.dirname(os.path.abspath(fleetlens.__file__))
-    if importlib.util.find_spec("fleetlens") is None:
-        return
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, names in os.walk(root):
-            for n in names:
-                if n.endswith(".py"):
-                    full = os.path.join(folder, n)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    target = scratch_path(spark, "fleetlens-package") + ".zip"
-    local = target.replace("file:", "")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with open(local, "wb") as fh:
-        fh.write(buf.getvalue())
-    sc.addPyFile(local)
-    _SHIPPED.add(sc.applicationId)

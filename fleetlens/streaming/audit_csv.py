@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetlens.streaming.archive import archive_options, load_and_archive
 
 PRINCIPAL_COLUMNS = ("capture_date", "server", "db_name", "name", "type")
 PERMISSION_COLUMNS = (*PRINCIPAL_COLUMNS, "state", "permission", "schema_name", "object_name", "column_name")
@@ -26,15 +29,13 @@ def start_load(spark: SparkSession, entity: str, landing_dir: str, store_dir: st
     """Start loading the new files of one entity; the query ends when all have been loaded.
 
     The stream's checkpoint beside the tables remembers loaded files, so a rerun takes new ones
-    only. With ``archive_dir``, Spark moves the files of a finished batch there once the next
-    batch starts.
+    only. With ``archive_dir``, Spark moves the files of a finished batch there, by load date, once
+    the next batch starts.
     """
     columns = ENTITIES[entity]
     reader = (spark.readStream.format("csv").schema(", ".join(f"{c} string" for c in columns)).options(**CSV_FORMAT)
               .option("emptyValue", "").option("nullValue", "\0")  # what an empty field reads as, apart from empty text
-              .option("multiLine", True).option("recursiveFileLookup", True))
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+              .option("multiLine", True).option("recursiveFileLookup", True).options(**archive_options(archive_dir)))
     rows = reader.load(f"{landing_dir}/entity={entity}")
     # A header line holds the column's name where every record has a date.
     rows = rows.where("not capture_date <=> 'capture_date'").withColumn("capture_date", F.col("capture_date").cast("date"))
@@ -43,9 +44,18 @@ def start_load(spark: SparkSession, entity: str, landing_dir: str, store_dir: st
 
 
 def load_audit_csv(spark: SparkSession, landing_dir: str, store_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Load all new files and return the rows of all stored tables, with null where an entity lacks a column."""
-    for query in [start_load(spark, entity, landing_dir, store_dir, archive_dir) for entity in ENTITIES]:
-        query.awaitTermination()
+    """Load all new files and return the rows of all stored tables, with null where an entity lacks a column.
+
+    With ``archive_dir``, loaded files then lie in its folder of the load date; the landing folder keeps an empty one.
+    """
+    def start() -> list[StreamingQuery]:
+        return [start_load(spark, entity, landing_dir, store_dir, archive_dir) for entity in ENTITIES]
+
+    if archive_dir:
+        load_and_archive(start, {f"{landing_dir}/entity={e}": spark.createDataFrame([], "capture_date string") for e in ENTITIES}, "csv")
+    else:
+        for query in start():
+            query.awaitTermination()
     loaded = None
     for entity, columns in ENTITIES.items():
         schema = "capture_date date, " + ", ".join(f"{c} string" for c in columns[1:])

@@ -1,7 +1,7 @@
 """Continuous blocking capture: chains and alerts per sample as session samples land.
 
 A sample is complete once the watermark on ``sample_ts`` passes it. A watermarked
-aggregation by sample (append mode, the watermark on the sample time cast to a zoned
+aggregation by session (append mode, the watermark on the sample time cast to a zoned
 timestamp in the session's UTC zone) releases each complete sample exactly once with all
 its rows; each micro-batch then runs the batch chain and alert operators on the released
 samples and writes both tables idempotently.
@@ -17,23 +17,21 @@ from pyspark.sql import functions as F
 from fleetlens.operators import blocking
 from fleetlens.streaming.sinks import batch_writer
 
-SESSION_COLUMNS = ["spid", "ecid", "status", "blocked", "wait_code", "wait_ms", "db_id", "login",
-                   "nt_domain", "nt_user", "host", "program", "command", "cpu_ms", "physical_io",
-                   "memory_pages", "open_tran", "is_system", "sql_handle", "sql_text", "input_buffer",
-                   "landed_ts"]
+SESSION_COLUMNS = ["status", "blocked", "wait_code", "wait_ms", "db_id", "login", "nt_domain", "nt_user", "host",
+                   "program", "command", "cpu_ms", "physical_io", "memory_pages", "open_tran", "is_system",
+                   "sql_handle", "sql_text", "input_buffer", "landed_ts"]
 
 
 def complete_samples(sessions: DataFrame, lateness: str = "3 hours") -> DataFrame:
-    """Release each sample's rows once, when the watermark has passed the sample."""
-    rows = F.collect_list(F.struct(*SESSION_COLUMNS)).alias("rows")
+    """The sessions of each sample, released once, when the watermark has passed the sample.
+
+    Each session waits in the state by itself, so a sample with very many sessions is spread
+    over all tasks; they share their sample's time and so come out in the same micro-batch.
+    """
     return (sessions.withColumn("event_ts", F.col("sample_ts").cast("timestamp"))
             .withWatermark("event_ts", lateness)
-            .groupBy("server", "run_id", "sample_ts", "event_ts").agg(rows))
-
-
-def explode_samples(samples: DataFrame) -> DataFrame:
-    return samples.select("server", "run_id", "sample_ts", F.explode("rows").alias("r")).select(
-        "server", "run_id", "sample_ts", "r.*")
+            .groupBy(*blocking.SESSION_KEY, "event_ts").agg(F.collect_list(F.struct(*SESSION_COLUMNS)).alias("deliveries"))
+            .select(*blocking.SESSION_KEY, F.col("deliveries")[0].alias("row")).select(*blocking.SESSION_KEY, "row.*"))
 
 
 def start_blocking_alerts(spark, source_dir: str, schema, db_snapshots: Callable[[], DataFrame], chains_dir: str,
@@ -57,8 +55,7 @@ def start_blocking_alerts(spark, source_dir: str, schema, db_snapshots: Callable
         batch.persist()
         chains = None
         try:
-            sessions = explode_samples(batch)
-            chains = blocking.blocking_chains(sessions, db_snapshots(), max_wait_ms).persist()
+            chains = blocking.blocking_chains(batch, db_snapshots(), max_wait_ms).persist()
             batch_writer(chains_dir, ["sample_date"],
                          lambda d: d.withColumn("sample_date", F.to_date("sample_ts")))(chains, batch_id)
             alerts = blocking.blocking_alerts(chains, ignore_programs, ignore_hosts, ignore_logins)

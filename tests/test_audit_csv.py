@@ -30,3 +30,21 @@ def test_files_load_once_with_their_values_intact(spark, scratch_dir):
     assert load() == sorted(expected, key=repr)
     _land(landing, "SqlUser", "late", "2026-09-02,S,d,u,SQL_USER\n")
     assert load() == sorted([*expected, ("SqlUser", "S", "d", "u", "SQL_USER", None)], key=repr)
+
+
+def test_loaded_files_move_to_the_archive(spark, scratch_dir):
+    landing, store, archive = (f"{scratch_dir}/{name}" for name in ("landing", "store", "archive"))
+
+    def files(folder):
+        return {name: os.path.getsize(f"{path}/{name}") for path, _, names in os.walk(folder) for name in names if name[0] not in "._"}
+
+    for entity in ENTITIES:
+        _land(landing, entity, f"first-{entity}", "")
+    _land(landing, "Login", "one", "2026-09-01,S,,n,SQL_LOGIN\n")
+    for late in (None, "two"):  # a rerun takes new files only, and archives them too
+        if late:
+            _land(landing, "Login", late, "2026-09-02,S,,n,SQL_LOGIN\n")
+        rows = load_audit_csv(spark, landing, store, archive).collect()
+        assert len(rows) == (2 if late else 1)
+        assert not any(files(landing).values())
+        assert {"one.csv", *([f"{late}.csv"] if late else [])} <= set(files(archive))
