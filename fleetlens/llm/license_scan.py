@@ -9,6 +9,7 @@ within a span about as long as the notice, so that a pair that comes again and a
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,36 @@ PHRASES = {
     "gpl": ["general public license"],
     "reserved": ["all rights reserved"],
 }
-# Longer notices that may also be quoted with small changes.
+# Licenses by the names that a line "SPDX-License-Identifier: name" gives them.
+IDENTIFIERS = ("agpl-3.0", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "bsl-1.0", "cc0-1.0", "cc-by-4.0", "cc-by-nc-4.0", "cc-by-sa-4.0",
+               "gpl-2.0", "gpl-3.0", "isc", "lgpl-2.1", "lgpl-3.0", "mit", "mpl-2.0", "unlicense", "zlib")
+# Longer notices that may also be quoted with small changes: what file headers say, and the sentences that tell a license's
+# text from others.
 NOTICES = {
-    "apache-2.0": ["licensed under the apache license version 2 0"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
-    "cc-by-nc": ["licensed under cc by nc 4 0"],
+    "agpl": ["gnu affero general public license"],
+    "apache-2.0": ["licensed under the apache license version 2 0",
+                   "you may not use this file except in compliance with the license"],
+    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted",
+            "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
+    "bsd-3-clause": ["may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "bsl-1.0": ["distributed under the boost software license version 1 0"],
+    "cc-by": ["licensed under a creative commons attribution"],
+    "cc-by-nc": ["licensed under cc by nc 4 0", "creative commons attribution noncommercial"],
+    "cc-by-sa": ["licensed under cc by sa 4 0", "creative commons attribution sharealike"],
+    "cc0-1.0": ["has waived all copyright and related or neighboring rights", "cc0 1 0 universal"],
+    "gpl": ["you can redistribute it and or modify it under the terms of the gnu general public license"],
     "gpl-3.0": ["this work is licensed under the gnu general public license version 3"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"],
+    "lgpl": ["gnu lesser general public license"],
     "mit": ["licensed under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software"],
+            "permission is hereby granted free of charge to any person obtaining a copy of this software",
+            "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
     "mpl-2.0": ["subject to the terms of the mozilla public license version 2 0"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "zlib": ["altered source versions must be plainly marked as such and must not be misrepresented as being the original software"],
 }
+for _name in IDENTIFIERS:
+    NOTICES.setdefault(_name, []).append("spdx license identifier " + " ".join(re.split("[-.]", _name)))
 MAX_SHIFT = 2  # words that may be added or left out between two parts of a notice
 MIN_COVERED = 0.75  # share of a notice's word pairs that has to be there
 MAX_LENGTH = 1.5  # words from the first to the last of these pairs, as a multiple of the notice's
@@ -83,8 +104,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, list[str]] | None = None,
     Returns doc_id, n_words, n_base (places where a phrase stands word for word), first_word and last_word (the smallest
     and largest word such a place starts at, from 0; null without one), base_labels, labels (with those of notices found
     whole or nearly so; both distinct, sorted and comma-joined, empty without any), score, the largest covered share of a
-    phrase or notice, and spans, where those notices stand: (first_word, last_word, label, covered), sorted. Words are runs of digits, letters and characters beyond ASCII, with A-Z as a-z. Null and
-    empty texts have no words. Only doc_id and text of docs are read.
+    phrase or notice, and spans, where those notices stand: (first_word, last_word, label, covered), sorted. Words are runs
+    of digits, letters and characters beyond ASCII, with A-Z as a-z. Null and empty texts have no words. Only doc_id and
+    text of docs are read.
     """
     known = notice_table(docs.sparkSession, PHRASES if phrases is None else phrases,
                          NOTICES if notices is None else notices)
