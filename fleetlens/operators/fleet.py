@@ -155,12 +155,6 @@ def server_registry(attempts: DataFrame) -> DataFrame:
         F.coalesce(F.col("error").rlike("(?i)Login failed"), F.lit(False)).alias("login_failed"))
 
 
-def registry_targets(registry: DataFrame) -> DataFrame:
-    """Servers to collect from: returned name (queried name if empty) with a known version."""
-    name = F.when(F.col("returned_name") == "", F.col("queried_name")).otherwise(F.col("returned_name"))
-    return registry.where(F.col("version") != "").select(name.alias("server")).distinct()
-
-
 def logical_disks(disks: DataFrame) -> DataFrame:
     """Fixed and network drives with size and free space in MB to two places."""
     mb = 1048576.0

@@ -58,8 +58,3 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
         r["_to"].isNull() | (lj[left_ts] < r["_to"])]
     out = lj.join(r, cond, "left")
     return out.select(lj["*"], *[r[prefix + v] for v in values]).drop("_day")
-
-
-def dedupe(df: DataFrame) -> DataFrame:
-    """Exact repeated rows count once."""
-    return df.dropDuplicates()
