@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import xml_escape, xml_unescape
+from fleetlens.operators.history import latest_rows
 from fleetlens.session import checkpoint_dir
-from fleetlens.sources.sinks import read_stored
+from fleetlens.sources.sinks import read_stored, staged
 
 # Name prefixes of built-in accounts and groups that are never expanded or audited as logins.
 BUILTIN_PREFIXES = ("NT AUTHORITY\\", "BUILTIN\\", "NT SERVICE\\")
@@ -175,18 +176,25 @@ def invalid_logins(principals: DataFrame) -> DataFrame:
                       ).where(F.col("status").isNotNull())
 
 
-def resolve_groups(principals: DataFrame) -> DataFrame:
+def resolve_groups(principals: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Group logins resolved before expansion: orphaned ones skipped, renamed ones followed to
     their directory name, and the local administrators group mapped to the host's group
     (``HOST\\Administrators``, host = server name before any backslash).
+
+    A clustered server has the administrators of every machine it may run on; ``nodes`` lists those as (server, node).
     """
     groups = server_logins(principals).where(F.col("principal_type") == "WINDOWS_GROUP").select(
         "capture_date", "server", F.col("principal_name").alias("login_name"), "sid")
     invalid = invalid_logins(principals).select("capture_date", "server", "login_name", "status",
                                                "directory_name")
     j = groups.join(invalid, ["capture_date", "server", "login_name"], "left")
-    host = F.split(F.col("server"), r"\\").getItem(0)
     is_admins = F.lower("login_name") == LOCAL_ADMINS.lower()
+    host = F.split(F.col("server"), r"\\").getItem(0)
+    if nodes is not None:
+        machines = nodes.groupBy("server").agg(F.collect_set("node").alias("_nodes"))  # a cluster has a few
+        j = j.join(machines, "server", "left").withColumn(
+            "_node", F.explode(F.when(is_admins & F.col("_nodes").isNotNull(), F.col("_nodes")).otherwise(F.array(host))))
+        host = F.col("_node")
     resolved = (F.when(is_admins, F.concat(host, F.lit("\\Administrators")))
                 .when(F.col("status") == "renamed", F.col("directory_name"))
                 .otherwise(F.col("login_name")))
@@ -455,6 +463,7 @@ ENTITY_KEYS = {
     "database_permission": ("grantee", ["server", "db_name", "state", "grantee", "permission", "member"]),
     "object_permission": ("grantee", ["server", "db_name", "grantee", "state", "permission",
                                       "schema_name", "object_name", "column_name", "member"]),
+    "owned_object": ("owner", ["server", "db_name", "owner", "object_name"]),
 }
 CHANGE_COLUMNS = ["entity", "server", "db_name", "name", "state", "permission", "schema_name",
                   "object_name", "column_name", "member", "change_type"]
@@ -549,3 +558,43 @@ def owned_objects(principals: DataFrame, catalog: DataFrame) -> DataFrame:
     u = users.join(latest, ["capture_date", "server", "db_name"]).withColumn("_s", F.lower("user_name"))
     return u.join(objs.withColumn("_s", F.lower("schema_name")), ["server", "db_name", "capture_ts", "_s"]).select(
         "capture_date", "server", "db_name", "user_name", "object_type", "schema_name", "object_name")
+
+
+def local_administrators(principals: DataFrame, groups: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """Accounts that hold a server through its login for local administrators: (capture_date, server, node, member).
+
+    ``groups`` are expanded directory groups, which include each machine's ``NODE\\Administrators``. A machine whose group
+    isn't in the directory stands for its members with the group's own name.
+    """
+    admins = resolve_groups(principals, nodes).where("resolution = 'local_administrators'").select(
+        "capture_date", "server", "resolved_group", F.lower("resolved_group").alias("_g"))
+    members = groups.select("capture_date", F.lower("group_name").alias("_g"), "member", (F.lower("member") == F.lower("group_name")).alias("_self"))
+    found = admins.join(members.where("not _self").drop("_self"), ["capture_date", "_g"], "left")
+    return found.select("capture_date", "server", F.substring_index("resolved_group", "\\", 1).alias("node"),
+                        F.coalesce("member", "resolved_group").alias("member")).distinct()
+
+
+def login_usage(logins: DataFrame, session_samples: DataFrame) -> DataFrame:
+    """When each login was last used, by itself or by an account of its group.
+
+    Returns (server, login_name, accounts, active_accounts, sessions, first_used, last_used) for the logins at each server's
+    latest capture in ``logins``, the expanded login listing. Sessions of all times count, except the engine's own.
+    """
+    members = latest_rows(logins, ["server"], "capture_date").select(
+        "server", "login_name", F.lower("member").alias("account")).distinct()
+    # Few sets of accounts share a session (nearly all hold one), so sessions are counted before they meet the logins.
+    sessions = session_samples.where("not is_system and login is not null").groupBy("server", "run_id", "sample_ts", "spid").agg(
+        F.array_sort(F.collect_set(F.lower("login"))).alias("accounts"))
+    used = staged(sessions.groupBy("server", "accounts").agg(
+        F.count(F.lit(1)).alias("n"), F.min("sample_ts").alias("first"), F.max("sample_ts").alias("last")), "used-accounts")
+    matched = staged(members.join(used.withColumn("account", F.explode("accounts")), ["server", "account"], "left"), "login-usage")
+    accounts = matched.groupBy("server", "login_name").agg(
+        F.count_distinct("account").alias("accounts"),
+        F.count_distinct(F.when(F.col("n").isNotNull(), F.col("account"))).alias("active_accounts"),
+        F.min("first").alias("first_used"), F.max("last").alias("last_used"))
+    # A session seen under several accounts of one group counts once.
+    totals = matched.where("n is not null").select("server", "login_name", "accounts", "n").distinct().groupBy(
+        "server", "login_name").agg(F.sum("n").alias("sessions"))
+    return accounts.join(totals, ["server", "login_name"], "left").select(
+        "server", "login_name", "accounts", "active_accounts", F.coalesce("sessions", F.lit(0)).alias("sessions"),
+        "first_used", "last_used")

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import blank_if_null, name_key
 from fleetlens.operators.history import as_of_join
+from fleetlens.sources.sinks import staged
 
 SAMPLE_KEY = ["server", "run_id", "sample_ts"]
 SESSION_KEY = SAMPLE_KEY + ["spid", "ecid"]
@@ -269,3 +270,37 @@ def table_references(texts: DataFrame, text_col: str = "sql_text") -> DataFrame:
         F.when(F.col("_n") >= 2, F.element_at("_p", -2)).alias("schema_name"),
         F.when(F.col("_n") >= 1, F.element_at("_p", -1)).alias("object_name"),
         alias.alias("alias"))
+
+
+# How a statement's text is reduced to its shape, in this order. Possessive repeats keep long texts in linear time.
+SHAPE_STEPS = (
+    (r"(?:(?<![\p{L}\p{N}_@#$])[Nn])?(?:'[^']*+')++", "?"),  # string literals; a doubled quote joins two of them
+    (r"(?<![\p{L}\p{N}_@#$])[0-9]++(?:\.[0-9]++)?+", "?"),
+    (r"\?(?:[ \t\r\n]*+,[ \t\r\n]*+\?)++", "?"),  # lists of values
+    (r"[ \t\r\n]++", " "),
+)
+
+
+def statement_shape(text: Column | str) -> Column:
+    """A statement in lower case with ``?`` for each literal or list of literals, and single blanks."""
+    shape = F.col(text) if isinstance(text, str) else text
+    for pattern, mark in SHAPE_STEPS:
+        shape = F.regexp_replace(shape, pattern, mark)
+    return F.lower(F.trim(shape))
+
+
+def statement_workload(session_samples: DataFrame) -> DataFrame:
+    """How often each shape of statement was seen running, per server and database.
+
+    Returns (server, db_id, shape, sightings, blocked, max_wait_ms, first_seen, last_seen, share). A sighting is one session
+    in one sample, however many rows it has there; share is that of the server's sightings.
+    """
+    rows = session_samples.where("not is_system and sql_text is not null").withColumn("shape", statement_shape("sql_text"))
+    waits = F.coalesce((F.col("blocked") != 0) & (F.col("blocked") != F.col("spid")), F.lit(False))
+    sessions = rows.groupBy("server", "db_id", "shape", "run_id", "sample_ts", "spid").agg(
+        F.max(waits).alias("waits"), F.max("wait_ms").alias("wait_ms"))
+    shapes = staged(sessions.groupBy("server", "db_id", "shape").agg(
+        F.count(F.lit(1)).alias("sightings"), F.count_if("waits").alias("blocked"), F.max("wait_ms").alias("max_wait_ms"),
+        F.min("sample_ts").alias("first_seen"), F.max("sample_ts").alias("last_seen")), "shapes")
+    totals = shapes.groupBy("server").agg(F.sum("sightings").alias("_all"))
+    return shapes.join(totals, "server").withColumn("share", F.col("sightings") / F.col("_all")).drop("_all")

@@ -219,3 +219,27 @@ def setting_history(db_snapshots: DataFrame) -> DataFrame:
     return periods.select(
         "server", "db_id", "valid_from", F.col("l._next").alias("valid_to"), "last_seen", "captures",
         F.expr("case when l._next is null then null when l._stays then 'changed' else 'missing' end").alias("ended"), "l.s.*")
+
+
+def counted_instances(counter_samples: DataFrame) -> DataFrame:
+    """Engine instances whose performance counters were read: (instance, last_found), names in upper case.
+
+    The categories of a default instance begin with ``SQLServer:``, those of a named one with ``MSSQL$NAME:``.
+    """
+    seen = counter_samples.groupBy("machine", "category").agg(F.max("sample_ts").alias("last_found"))
+    named = F.regexp_extract("category", r"(?i)^MSSQL\$([^:]+):", 1)
+    instance = F.when(F.lower("category").startswith("sqlserver:"), F.col("machine")).when(
+        named != "", F.concat("machine", F.lit("\\"), named))
+    return seen.select(F.upper(instance).alias("instance"), "last_found").where("instance is not null").groupBy("instance").agg(
+        F.max("last_found").alias("last_found"))
+
+
+def instance_coverage(found: DataFrame, db_snapshots: DataFrame) -> DataFrame:
+    """Running instances set against those whose databases are captured: (instance, last_found, last_collected, status).
+
+    ``unmonitored`` instances run without being captured, ``missing`` ones are captured but were never found running.
+    """
+    collected = db_snapshots.where("server is not null").groupBy(F.upper("server").alias("instance")).agg(
+        F.max("capture_ts").alias("last_collected"))
+    status = F.when(F.col("last_collected").isNull(), "unmonitored").when(F.col("last_found").isNull(), "missing").otherwise("collected")
+    return found.join(collected, "instance", "full").select("instance", "last_found", "last_collected", status.alias("status"))

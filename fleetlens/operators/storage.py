@@ -15,6 +15,7 @@ from fleetlens.operators.joins import bounded_broadcast
 
 CAPTURE_OBJECT = ["server", "capture_ts", "db_name", "object_id"]
 INDEX_KEY = CAPTURE_OBJECT + ["index_id"]
+PAGE_BYTES = 8192
 
 
 def _mb(pages: Column) -> Column:
@@ -348,3 +349,25 @@ def backup_status(db_snapshots: DataFrame, backups: DataFrame, as_of=None) -> Da
     return out.select("server", "db_name", "recovery_model", "last_full", "last_diff", "last_log",
                       age("last_full").alias("full_age_days"), age("last_diff").alias("diff_age_days"),
                       age("last_log").alias("log_age_days"))
+
+
+def drive_growth_headroom(file_samples: DataFrame) -> DataFrame:
+    """Free space that each drive needs for all its database files to grow once more: (host, drive, files, full_files, growth_bytes).
+
+    Each server counts with its latest run, and each file there with its last sample; all instances of a host share its
+    drives. A file's next growth stops at its maximum size; full_files can't grow at all. Files on a share or another path
+    without a drive letter are left out.
+    """
+    latest = file_samples.groupBy("server").agg(F.max(F.struct("sample_ts", "run_id")).alias("_last")).select(
+        "server", F.col("_last.run_id").alias("run_id"))
+    fields = ["sample_ts", "physical_path", "size_pages", "max_size_pages", "growth", "is_percent_growth"]
+    files = file_samples.join(latest, ["server", "run_id"], "left_semi").groupBy("server", "db_id", "file_id").agg(
+        F.max(F.struct(*fields)).alias("f")).select("server", "f.*")
+    step = F.expr("case when is_percent_growth then size_pages * growth div 100 else growth end")
+    room = F.when(F.col("max_size_pages") > 0, F.col("max_size_pages") - F.col("size_pages"))
+    growth = F.greatest(F.least(step, room), F.lit(0)).cast("bigint")  # least() passes over a missing limit
+    placed = files.select(F.upper(F.substring_index("server", "\\", 1)).alias("host"),
+                          F.upper(F.regexp_extract("physical_path", "^[A-Za-z]:", 0)).alias("drive"), growth.alias("_growth"))
+    return placed.where("drive != ''").groupBy("host", "drive").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("_growth") == 0).alias("full_files"),
+        (F.sum("_growth") * PAGE_BYTES).alias("growth_bytes"))

@@ -243,6 +243,33 @@ def member_footprint(spark: SparkSession, data_dir: str, capture=None, level: st
     return access.member_footprint(lst.login if level == "server" else lst.user, level)
 
 
+def login_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each login of a server's latest capture was last used, and by how many of its accounts.
+
+    Only the captures that are some server's latest one are expanded.
+    """
+    logins = access.server_logins(load(spark, data_dir, "principals"))
+    latest = logins.groupBy("server").agg(F.max("capture_date").alias("d")).select("d").distinct().collect()
+    members = staged(_listings(spark, data_dir, captures=[r["d"] for r in latest]).login, "logins")
+    return access.login_usage(members, load(spark, data_dir, "session_samples"))
+
+
+def local_administrators(principals: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """Who holds each server through its login for local administrators, with the groups of every cluster node expanded."""
+    return access.local_administrators(principals, access.group_members(principals), nodes)
+
+
+def owned_object_changes(owned: DataFrame, capture1=None, capture2=None) -> DataFrame:
+    """What a database user owns in exactly one of two captures (the two latest by default), marked added or removed.
+
+    ``owned``: (capture_date, server, db_name, owner, object_name). Returns (server, db_name, owner, object_name, change_type).
+    """
+    newer = capture2 if capture2 is not None else _latest(owned)
+    older = capture1 if capture1 is not None else _latest(owned, before=newer)
+    return access.access_changes(owned, "owned_object", older, newer).select(
+        "server", "db_name", F.col("name").alias("owner"), "object_name", "change_type")
+
+
 # DuckDB statements. The closure uses a recursive CTE with UNION, which ends on cycles.
 
 GROUP_MEMBERS_SQL = r"""
@@ -423,3 +450,15 @@ WHERE NOT EXISTS (SELECT 1 FROM d WHERE (g.capture_date, g.server, g.member, g.p
   AND g.db_name IS NOT DISTINCT FROM d.db_name AND g.schema_name IS NOT DISTINCT FROM d.schema_name
   AND g.object_name IS NOT DISTINCT FROM d.object_name AND g.column_name IS NOT DISTINCT FROM d.column_name)
 """
+
+
+LOGIN_USAGE_SQL = r"""
+WITH lm AS (""" + LOGIN_MEMBERS_SQL + r"""),
+m AS (SELECT DISTINCT server, login_name, lower(member) AS account FROM lm
+      WHERE capture_date = (SELECT max(x.capture_date) FROM lm x WHERE x.server = lm.server)),
+s AS (SELECT DISTINCT server, run_id, sample_ts, spid, lower(login) AS account FROM session_samples WHERE NOT is_system)
+SELECT m.server, m.login_name, count(DISTINCT m.account) AS accounts, count(DISTINCT s.account) AS active_accounts,
+       count(DISTINCT (s.run_id, s.sample_ts, s.spid)) FILTER (s.account IS NOT NULL) AS sessions,
+       min(s.sample_ts) AS first_used, max(s.sample_ts) AS last_used
+FROM m LEFT JOIN s ON s.server = m.server AND s.account = m.account GROUP BY ALL
+"""

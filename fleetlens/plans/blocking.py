@@ -84,6 +84,13 @@ def distinct_logins_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SESSIONS_ONCE = "(SELECT DISTINCT ON (server, run_id, sample_ts, spid, ecid) * FROM session_samples)"
 
+def statement_workload(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whole workload-profile job: how often each shape of statement runs and waits, stored per server."""
+    samples = load(spark, data_dir, "session_samples")
+    return store(blocking.statement_workload(samples), store_dir or history_dir(spark, data_dir), "statement_workload",
+                 "last_seen", ["server"], samples)
+
+
 BLOCKED_SESSIONS_SQL = f"""
 SELECT server, run_id, sample_ts, spid, ecid, blocked, wait_ms, wait_code, login, host,
        program, db_id, sql_text

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import fleet
 from fleetlens.plans._common import history_dir, load, store
@@ -56,6 +57,17 @@ def capture_values(spark: SparkSession, data_dir: str, level: str = "date", capt
     return fleet.capture_values(load(spark, data_dir, "permissions"), level, capture, server)
 
 
+def instance_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whole coverage job: running engine instances set against those whose databases are captured, stored as a table
+    in which each instance has one row, by the day it was last seen.
+    """
+    found = fleet.counted_instances(load(spark, data_dir, "counter_samples"))
+    coverage = fleet.instance_coverage(found, load(spark, data_dir, "db_snapshots")).withColumn(
+        "seen_date", F.to_date(F.greatest("last_found", "last_collected")))
+    return store(coverage, store_dir or history_dir(spark, data_dir), "instance_coverage", "seen_date", ["instance"],
+                 partition_col="seen_date").drop("seen_date")
+
+
 LATEST_DATABASE_SNAPSHOT_SQL = """
 SELECT DISTINCT server, capture_ts, db_id, db_name, status, recovery_model, owner, "collation",
        compatibility_level, is_system, is_read_only, server_group
@@ -119,3 +131,14 @@ SELECT server, db_id, min(capture_ts) AS valid_from, (SELECT next_ts FROM c WHER
        any_value(is_auto_close_on) AS is_auto_close_on, any_value(is_auto_shrink_on) AS is_auto_shrink_on
 FROM g GROUP BY server, db_id, s, run
 """
+
+
+INSTANCE_COVERAGE_SQL = r"""
+WITH c AS (SELECT upper(CASE WHEN lower(category) LIKE 'sqlserver:%' THEN machine
+                             ELSE machine || '\' || nullif(regexp_extract(category, '^MSSQL\$([^:]+):', 1, 'i'), '') END) AS instance,
+                  max(sample_ts) AS last_found FROM counter_samples GROUP BY 1 HAVING instance IS NOT NULL),
+d AS (SELECT upper(server) AS instance, max(capture_ts) AS last_collected FROM db_snapshots GROUP BY 1)
+SELECT instance, last_found, last_collected,
+       CASE WHEN last_collected IS NULL THEN 'unmonitored' WHEN last_found IS NULL THEN 'missing' ELSE 'collected' END AS status
+FROM c FULL JOIN d USING (instance)
+"""

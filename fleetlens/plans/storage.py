@@ -127,6 +127,11 @@ def backup_status(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
                                  load(spark, data_dir, "backups"), as_of)
 
 
+def drive_growth_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free space that each drive needs so that all its database files can grow once more."""
+    return storage.drive_growth_headroom(load(spark, data_dir, "file_samples"))
+
+
 TABLE_SPACE_SQL = """
 SELECT server, capture_ts, db_name, object_id, max(schema_name) AS schema_name,
        max(table_name) AS table_name,
@@ -277,3 +282,16 @@ FROM k WHERE NOT EXISTS (
   SELECT 1 FROM s WHERE s.server = k.server AND s.db_name = k.db_name AND s.object_id = k.object_id AND s.is_index_created
     AND list_sort(s.columns[1:len(list_distinct(k.columns))]) = list_sort(list_distinct(k.columns)))
 """
+
+
+DRIVE_GROWTH_HEADROOM_SQL = r"""
+WITH r AS (SELECT server, arg_max(run_id, (sample_ts, run_id)) AS run_id FROM file_samples GROUP BY server),
+f AS (SELECT DISTINCT ON (server, db_id, file_id) * FROM file_samples SEMI JOIN r USING (server, run_id)
+      ORDER BY server, db_id, file_id, sample_ts DESC),
+g AS (SELECT upper(split_part(server, '\', 1)) AS host, upper(regexp_extract(physical_path, '^[A-Za-z]:')) AS drive,
+             CASE WHEN is_percent_growth THEN size_pages * growth // 100 ELSE growth END AS step,
+             CASE WHEN max_size_pages > 0 THEN max_size_pages - size_pages END AS room FROM f),
+n AS (SELECT host, drive, greatest(0, least(step, coalesce(room, step))) AS pages FROM g WHERE drive <> '')
+SELECT host, drive, count(*) AS files, count(*) FILTER (pages = 0) AS full_files, (sum(pages) * 8192)::BIGINT AS growth_bytes
+FROM n GROUP BY host, drive
+"""

@@ -78,6 +78,7 @@ def test_public_roles_hold_everyone(spark):
 
 
 @pytest.mark.parametrize("fn,sql", [
+    (access.login_usage, access.LOGIN_USAGE_SQL),
     (access.group_members, access.GROUP_MEMBERS_SQL),
     (access.invalid_logins, access.INVALID_LOGINS_SQL),
     (access.login_members, access.LOGIN_MEMBERS_SQL),
@@ -216,3 +217,53 @@ def test_expansions_are_kept_for_unchanged_scopes(spark, scratch_dir, monkeypatc
     second = [(2, "a", "x"), (2, "b", "z"), (2, None, "y")]  # only b changed
     assert expand(second) == whole(second)
     assert expanded == [2, 1]
+
+
+def test_local_administrators_of_every_node(spark):
+    admins = dict(scope="SERVER", principal_name="BUILTIN\\Administrators", principal_type="WINDOWS_GROUP", sid="b")
+    group = dict(scope="DIRECTORY", principal_type="WINDOWS_GROUP")
+    p = _principals(spark, [
+        admins | dict(server="C\\X"), admins | dict(server="H"), dict(scope="SERVER", server="N", principal_name="sa", principal_type="SQL_LOGIN"),
+        group | dict(principal_name="c1\\Administrators", members=["DOM\\ops", "DOM\\a"]),
+        group | dict(principal_name="DOM\\ops", members=["DOM\\b"])])
+    nodes = spark.createDataFrame([("C\\X", "C1"), ("C\\X", "C2"), ("C\\X", "C1")], "server string, node string")
+    got = sorted(tuple(r)[1:] for r in access.local_administrators(p, nodes).collect())
+    # Machines without a group in the directory stand for their members.
+    assert got == [("C\\X", "C1", "DOM\\a"), ("C\\X", "C1", "DOM\\b"), ("C\\X", "C2", "C2\\Administrators"), ("H", "H", "H\\Administrators")]
+    assert {r.node for r in access.local_administrators(p).collect()} == {"C", "H"}
+
+
+def test_groups_are_resolved_before_expansion(spark):
+    login = dict(scope="SERVER", server="H\\I", principal_type="WINDOWS_GROUP")
+    p = _principals(spark, [
+        login | dict(principal_name="DOM\\gone", sid="1"), login | dict(principal_name="DOM\\old", sid="2"),
+        login | dict(principal_name="DOM\\same", sid="3"), login | dict(principal_name="builtin\\administrators", sid="4"),
+        dict(scope="DIRECTORY", principal_name="DOM\\new", principal_type="WINDOWS_GROUP", sid="2"),
+        dict(scope="DIRECTORY", principal_name="DOM\\same", principal_type="WINDOWS_GROUP", sid="3")])
+    got = sorted((r.login_name, r.resolved_group, r.resolution) for r in ops.resolve_groups(p).collect())
+    assert got == [("DOM\\old", "DOM\\new", "renamed"), ("DOM\\same", "DOM\\same", "as_is"),
+                   ("builtin\\administrators", "H\\Administrators", "local_administrators")]
+
+
+def test_login_usage_counts_a_session_of_two_accounts_once(spark):
+    logins = spark.createDataFrame([(D, "S", "g", "DOM\\A"), (D, "S", "g", "b"), (D, "S", "g", "B"), (D, "S", "idle", "c"),
+                                    (D - dt.timedelta(7), "S", "dropped", "b")], "capture_date date, server string, login_name string, member string")
+    t = dt.datetime(2026, 9, 8)
+    samples = spark.createDataFrame(
+        [("S", 1, t, 51, "dom\\a", False), ("S", 1, t, 51, "B", False), ("S", 1, t, 51, "B", False), ("S", 2, t, 51, "b", False),
+         ("S", 2, t, 9, "b", True), ("T", 1, t, 51, "c", False)],
+        "server string, run_id bigint, sample_ts timestamp_ntz, spid int, login string, is_system boolean")
+    assert sorted(tuple(r) for r in ops.login_usage(logins, samples).collect()) == [
+        ("S", "g", 2, 2, 2, t, t), ("S", "idle", 1, 0, 0, None, None)]
+
+
+def test_owner_changes(spark):
+    older, newer = D, D + dt.timedelta(7)
+    owned = spark.createDataFrame([(older, "S", "d", "a", "moved"), (newer, "S", "d", "b", "moved"), (older, "S", "d", "a", "stays"),
+                                   (newer, "S", "d", "a", "stays"), (newer, "S", "d", "a", "stays")],
+                                  "capture_date date, server string, db_name string, owner string, object_name string")
+    changes = lambda *captures: sorted(tuple(r)[2:] for r in access.owned_object_changes(owned, *captures).collect())
+    assert changes() == [("a", "moved", "removed"), ("b", "moved", "added")]
+    assert changes(newer, older) == [("a", "moved", "added"), ("b", "moved", "removed")]
+    assert changes(newer, newer) == []
+    assert changes(dt.date(2020, 1, 1), older) == [("a", "moved", "added"), ("a", "stays", "added")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import blocking as ops
@@ -126,3 +127,68 @@ def test_distinct_logins_close_to_exact(spark, sf_mid):
     j = approx.join(exact, ["server", "day"])
     bad = j.where(F.abs(F.col("logins") - F.col("exact")) > F.greatest(F.lit(1.0), F.col("exact") * 0.05))
     assert bad.count() == 0 and j.count() == approx.count()
+
+
+def _plain_shape(text: str) -> str:
+    """The shape of a statement, found character by character."""
+    word = lambda c: c.isalnum() or c in "_@#$"
+    out, i = "", 0
+    while i < len(text):
+        end = text.find("'", i + 1) if text[i] == "'" else -1
+        while end >= 0 and text[end + 1 : end + 2] == "'" and text.find("'", end + 2) >= 0:
+            end = text.find("'", end + 2)
+        if end >= 0:
+            if out[-1:] in ("n", "N") and not (len(out) > 1 and word(out[-2])) and text[i - 1] in "nN":
+                out = out[:-1]
+            out, i = out + "?", end + 1
+        else:
+            out, i = out + text[i], i + 1
+    text, out, i = out, "", 0
+    while i < len(text):
+        end = i
+        if text[i] in "0123456789" and not (i and word(text[i - 1])):
+            while text[end : end + 1] and text[end] in "0123456789":
+                end += 1
+            if text[end : end + 1] == "." and text[end + 1 : end + 2] and text[end + 1] in "0123456789":
+                end += 1
+                while text[end : end + 1] and text[end] in "0123456789":
+                    end += 1
+        out, i = (out + "?", end) if end > i else (out + text[i], i + 1)
+    parts = out.split(",")
+    joined = parts[0]
+    for part in parts[1:]:
+        bare = part.lstrip(" \t\r\n")
+        if joined.rstrip(" \t\r\n").endswith("?") and bare.startswith("?"):
+            joined = joined.rstrip(" \t\r\n") + bare[1:]
+        else:
+            joined += "," + part
+    for blank in "\t\r\n":
+        joined = joined.replace(blank, " ")
+    return " ".join(p for p in joined.split(" ") if p).lower()
+
+
+def test_statement_shapes(spark):
+    cases = {
+        "SELECT  *\r\nFROM t1 WHERE a = N'it''s' AND b IN (1, 2.5,\n'x')": "select * from t1 where a = ? and b in (?)",
+        "exec p @p1 = 5, @n=N'', @b=-3": "exec p @p1 = ?, @n=?, @b=-?",
+        "select columN'x', 'a' 'b', #t5, 0x1F": "select column? ?, #t5, ?x1f",
+        "open 'text": "open 'text", "a = 'x''": "a = ?'", " ": "",
+        "in (" + "1," * 50_000 + "2) and x = '" + "it''s " * 50_000 + "'": "in (?) and x = ?"}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", ops.statement_shape("t").alias("s")).collect()
+    assert {r.t: r.s for r in rows} == cases
+    assert all(_plain_shape(t) == s for t, s in cases.items())
+
+
+def test_workload_equals_plain_counting(spark, sf_small):
+    rows = spark.read.parquet(f"{sf_small}/session_samples.parquet").where("not is_system and sql_text is not null").collect()
+    seen = {}
+    for r in rows:
+        session = seen.setdefault((r.server, r.db_id, _plain_shape(r.sql_text)), {}).setdefault((r.run_id, r.sample_ts, r.spid), [False, 0])
+        session[0] |= r.blocked not in (0, r.spid)
+        session[1] = max(session[1], r.wait_ms or 0)
+    want = {k: (len(v), sum(b for b, _ in v.values()), max(w for _, w in v.values()), min(t for _, t, _ in v), max(t for _, t, _ in v))
+            for k, v in seen.items()}
+    got = blocking.statement_workload(spark, sf_small).collect()
+    assert {(r.server, r.db_id, r.shape): tuple(r)[3:8] for r in got} == want and len(got) == len(want)
+    for server in {r.server for r in got}:
+        assert sum(r.share for r in got if r.server == server) == pytest.approx(1)

@@ -16,6 +16,7 @@ from tests.conftest import assert_matches_sql
     (inventory.database_setting_history, inventory.DATABASE_SETTING_HISTORY_SQL),
     (inventory.target_servers, inventory.TARGET_SERVERS_SQL),
     (inventory.capture_values, inventory.CAPTURE_VALUES_SQL),
+    (inventory.instance_coverage, inventory.INSTANCE_COVERAGE_SQL),
 ])
 def test_inventory_matches_sql(spark, sf_mid, fn, sql):
     assert_matches_sql(fn(spark, sf_mid), sf_mid, sql)

@@ -24,6 +24,7 @@ from tests.conftest import assert_matches_sql
     (storage.unindexed_foreign_keys, storage.UNINDEXED_FOREIGN_KEYS_SQL),
     (storage.file_space, storage.FILE_SPACE_SQL),
     (storage.file_growth_by_day, storage.FILE_GROWTH_BY_DAY_SQL),
+    (storage.drive_growth_headroom, storage.DRIVE_GROWTH_HEADROOM_SQL),
     (storage.backup_status, storage.BACKUP_STATUS_SQL),
     (storage.expired_backup_files, storage.EXPIRED_BACKUP_FILES_SQL),
 ])
@@ -125,3 +126,16 @@ def test_file_history_is_stored_and_merged_again(spark, sf_small, scratch_dir):
     first = sorted(map(str, storage.file_history_upsert(spark, sf_small, scratch_dir).collect()))
     assert first == sorted(map(str, storage.file_history_upsert(spark, sf_small, scratch_dir).collect()))
     assert spark.read.parquet(scratch_dir + "/file_history").count() == len(first) > 0
+
+
+def test_growth_stops_at_the_maximum_and_counts_the_latest_run(spark):
+    old, new = dt.datetime(2026, 9, 1), dt.datetime(2026, 9, 2)
+    rows = [("H\\A", 1, old, 9, "c:\\gone.mdf", 100, -1, 5, False),  # not in the latest run
+            ("H\\A", 2, old, 1, "c:\\a.mdf", 100, -1, 50, False),
+            ("H\\A", 2, new, 1, "c:\\a.mdf", 155, -1, 10, True),
+            ("H\\A", 2, new, 2, "C:\\b.ldf", 95, 100, 10, False),
+            ("h", 7, new, 1, "C:\\full.mdf", 100, 100, 10, False),
+            ("h", 7, new, 2, "\\\\share\\x.mdf", 100, -1, 10, False)]
+    files = spark.createDataFrame([(*r[:3], 1, *r[3:]) for r in rows], "server string, run_id bigint, sample_ts timestamp_ntz, db_id int, "
+                                  "file_id int, physical_path string, size_pages bigint, max_size_pages bigint, growth int, is_percent_growth boolean")
+    assert [tuple(r) for r in ops.drive_growth_headroom(files).collect()] == [("H", "C:", 3, 1, (15 + 5) * 8192)]
