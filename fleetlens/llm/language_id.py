@@ -112,7 +112,7 @@ def train_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     chosen = F.lit(False)
     for lang, count in sizes.items():
         share = min(1.0, sample / len(sizes) / count)
-        chosen = chosen | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+        chosen = chosen | ((F.col("lang") == lang) & sampled(F.col("doc_id"), share))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,6 +145,12 @@ def predict_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def sampled(key: Column, share: float) -> Column:
+    """Whether a row is in a sample of about that share of all keys, by two hashes that also tell billions of keys apart."""
+    coarse, fine = (F.pmod(F.xxhash64(key, *salt), F.lit(1_000_000)) for salt in ((), (F.lit(1),)))
+    return coarse * 1_000_000 + fine < int(share * 10**12)
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to a fold, by the checksum of its id; false without an id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
