@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision: many fallible voters, a model of their errors, and a classifier trained on it.
 
-Voters are lexicons and patterns: a short list of abusive words, and groups of terms that labelled toxic documents hold
-far more often than others, of whole words and of word beginnings. A generative model estimates from the votes on all
+Voters are lexicons and patterns: a short list of abusive words; patterns of threats, dismissals, disguised swearing,
+insults to the reader and shouting; and groups of terms that labelled toxic documents hold far more often than others, of
+whole words and of word beginnings. Only the last ones are drawn from labels. A generative model estimates from the votes on all
 documents how often each voter is right, discounting voters that repeat each other, and turns the votes on a document
 into a probability. A linear classifier then learns those probabilities from the terms themselves.
 """
@@ -12,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.language_id import held_out
+from fleetlens.llm.language_id import held_out, sampled
 from fleetlens.llm.linear import train_logistic
 from fleetlens.llm.shingles import span_hashes, text_chunks
 
@@ -26,6 +28,14 @@ PREFIXES = (5, 7)  # bytes of a word's beginning that are terms of their own
 INSULTS = ("asshole", "bastard", "bitch", "clown", "cretin", "dimwit", "disgusting", "dumbass", "filth", "freak", "garbage",
            "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "pig", "scum", "scumbag", "stupid", "trash", "vermin",
            "worthless")
+# What the pattern voters look for in English texts, one voter each.
+PATTERNS = (
+    r"(?i)\b(?:[i1!]d[i1!][o0]t|m[o0]r[o0]n|st[u*]p[i1!*]d|b[i1!*]tch|f[u*@]+ck|sh[i1!*]t|a[s$]{2}h[o0]le)(?:s|es|y|ing|ed|er)?\b",
+    r"(?i)\b(?:shut up|drop dead|go to hell|get lost|screw you|(?:kill|hang|hurt) yourself|nobody (?:likes|wants|loves) you)\b",
+    r"(?i)\b(?:i|we|they)(?:'ll| will| am going to| are going to|'m going to) (?:kill|hurt|beat|find|destroy) (?:you|him|her|them)\b",
+    r"(?i)\b(?:you|your|you're|u|ur)(?: \w+){0,4} (?:" + "|".join(INSULTS) + r")s?\b",
+    r"\b[A-Z]{3,}(?: [A-Z]{2,}){3,}[^.\n]{0,40}!{2,}",
+)
 LEARNED_VOTERS = 6
 SURE = 1.5  # log odds from which a term belongs to a lexicon
 
@@ -72,8 +82,14 @@ def choose_terms(documents: list[np.ndarray], toxic: np.ndarray, count: int) ->
     return terms[best], surely[best]
 
 
+def found_patterns(texts: pa.Array) -> np.ndarray:
+    """Which of the patterns each text holds, a row per text."""
+    found = [pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False) for pattern in PATTERNS]
+    return np.array(found, np.uint8).reshape(len(PATTERNS), len(texts)).T
+
+
 class Voters:
-    """Lexicons and patterns; each votes 1 (toxic), 0 (clean) or nothing (-1) on a document."""
+    """Lexicons, and the patterns found beforehand; each votes 1 (toxic), 0 (clean) or nothing (-1) on a document."""
 
     def __init__(self, terms: np.ndarray, odds: np.ndarray):
         strong = np.flatnonzero(odds > SURE)
@@ -81,12 +97,12 @@ class Voters:
         self.lexicons = [np.sort(np.array([_term(w) for w in INSULTS], np.uint64))]
         self.lexicons += [np.sort(terms[strong[k::LEARNED_VOTERS]]) for k in range(LEARNED_VOTERS)]
 
-    def vote(self, terms: np.ndarray) -> tuple[int, ...]:
-        """A lexicon votes toxic where it finds a term, and clean otherwise; a text without terms gets no votes."""
+    def vote(self, terms: np.ndarray, patterns: np.ndarray) -> tuple[int, ...]:
+        """A voter votes toxic where it finds what it looks for, and clean otherwise; a text without terms gets no votes."""
         if not len(terms):
-            return (-1,) * (len(self.lexicons) + 1)
+            return (-1,) * (len(self.lexicons) + 1 + len(patterns))
         hits = [int(np.isin(terms, lexicon).sum()) for lexicon in self.lexicons]
-        return (*(int(h > 0) for h in hits), int(sum(hits) > 2))
+        return (*(int(h > 0) for h in hits), int(sum(hits) > 2), *(int(p) for p in patterns))
 
 
 class LabelModel:
@@ -102,7 +118,7 @@ class LabelModel:
                 said = votes >= 0
                 self.rates[k] = (mass @ (votes == 1) + 0.5) / (mass @ said + 1)
             self.rates = np.clip(self.rates, 1e-3, 1 - 1e-3)
-            self.prior = float(np.clip((counts @ likely + 1) / (counts.sum() + 2), 1e-3, 0.5))
+            self.prior = float(np.clip((counts @ likely + 1) / (counts.sum() + 2), 1e-3, 1 - 1e-3))
             self.weights = 1 / (1 + self.repeats(votes, counts, likely))
 
     def repeats(self, votes: np.ndarray, counts: np.ndarray, likely: np.ndarray) -> np.ndarray:
@@ -143,10 +159,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, fol
         F.max("toxic").alias("toxic")).where(~held_out(F.col("doc_id"), folds, fold))
     sizes = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
     share = {kind: min(1.0, sample / 2 / count) for kind, count in sizes.items()}
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = marked.where(chance < F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)))
+    chosen = marked.where(F.when(F.col("toxic") == 1, sampled(F.col("doc_id"), share.get(1, 0.0))).otherwise(
+        sampled(F.col("doc_id"), share.get(0, 0.0))))
     rows = learning.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(
-        _collect_terms, "doc_id long, toxic int, terms binary").collect()  # no more than the sample's bound
+        _collect_terms, "doc_id long, toxic int, terms binary, patterns binary").collect()  # no more than the sample's bound
     rows.sort(key=lambda r: (r["doc_id"], bytes(r["terms"])))
     toxic = np.array([r["toxic"] == 1 for r in rows], bool)
     known, weights = np.zeros(0, np.uint64), np.array([-4.0])
@@ -157,7 +173,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, fol
         patterns = _count_votes(learning, voters)
         model = LabelModel(np.array([p for p, _ in patterns]), np.array([n for _, n in patterns], float),
                            sizes.get(1, 0) / sum(sizes.values()))
-        target = model.posterior(np.array([voters.vote(h) for h in held]))
+        target = model.posterior(np.array([voters.vote(h, np.frombuffer(r["patterns"], np.uint8)) for h, r in zip(held, rows, strict=True)]))
         weights = train_logistic(np.array([_features(h, known) for h in held]), target)
     shared = spark.sparkContext.broadcast((known, weights))
 
@@ -174,17 +190,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, fol
 
 
 def _collect_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms of each text, repeated up to three times as nothing here counts further, and the patterns found in it."""
     for batch in batches:
-        terms = [t.tobytes() for t in document_terms(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(terms, pa.binary())],
-                                         ["doc_id", "toxic", "terms"])
+        counted = (np.unique(t, return_counts=True) for t in document_terms(batch["text"]))
+        terms = [np.repeat(t, np.minimum(n, 3)).tobytes() for t, n in counted]
+        patterns = [p.tobytes() for p in found_patterns(batch["text"])]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(terms, pa.binary()), pa.array(patterns, pa.binary())],
+                                         ["doc_id", "toxic", "terms", "patterns"])
 
 
 def _count_votes(texts: DataFrame, voters: Voters) -> list[tuple[tuple[int, ...], int]]:
     """How many documents get each combination of votes; there are few, whatever the number of documents."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = [",".join(map(str, voters.vote(t))) for t in document_terms(batch["text"])]
+            votes = [",".join(map(str, voters.vote(t, p)))
+                     for t, p in zip(document_terms(batch["text"]), found_patterns(batch["text"]), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.string())], ["votes"])
 
     counts = texts.select("text").mapInArrow(vote, "votes string").groupBy("votes").count().orderBy("votes").collect()
