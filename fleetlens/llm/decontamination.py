@@ -2,12 +2,14 @@
 
 An item may differ from its copy by a budget of edits. If it is cut into one more piece than that, at least one piece
 has no edit and stands in the document as it is. Documents are searched for all pieces at once, and each hit is verified
-around the place where the item would lie. Short items are found only without edits and as whole lines or sentences.
+around the place where the item would lie. Short items are found only without edits, and a column says whether they stand
+alone, as whole lines or sentences: inside a sentence they may be a common phrase.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EDIT_PERCENT = 5  # edits allowed per hundred characters of an item
-MIN_CHARS = 40  # shorter items may be common phrases, so they have to stand alone
+MIN_CHARS = 40  # shorter items may be common phrases unless they stand alone
 BLOCK_CHARS = 20_000_000  # characters of items that are searched for at once
 
 _QUOTES = "\"'()[]“”‘’«»"
@@ -91,10 +93,10 @@ class ItemIndex:
             self.pieces.add_word(piece, (len(piece), at))
         self.pieces.make_automaton()
 
-    def find(self, original: str) -> dict[int, tuple[int, int]]:
-        """Items in a text: {item: (edits, where it ends in the plain text)}."""
+    def find(self, original: str) -> dict[int, tuple[int, int, bool]]:
+        """Items in a text: {item: (edits, where it ends in the plain text, whether it is long or stands alone)}."""
         text, lines = plain(original), None
-        found: dict[int, tuple[int, int]] = {}
+        found: dict[int, tuple[int, int, bool]] = {}
         seen: set[tuple[int, int]] = set()
         for end, (size, places) in self.pieces.iter(text):
             for k, offset in places:
@@ -102,21 +104,34 @@ class ItemIndex:
                 start = end + 1 - size - offset
                 # Hits whose items would start within one budget of each other share a verification.
                 spot = (k, start // (budget + 1))
-                if found.get(item, (1,))[0] == 0 or spot in seen:
+                best = found.get(item)
+                if best and best[0] == 0 and best[2] or spot in seen:
                     continue
-                seen.add(spot)
                 if size == len(whole) < self.min_chars:
                     lines = lines or line_starts(original)
-                    if stands_alone(text, start, end + 1, lines):
-                        found[item] = 0, end + 1
+                    alone = stands_alone(text, start, end + 1, lines)
+                    if best is None or alone:
+                        found[item] = 0, end + 1, alone
                     continue
+                seen.add(spot)
                 low = max(0, spot[1] * (budget + 1) - budget)
                 edits, stop = best_match(whole, text[low : (spot[1] + 1) * (budget + 1) + len(whole) + budget])
-                if edits <= budget and edits < found.get(item, (budget + 1,))[0]:
-                    found[item] = edits, low + stop
+                if edits <= budget and (best is None or not best[2] or edits < best[0]):
+                    found[item] = edits, low + stop, True
         return found
 
 
+_built: dict[str, ItemIndex] = {}  # the index that this worker process built last, by the block of items it is for
+
+
+def _worker_index(block: str, items: list[tuple[int, str]], percent: int, min_chars: int) -> ItemIndex:
+    """The index of a block, built once in each worker process instead of once in each task."""
+    if block not in _built:
+        _built.clear()
+        _built[block] = ItemIndex(items, percent, min_chars)
+    return _built[block]
+
+
 def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]:
     """Items in blocks of bounded size, so that however many there are, tasks and driver hold one block."""
     block, size = [], 0
@@ -135,42 +150,44 @@ def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]:
 
 def find_items(docs: DataFrame, items: DataFrame, percent: int = EDIT_PERCENT, min_chars: int = MIN_CHARS,
                block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Places of benchmark items in documents: (doc_id, item_id, edits, end_char), one row per document and item.
+    """Places of benchmark items in documents: (doc_id, item_id, edits, end_char, is_certain), a row per document and item.
 
     An item is found if some part of the text is within percent of the item's length in edits of it, both without case
-    and extra white space; edits and end_char describe the best such part. Items under min_chars characters are found
-    only without edits and as whole lines or sentences. Items without a text or an id are not looked for. docs needs doc_id and text, items item_id and text. Rows of docs that
-    share a doc_id give a row each.
+    and extra white space; edits and end_char describe the best such part. Items under min_chars characters are found only
+    without edits; is_certain is false for those that never stand alone as a whole line or sentence, and true for all
+    others. Items without a text or an id are not looked for. docs needs doc_id and text, items item_id and text. Rows of
+    docs that share a doc_id give a row each.
     """
     spark = docs.sparkSession
-    schema = "doc_id long, item_id long, edits int, end_char int"
+    schema = "doc_id long, item_id long, edits int, end_char int, is_certain boolean"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     wanted = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null").orderBy("item_id", "text")
     found = spark.createDataFrame([], schema)
     for block in _blocks(wanted, block_chars):
-        shared = spark.sparkContext.broadcast(block)
+        shared, name = spark.sparkContext.broadcast(block), str(uuid.uuid4())
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shared.value, percent, min_chars)
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, name=name) -> Iterator[pa.RecordBatch]:
+            index = _worker_index(name, shared.value, percent, min_chars)
             for batch in batches:
                 rows = [(doc, item, *place) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
                         for item, place in index.find(text).items()]
-                columns = zip(*rows, strict=True) if rows else [()] * 4
+                columns = zip(*rows, strict=True) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                    ["doc_id", "item_id", "edits", "end_char"])
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()), strict=True)],
+                    ["doc_id", "item_id", "edits", "end_char", "is_certain"])
 
         found = found.union(texts.mapInArrow(search, schema))
     return found
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
-    """The rows of docs in which no benchmark item is found.
+    """The rows of docs in which no benchmark item is found for certain: a short item inside a sentence does no harm.
 
     Each row is judged by its own text, so rows without a doc_id, and those that share one, don't affect each other.
     """
     key = F.xxhash64("doc_id", "text")
-    bad = find_items(docs.select(key.alias("doc_id"), "text"), items, percent).select(F.col("doc_id").alias("found")).distinct()
+    found = find_items(docs.select(key.alias("doc_id"), "text"), items, percent).where("is_certain")
+    bad = found.select(F.col("doc_id").alias("found")).distinct()
     return docs.join(bad, key == F.col("found"), "left_anti")
 
 
