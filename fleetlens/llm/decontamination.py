@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.memory import frugal
+
 EDIT_PERCENT = 5  # edits allowed per hundred characters of an item
 MIN_CHARS = 40  # shorter items may be common phrases unless they stand alone
 BLOCK_CHARS = 20_000_000  # characters of items that are searched for at once
@@ -176,7 +178,7 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = EDIT_PERCENT, m
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()), strict=True)],
                     ["doc_id", "item_id", "edits", "end_char", "is_certain"])
 
-        found = found.union(texts.mapInArrow(search, schema))
+        found = found.union(texts.mapInArrow(frugal(search), schema))
     return found
 
 

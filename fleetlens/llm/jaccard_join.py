@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.llm.components import connected_components
+from fleetlens.llm.memory import frugal
 from fleetlens.llm.shingles import SHINGLE_WORDS, mix, set_key, shingle_sets
 from fleetlens.session import checkpoint_dir
 
@@ -256,12 +257,12 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, size: int = SHING
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = texts.mapInArrow(partial(_describe, size=size), "doc_id long, n_shingles long, key long").checkpoint()
+    described = texts.mapInArrow(frugal(partial(_describe, size=size)), "doc_id long, n_shingles long, key long").checkpoint()
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     ranges = 1 + total // RANGE_SHINGLES
 
     dealt = texts.select("text").mapInArrow(
-        partial(_deal, size=size, ranges=ranges),
+        frugal(partial(_deal, size=size, ranges=ranges)),
         "range int, keys binary, counts binary, known binary, single binary, shared binary")
 
     def repeats(table: pa.Table) -> pa.Table:
@@ -274,7 +275,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, size: int = SHING
     likely = distinct.join(repeated, "key").where(f"100 * repeated >= {percent} * n").select("key", "doc_id").checkpoint()
 
     packed = (texts.join(likely.hint("shuffle_hash"), "doc_id").select("key", "text")
-              .mapInArrow(partial(_pack, size=size), "key long, n long, items binary")
+              .mapInArrow(frugal(partial(_pack, size=size)), "key long, n long, items binary")
               .dropDuplicates(["key"]).checkpoint())
     regions = _regions(packed, percent).persist(StorageLevel.DISK_ONLY)
     blocks = regions.groupBy("pivot").agg(F.expr(f"1 + count(*) div {BLOCK_MEMBERS}").alias("blocks"))

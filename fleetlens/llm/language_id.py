@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.linear import train_svm
+from fleetlens.llm.memory import frugal
 from fleetlens.llm.shingles import mix, text_chunks
 
 SAMPLE = 3_000  # documents, over all languages, that the models are trained on
@@ -119,7 +120,7 @@ def train_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             rows = [p.tobytes() for p in letter_profiles(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.binary())], ["lang", "profile"])
 
-    rows = labelled.where(chosen).select("text", "lang").mapInArrow(profile, "lang string, profile binary").collect()
+    rows = labelled.where(chosen).select("text", "lang").mapInArrow(frugal(profile), "lang string, profile binary").collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["profile"])))
     return LanguageModel(np.array([np.frombuffer(r["profile"], np.float32) for r in rows]).reshape(-1, FEATURES),
                          [r["lang"] for r in rows])
@@ -142,7 +143,7 @@ def predict_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
                     [batch["doc_id"], pc.if_else(lettered, pa.array(names, pa.string()), UNDETERMINED),
                      pc.if_else(lettered, pa.array(sure), 0.0)], ["doc_id", "lang_pred", "score"])
 
-    return texts.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return texts.select("doc_id", "text").mapInArrow(frugal(predict), "doc_id long, lang_pred string, score double")
 
 
 def sampled(key: Column, share: float) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fleetlens.llm.memory import frugal
 from fleetlens.llm.shingles import mix, word_spans
 from fleetlens.session import checkpoint_dir
 
@@ -212,7 +213,7 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
     texts = texts.groupBy("i", "s", "k").agg(F.first("text").alias("text"), F.first("lang").alias("lang"))
     cut = texts.join(taken, F.expr("i <=> doc_id and s <=> source and k = text_key")).select(
         "doc_id", "text", "lang", "source", "size", "parts")
-    return cut.mapInArrow(_cut_texts, "doc_id long, text string, lang string, source string").withColumn(
+    return cut.mapInArrow(frugal(_cut_texts), "doc_id long, text string, lang string, source string").withColumn(
         "n_chars", F.length("text").cast("long"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fleetlens.llm.memory import frugal
 from fleetlens.llm.pieces import PieceTable, cut_marks, read_tokenizer
 from fleetlens.llm.shingles import LARGE_CHUNK_BYTES, text_chunks, word_spans
 from fleetlens.session import checkpoint_dir
@@ -89,13 +90,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 system.move(f"{root}/{shard}.{name}{attempt}", f"{root}/{shard}.{name}")
             yield pa.RecordBatch.from_pydict({"shard": [shard], "n_docs": [len(offsets) - 1], "n_ids": [int(offsets[-1])],
                                               "width": [encoder.kind.itemsize]})
-        pa.default_memory_pool().release_unused()  # else the worker holds on to it through all later tasks
 
     system, root = _open(folder)
     system.create_dir(root)
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    shards = ordered.mapInArrow(write, "shard string, n_docs long, n_ids long, width long").checkpoint()
+    shards = ordered.mapInArrow(frugal(write), "shard string, n_docs long, n_ids long, width long").checkpoint()
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return shards.withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
@@ -123,7 +123,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spread = shards.repartition(max(1, shards.sparkSession.sparkContext.defaultParallelism * 4), "shard")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread.mapInArrow(frugal(read), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized_documents(docs: DataFrame, tokenizer: str, folder: str | None = None) -> DataFrame:
