@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from fleetlens.llm.shingles import span_hashes
 
 KEPT_PIECES = 2_000_000  # distinct pieces that a task remembers at once
+ENCODED_AT_ONCE = 5_000  # pieces; the tokenizer's own result takes up to a kilobyte for each
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _MARK = np.isin(np.arange(256), list(b",.!?;:*$%&#"))
@@ -47,7 +48,8 @@ class PieceTable:
         self.starts = np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[at : at + ENCODED_AT_ONCE] for at in range(0, len(texts), ENCODED_AT_ONCE))
+        return [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The slot of each piece; pieces seen for the first time are tokenized."""
