@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetlens.llm.memory import frugal
 from fleetlens.llm.pieces import PieceTable, cut_marks, read_tokenizer
 from fleetlens.llm.shingles import LARGE_CHUNK_BYTES, span_hashes, text_chunks, word_spans
 from fleetlens.session import scratch_path
 
 OVER_LIMIT = 512
 BLOCK_BYTES = 1 << 23  # text of a block; a longer text is a block of its own
+# A block is a row of several megabytes. By default Parquet looks at its buffers only after 100 rows, which is up to a
+# gigabyte in each task; this way it writes them out every few blocks, and readers hold as few at once.
+BLOCK_FORMAT = {"compression": "zstd", "parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 # White space beyond ASCII: it can join the white space around it, so texts with it are tokenized whole.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -59,17 +63,29 @@ def _uncut(texts: pa.Array, special: list[str]) -> np.ndarray:
     return rows.fill_null(False).to_numpy(zero_copy_only=False)
 
 
+def _hashed_pieces(data: np.ndarray, bounds: np.ndarray, uncut: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    """Hash, text, start and end of each piece of some texts, of which the first has the number first."""
+    at, bounds = bounds[0], bounds - bounds[0]
+    data = data[at : at + bounds[-1]]
+    starts, ends = _pieces(data, bounds)
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    cut, whole = ~uncut[owner], np.flatnonzero(uncut)
+    starts, ends = np.append(starts[cut], bounds[whole]), np.append(ends[cut], bounds[whole + 1])
+    return span_hashes(data, starts, ends, lowered=False), np.append(owner[cut], whole) + first, starts + at, ends + at
+
+
 def _piece_uses(data: np.ndarray, bounds: np.ndarray, uncut: np.ndarray, buckets: int) -> tuple[list[dict], np.ndarray]:
     """The distinct pieces of a block by bucket, and columns (text, piece, how often the text holds it).
 
     Pieces are numbered in the order of their hashes, of which each bucket has an equal range.
     """
-    starts, ends = _pieces(data, bounds)
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    cut, whole = ~uncut[owner], np.flatnonzero(uncut)
-    starts, ends = np.append(starts[cut], bounds[whole]), np.append(ends[cut], bounds[whole + 1])
-    owner = np.append(owner[cut], whole)
-    keys, sample, piece = np.unique(span_hashes(data, starts, ends, lowered=False), return_index=True, return_inverse=True)
+    parts, first = [], 0
+    while first < len(bounds) - 1:  # a few texts at a time, since hashing takes many times their size
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + LARGE_CHUNK_BYTES, "right")) - 1)
+        parts.append(_hashed_pieces(data, bounds[first : last + 1], uncut[first:last], first))
+        first = last
+    hashes, owner, starts, ends = (np.concatenate(column) for column in zip(*parts, strict=True))
+    keys, sample, piece = np.unique(hashes, return_index=True, return_inverse=True)
     pairs, times = np.unique(owner * max(1, len(keys)) + piece, return_counts=True)
     lengths = (ends - starts)[sample]
     done = np.append(0, np.cumsum(lengths))
@@ -96,7 +112,7 @@ def piece_blocks(texts: DataFrame, special: list[str], buckets: int) -> DataFram
                      pa.array([pieces], pa.list_(pa.struct({"text": pa.string(), "lengths": pa.binary()}))),
                      pa.array([packed], pa.binary())], ["doc_ids", "sizes", "pieces", "uses"])
 
-    return texts.mapInArrow(summarize, "doc_ids array<long>, sizes array<long>, "
+    return texts.mapInArrow(frugal(summarize), "doc_ids array<long>, sizes array<long>, "
                             "pieces array<struct<text: string, lengths: binary>>, uses binary").withColumn(
         "block", F.monotonically_increasing_id())
 
@@ -120,7 +136,7 @@ def piece_tokens(pieces: DataFrame, tokenizer: str) -> DataFrame:
                     [rows["block"], rows["bucket"], pa.array([n.tobytes() for n in parts], pa.binary())],
                     ["block", "bucket", "tokens"])
 
-    return pieces.repartition("bucket").mapInArrow(tokenize, "block long, bucket int, tokens binary")
+    return pieces.repartition("bucket").mapInArrow(frugal(tokenize), "block long, bucket int, tokens binary")
 
 
 def _add_up(blocks: pa.Table, tokens: pa.Table) -> pa.Table:
@@ -147,7 +163,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = OVER_LIMIT) -> Da
     path = scratch_path(spark, "piece-blocks")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = piece_blocks(texts, special, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks.write.option("compression", "zstd").parquet(path)
+    blocks.write.options(**BLOCK_FORMAT).parquet(path)
     pieces = spark.read.parquet(path).select("block", F.posexplode("pieces").alias("bucket", "piece")).select(
         "block", "bucket", "piece.text", "piece.lengths").where("length(lengths) > 0")
     counted = (spark.read.parquet(path).drop("pieces").groupBy("block")
