@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,23 @@ def test_purge_stored_history(spark, sf_small, scratch_dir):
     assert after.where(F.col("sample_ts") < newest - dt.timedelta(days=3)).count() == 0
     waits.purge_stored_history(spark, path, newest, 3)
     assert spark.read.parquet(path).count() == expect
+
+
+DEALT_BY_RUN = {
+    "strict": counters.wait_deltas,
+    "restart": lambda samples: counters.wait_deltas(samples, continuity="restart"),
+    "totals": lambda samples: counters.wait_totals(counters.wait_deltas(samples)),
+    "top": lambda samples: counters.top_waits(counters.wait_totals(counters.wait_deltas(samples))),
+    "quality": counters.wait_sample_quality,
+}
+
+
+@pytest.mark.parametrize("job", DEALT_BY_RUN)
+def test_tasks_grow_with_the_number_of_samples(spark, capsys, monkeypatch, job):
+    monkeypatch.setattr(counters, "ROWS_PER_TASK", 10, raising=False)
+    at = F.lit(dt.datetime(2026, 9, 1)).cast("timestamp_ntz")
+    samples = spark.range(90).select(
+        F.lit("S").alias("server"), F.col("id").alias("run_id"), at.alias("sample_ts"), at.alias("landed_ts"),
+        F.lit("LCK_M_X").alias("wait_type"), *(F.col("id").alias(c) for c in counters.WAIT_COUNTERS))
+    DEALT_BY_RUN[job](samples).explain()
+    assert re.search(r"run_id#\w+, 9\), REPARTITION_BY_NUM", capsys.readouterr().out)
