@@ -221,12 +221,16 @@ def distinct_logins_approx(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per server and day: exact distinct sessions and approximate distinct logins.
 
     The login count is a HyperLogLog++ sketch merged map-side, so a day of any size costs
-    one small state per (server, day).
+    one small state per (server, day). Sessions are counted apart from it: in one aggregate, every
+    distinct session would carry a sketch of its own.
     """
-    df = sessions.where(~F.col("is_system"))
-    return (df.groupBy("server", F.to_date("sample_ts").alias("day"))
-              .agg(F.count_distinct("run_id", "sample_ts", "spid").alias("sessions"),
-                   F.approx_count_distinct(F.lower(F.trim("login")), rsd).alias("logins")))
+    df = sessions.where(~F.col("is_system")).withColumn("day", F.to_date("sample_ts"))
+    keys = ["server", "day"]
+    logins = df.groupBy(*keys).agg(F.lit(0).cast("long").alias("sessions"),
+                                   F.approx_count_distinct(F.lower(F.trim("login")), rsd).alias("logins"))
+    counted = df.groupBy(*keys).agg(F.count_distinct("run_id", "sample_ts", "spid").alias("sessions"),
+                                    F.lit(0).cast("long").alias("logins"))
+    return logins.unionByName(counted).groupBy(*keys).agg(F.max("sessions").alias("sessions"), F.max("logins").alias("logins"))
 
 
 # ---------------------------------------------------------------------------------------

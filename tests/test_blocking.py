@@ -192,3 +192,10 @@ def test_workload_equals_plain_counting(spark, sf_small):
     assert {(r.server, r.db_id, r.shape): tuple(r)[3:8] for r in got} == want and len(got) == len(want)
     for server in {r.server for r in got}:
         assert sum(r.share for r in got if r.server == server) == pytest.approx(1)
+
+
+def test_sessions_carry_no_login_sketch(spark, sf_small, capsys):
+    blocking.distinct_logins_approx(spark, sf_small).explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any("approx_count_distinct" in s for s in steps)
+    assert not any("approx_count_distinct" in s and "spid" in s for s in steps)
