@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.streaming.archive import archive_options, load_and_archive
+from fleetlens.streaming.archive import archive_options, few_listing_tasks, load_and_archive
 
 PRINCIPAL_COLUMNS = ("capture_date", "server", "db_name", "name", "type")
 PERMISSION_COLUMNS = (*PRINCIPAL_COLUMNS, "state", "permission", "schema_name", "object_name", "column_name")
@@ -51,11 +51,12 @@ def load_audit_csv(spark: SparkSession, landing_dir: str, store_dir: str, archiv
     def start() -> list[StreamingQuery]:
         return [start_load(spark, entity, landing_dir, store_dir, archive_dir) for entity in ENTITIES]
 
-    if archive_dir:
-        load_and_archive(start, {f"{landing_dir}/entity={e}": spark.createDataFrame([], "capture_date string") for e in ENTITIES}, "csv")
-    else:
-        for query in start():
-            query.awaitTermination()
+    with few_listing_tasks(spark):
+        if archive_dir:
+            load_and_archive(start, {f"{landing_dir}/entity={e}": spark.createDataFrame([], "capture_date string") for e in ENTITIES}, "csv")
+        else:
+            for query in start():
+                query.awaitTermination()
     loaded = None
     for entity, columns in ENTITIES.items():
         schema = "capture_date date, " + ", ".join(f"{c} string" for c in columns[1:])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.schemas import schema_of
-from fleetlens.streaming.archive import archive_options, load_and_archive
+from fleetlens.streaming.archive import archive_options, few_listing_tasks, load_and_archive
 from fleetlens.streaming.sinks import batch_writer, read_output
 
 
@@ -34,8 +34,9 @@ def start_ingest(spark: SparkSession, table: str, landing_dir: str, target_dir:
 def ingest(spark: SparkSession, table: str, landing_dir: str, target_dir: str, checkpoint: str, archive_dir: str,
            file_format: str = "parquet") -> None:
     """Load the files of one table that have landed so far, and archive all of them."""
-    load_and_archive(lambda: [start_ingest(spark, table, landing_dir, target_dir, checkpoint, archive_dir, file_format)],
-                     {landing_dir: spark.createDataFrame([], schema_of(table))}, file_format)
+    with few_listing_tasks(spark):
+        load_and_archive(lambda: [start_ingest(spark, table, landing_dir, target_dir, checkpoint, archive_dir, file_format)],
+                         {landing_dir: spark.createDataFrame([], schema_of(table))}, file_format)
 
 
 def loaded_rows(spark: SparkSession, target_dirs: dict[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from fleetlens.streaming import audit_csv
 from fleetlens.streaming.audit_csv import ENTITIES, load_audit_csv
 
 
@@ -48,3 +49,13 @@ def test_loaded_files_move_to_the_archive(spark, scratch_dir):
         assert len(rows) == (2 if late else 1)
         assert not any(files(landing).values())
         assert {"one.csv", *([f"{late}.csv"] if late else [])} <= set(files(archive))
+
+
+def test_landed_files_are_looked_up_by_few_tasks(spark, scratch_dir, monkeypatch):
+    name, used, start = "spark.sql.sources.parallelPartitionDiscovery.parallelism", [], audit_csv.start_load
+    before = spark.conf.get(name)
+    monkeypatch.setattr(audit_csv, "start_load", lambda *args: used.append(int(spark.conf.get(name))) or start(*args))
+    for entity in ENTITIES:
+        _land(f"{scratch_dir}/landing", entity, "empty", "")
+    assert load_audit_csv(spark, f"{scratch_dir}/landing", f"{scratch_dir}/store").count() == 0
+    assert len(used) == len(ENTITIES) and max(used) <= 32 and spark.conf.get(name) == before
