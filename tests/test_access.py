@@ -267,3 +267,18 @@ def test_owner_changes(spark):
     assert changes(newer, older) == [("a", "moved", "added"), ("b", "moved", "removed")]
     assert changes(newer, newer) == []
     assert changes(dt.date(2020, 1, 1), older) == [("a", "moved", "added"), ("a", "stays", "added")]
+
+
+def test_only_busy_grantees_are_spread(spark):
+    grants = spark.createDataFrame([("public", i) for i in range(7)] + [("r", 1), ("alone", 1), (None, 1)], "g string, object int")
+    members = spark.createDataFrame([("public", "a"), ("public", "b"), ("r", "c"), (None, "d")], "g string, member string")
+    got = sorted(map(tuple, ops.salted_expand(grants, members, ["g"], grants_per_task=3).collect()), key=str)
+    assert got == sorted(map(tuple, grants.join(members, "g", "left").collect()), key=str) and len(got) == 17
+
+
+def test_listings_that_others_build_on_are_written_once(spark, sf_small):
+    rows = [spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("principals", "permissions")]
+    listings = access.AccessListings(*rows)
+    assert listings.object_permission.columns[-1] == "member"
+    assert all(listings.listing(name).inputFiles() for name in ("login", "user", "database_role"))
+    assert not any("principals.parquet" in f for f in listings.listing("user").inputFiles())
