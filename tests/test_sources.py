@@ -65,3 +65,15 @@ def test_trace_lines_run_across_split_files(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == expected
+
+
+def test_small_export_is_written_by_several_tasks(spark, scratch_dir):
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    rows = spark.range(200).select(F.concat(F.lit("S"), F.col("id") % 40).alias("server"), (F.col("id") % 2 == 0).alias("flag"), "id")
+    files.export_csv(rows, f"{scratch_dir}/csv", ["server"])
+    parts = [p for _, _, found in os.walk(f"{scratch_dir}/csv") for p in found if p.startswith("part-")]
+    assert len({p.split("-")[1] for p in parts}) > 1  # the number of the task that wrote the file
+    back = spark.read.schema("flag int, id long").csv(f"{scratch_dir}/csv")
+    assert {tuple(r) for r in back.collect()} == {(int(i % 2 == 0), i, f"S{i % 40}") for i in range(200)}
+    assert spark.conf.get(name) == before
